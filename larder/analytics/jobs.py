@@ -20,7 +20,7 @@ def orders_day_hour_grid(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rank the ordering slots of the week, by weekday and hour."""
-    return orders.day_hour_grid(Tables(spark, data_dir, warehouse).fact)
+    return orders.day_hour_grid(Tables(spark, data_dir, warehouse).sales)
 
 
 def basket_size_distribution(
@@ -104,7 +104,7 @@ def retention_by_order_number(
 ) -> DataFrame:
     """Show how many customers go on to a next order, and how reordering grows with each."""
     tables = Tables(spark, data_dir, warehouse)
-    return customers.retention(tables.orders, tables.fact)
+    return customers.retention(tables.orders, tables.sales)
 
 
 def product_repurchase_interval(

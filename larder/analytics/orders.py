@@ -10,10 +10,10 @@ from larder.functions.measures import reorder_rate
 from larder.layers import kpis
 
 
-def day_hour_grid(fact: DataFrame) -> DataFrame:
+def day_hour_grid(sales: DataFrame) -> DataFrame:
     """Orders per weekday and hour, with the slot's share of its day and its rank in the week."""
     orders = F.col("total_orders")
-    slots = fact.groupBy("order_day", "order_hour_of_day").agg(kpis.total_orders())
+    slots = sales.groupBy("order_day", "order_hour_of_day").agg(kpis.total_orders())
     return slots.select(
         "*",
         (orders / F.sum(orders).over(Window.partitionBy("order_day"))).alias("share_of_day"),

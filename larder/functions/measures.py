@@ -4,14 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_mean(value: Column, times: int = 1) -> Column:
-    """`times` the mean of an integer column, to two decimals, halves away from zero.
+def rounded_ratio(total: Column, parts: Column, times: int = 1) -> Column:
+    """`times` the ratio of two whole numbers, to two decimals, halves away from zero.
 
-    The division is decimal, since a binary mean can land just under an exact half. Nulls are
-    skipped, and the mean of nothing is null.
+    The division is decimal, since a binary one can land just under an exact half. Without any
+    parts the ratio is null.
     """
-    total = F.sum(value).cast("decimal(19, 0)") * times
-    return F.round(F.try_divide(total, F.count(value).cast("decimal(19, 0)")), 2).cast("double")
+    ratio = F.try_divide(total.cast("decimal(19, 0)") * times, parts.cast("decimal(19, 0)"))
+    return F.round(ratio, 2).cast("double")
+
+
+def rounded_mean(value: Column, times: int = 1) -> Column:
+    """The `rounded_ratio` of the sum and the number of the non-null values of an integer column."""
+    return rounded_ratio(F.sum(value), F.count(value), times)
 
 
 def reorder_rate() -> Column:

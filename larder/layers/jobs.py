@@ -6,7 +6,7 @@ A stored table has no order, so the ranked KPI tables are sorted as they are rea
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import bronze, kpis, silver, star
-from larder.layers.tables import Tables
+from larder.layers.tables import FEED_LINES, Tables
 from larder.operators.reshape import stack_named
 from larder.sources.parquet import source_path
 from larder.storage.warehouse import Warehouse
@@ -61,8 +61,12 @@ def silver_products(
 def silver_order_products_prior(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the order lines that name an order and a product."""
+    """Store the order lines that name an order and a product.
+
+    Lines kept from the feed are let go, since a newer source holds them too.
+    """
     tables = Tables(spark, data_dir, warehouse)
+    tables.clear(FEED_LINES)
     lines = silver.clean_lines(tables.bronze(bronze.LINE_SOURCE))
     return tables.store("silver_order_products_prior", lines)
 
@@ -114,7 +118,7 @@ def gold_total_orders(
 ) -> DataFrame:
     """Store the number of orders that have lines."""
     tables = Tables(spark, data_dir, warehouse)
-    return tables.store("gold_total_orders", tables.fact.agg(kpis.total_orders()))
+    return tables.store("gold_total_orders", tables.sales.agg(kpis.total_orders()))
 
 
 def gold_total_customers(
@@ -122,7 +126,7 @@ def gold_total_customers(
 ) -> DataFrame:
     """Store the number of customers who have lines."""
     tables = Tables(spark, data_dir, warehouse)
-    return tables.store("gold_total_customers", tables.fact.agg(kpis.total_customers()))
+    return tables.store("gold_total_customers", tables.sales.agg(kpis.total_customers()))
 
 
 def gold_avg_orders_per_customer(
@@ -148,7 +152,7 @@ def gold_reorder_rate(
 ) -> DataFrame:
     """Store the percentage of lines that are reorders."""
     tables = Tables(spark, data_dir, warehouse)
-    return tables.store("gold_reorder_rate", tables.fact.agg(kpis.reorder_rate()))
+    return tables.store("gold_reorder_rate", tables.sales.agg(kpis.reorder_rate()))
 
 
 def gold_avg_days_between_orders(
@@ -165,7 +169,7 @@ def gold_avg_days_reorder_cycle(
 ) -> DataFrame:
     """Store the mean days since the prior order, over reordered lines."""
     tables = Tables(spark, data_dir, warehouse)
-    return tables.store("gold_avg_days_reorder_cycle", tables.fact.agg(kpis.avg_reorder_cycle()))
+    return tables.store("gold_avg_days_reorder_cycle", tables.sales.agg(kpis.avg_reorder_cycle()))
 
 
 def gold_orders_by_day_of_week(
@@ -173,7 +177,7 @@ def gold_orders_by_day_of_week(
 ) -> DataFrame:
     """Store the number of orders per weekday."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.orders_by_day_of_week(tables.fact)
+    counts = kpis.orders_by_day_of_week(tables.sales)
     return kpis.highest_first(tables.store("gold_orders_by_day_of_week", counts))
 
 
@@ -182,7 +186,7 @@ def gold_orders_by_hour_of_day(
 ) -> DataFrame:
     """Store the number of orders per hour of the day."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.orders_by_hour_of_day(tables.fact)
+    counts = kpis.orders_by_hour_of_day(tables.sales)
     return kpis.highest_first(tables.store("gold_orders_by_hour_of_day", counts))
 
 
@@ -191,7 +195,7 @@ def gold_customers_by_order_segment(
 ) -> DataFrame:
     """Store the number of buying customers per loyalty segment."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.customers_by_segment(tables.fact, tables.dim_customers)
+    counts = kpis.customers_by_segment(tables.sales, tables.dim_customers)
     return kpis.highest_first(tables.store("gold_customers_by_order_segment", counts))
 
 
@@ -200,7 +204,7 @@ def gold_orders_by_reorder_cycle(
 ) -> DataFrame:
     """Store the number of lines per reorder cycle."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.orders_by_reorder_cycle(tables.fact)
+    counts = kpis.orders_by_reorder_cycle(tables.sales)
     return kpis.highest_first(tables.store("gold_orders_by_reorder_cycle", counts))
 
 

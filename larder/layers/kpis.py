@@ -1,37 +1,39 @@
 """Gold: the KPI tables.
 
-The populations differ on purpose. Figures over the fact see only orders that have lines, while
-figures over the orders or the customer dimension see every order.
+The populations differ on purpose. Figures over the sales (see `star.order_sales`) see only orders
+that have lines, while figures over the orders or the customer dimension see every order.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.measures import rounded_mean, summed
+from larder.functions.measures import rounded_mean, rounded_ratio, summed
+from larder.operators.joins import lookup
 from larder.operators.reshape import as_metrics, stack
 
 TOP_SIZE = 20
 
 
 def total_orders() -> Column:
-    """Over the fact: the exact number of orders."""
+    """Over the sales: the exact number of orders."""
     return F.count_distinct("order_id").alias("total_orders")
 
 
 def total_customers() -> Column:
-    """Over the fact: the exact number of customers."""
+    """Over the sales: the exact number of customers."""
     return F.count_distinct("user_id").alias("total_customers")
 
 
 def reorder_rate() -> Column:
-    """Over the fact: the percentage of flagged lines that are reorders."""
-    return rounded_mean(F.col("reordered"), times=100).alias("reorder_rate")
+    """Over the sales: the percentage of flagged lines that are reorders."""
+    return rounded_ratio(F.sum("flag_sum"), F.sum("flag_count"), times=100).alias("reorder_rate")
 
 
 def avg_reorder_cycle() -> Column:
-    """Over the fact: the mean gap before a reordered line, so large orders weigh more."""
-    gap = F.when(F.col("reordered") == 1, F.col("days_since_prior_order"))
-    return rounded_mean(gap).alias("avg_reorder_cycle")
+    """Over the sales: the mean gap before a reordered line, so large orders weigh more."""
+    gap, reorders = F.col("days_since_prior_order"), F.col("reorder_count")
+    with_gap = F.when(gap.isNotNull(), reorders)
+    return rounded_ratio(F.sum(gap * reorders), F.sum(with_gap)).alias("avg_reorder_cycle")
 
 
 def avg_days_between_orders() -> Column:
@@ -51,7 +53,7 @@ def pct_repeat_customers() -> Column:
 
 
 def headline_figures(
-    fact: DataFrame, orders: DataFrame, customers: DataFrame, with_totals: bool = True
+    sales: DataFrame, orders: DataFrame, customers: DataFrame, with_totals: bool = True
 ) -> DataFrame:
     """The figures above as (metric, value) rows, in one pass over each input.
 
@@ -61,36 +63,36 @@ def headline_figures(
     return stack(
         as_metrics(figures)
         for figures in (
-            fact.agg(*totals, reorder_rate(), avg_reorder_cycle()),
+            sales.agg(*totals, reorder_rate(), avg_reorder_cycle()),
             customers.agg(avg_orders_per_customer(), pct_repeat_customers()),
             orders.agg(avg_days_between_orders()),
         )
     )
 
 
-def orders_by_day_of_week(fact: DataFrame) -> DataFrame:
+def orders_by_day_of_week(sales: DataFrame) -> DataFrame:
     """Orders per weekday."""
-    return fact.groupBy("order_day").agg(total_orders())
+    return sales.groupBy("order_day").agg(total_orders())
 
 
-def orders_by_hour_of_day(fact: DataFrame) -> DataFrame:
+def orders_by_hour_of_day(sales: DataFrame) -> DataFrame:
     """Orders per hour. Every impossible hour keeps its own row, labelled 'Unknown'."""
-    return fact.groupBy(
+    return sales.groupBy(
         F.col("order_hour_of_day").alias("24hr_clock"), F.col("order_hour_am_pm").alias("am_pm")
     ).agg(total_orders())
 
 
-def customers_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customers_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers with at least one line, per loyalty segment."""
-    buyers = fact.select("user_id").distinct()
+    buyers = sales.select("user_id").distinct()
     per_segment = customers.join(buyers, "user_id").groupBy("Customer_Segment")
     return per_segment.agg(F.count("*").alias("total_customers"))
 
 
-def orders_by_reorder_cycle(fact: DataFrame) -> DataFrame:
+def orders_by_reorder_cycle(sales: DataFrame) -> DataFrame:
     """Lines per reorder cycle. The dashboard calls the count total_orders, but it counts lines."""
-    per_cycle = fact.groupBy(F.col("reorder_cycle").alias("reorder_cycle_label"))
-    return per_cycle.agg(F.count("*").alias("total_orders"))
+    per_cycle = sales.groupBy(F.col("reorder_cycle").alias("reorder_cycle_label"))
+    return per_cycle.agg(F.sum("line_count").alias("total_orders"))
 
 
 def lines_by(name: str, fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def lines_by(name: str, fact: DataFrame, products: DataFrame) -> DataFrame:
     seller would swamp a task. Ids that share a name merge, and unknown products drop out.
     """
     per_product = fact.groupBy("product_id").agg(F.count("*").alias("total_orders"))
-    return per_product.join(products, "product_id").groupBy(name).agg(*summed("total_orders"))
+    return lookup(products, per_product, "product_id").groupBy(name).agg(*summed("total_orders"))
 
 
 def highest_first(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import labels
+from larder.functions.measures import summed
+from larder.operators.joins import lookup
 
 FACT_COLUMNS = (
     "order_id",
@@ -31,6 +33,29 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, *extra_columns: str) -
     return lines.join(orders, "order_id").select(*extra_columns, *FACT_COLUMNS)
 
 
+def as_sales(lines: DataFrame) -> DataFrame:
+    """Give each line the totals that it stands for alone; see `order_sales`."""
+    flag = F.col("reordered")
+    return lines.withColumns(
+        {
+            "line_count": F.lit(1),
+            "flag_sum": flag,
+            "flag_count": flag.isNotNull().cast("int"),
+            "reorder_count": flag.eqNullSafe(1).cast("int"),
+        }
+    )
+
+
+def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order rows that have lines, with totals of those lines.
+
+    Sums of the totals, and distinct counts of order columns, equal those over the fact. But the
+    lines are added up before they are shuffled, so a huge order costs no more than a small one.
+    """
+    totals = summed("line_count", "flag_sum", "flag_count", "reorder_count")
+    return lookup(orders, as_sales(lines).groupBy("order_id").agg(*totals), "order_id")
+
+
 def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Products with the names of their aisle and department, 'Unknown' where there is none."""
     return (

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import bronze, silver, star
-from larder.session import allow_hot_join_splits
+from larder.session import JOB_SETTINGS, set_if_unset
 from larder.sources.parquet import read_source
 from larder.storage.warehouse import Warehouse
 
@@ -17,6 +17,9 @@ CLEANERS = {
     bronze.LINE_SOURCE: silver.clean_lines,
 }
 
+# The lines that the feed has brought since the silver lines were last rebuilt, by event_id.
+FEED_LINES = "silver_feed_lines"
+
 
 class Tables:
     """A job's view of the data.
@@ -28,7 +31,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
-        allow_hot_join_splits(spark)
+        set_if_unset(spark, JOB_SETTINGS)
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = warehouse or Warehouse.scratch(spark)
@@ -38,9 +41,11 @@ class Tables:
         return read_source(self.spark, self.data_dir, name)
 
     def bronze(self, source: str) -> DataFrame:
+        """All rows of one of `bronze.SOURCES`."""
         return self._stored_or(f"bronze_{source}", lambda: self.source(f"raw_{source}"))
 
     def silver(self, source: str) -> DataFrame:
+        """The cleaned rows of one of `bronze.SOURCES`."""
         return self._stored_or(f"silver_{source}", lambda: CLEANERS[source](self.bronze(source)))
 
     @property
@@ -61,7 +66,9 @@ class Tables:
 
     @property
     def lines(self) -> DataFrame:
-        return self.silver(bronze.LINE_SOURCE)
+        """The silver lines, with those that the feed has added since."""
+        lines, fed = self.silver(bronze.LINE_SOURCE), self.warehouse.find(FEED_LINES)
+        return lines if fed is None else lines.unionByName(fed.drop("event_id"))
 
     @property
     def fact(self) -> DataFrame:
@@ -69,6 +76,15 @@ class Tables:
             "gold_fact_order_lines", lambda: star.fact_order_lines(self.lines, self.orders)
         )
 
+    @property
+    def sales(self) -> DataFrame:
+        """The orders with totals of their lines, for figures that need no product.
+
+        A stored fact needs no join at all. Otherwise the lines are summed before the join.
+        """
+        fact = self.warehouse.find("gold_fact_order_lines")
+        return star.order_sales(self.lines, self.orders) if fact is None else star.as_sales(fact)
+
     @property
     def dim_products(self) -> DataFrame:
         return self._stored_or(
@@ -93,6 +109,12 @@ class Tables:
         if not self.warehouse.table(name).exists():
             self.store(name, rows)
 
+    def clear(self, name: str) -> None:
+        """Empty a warehouse table, if it is there."""
+        table = self.warehouse.table(name)
+        if table.exists():
+            table.replace(table.read().limit(0))
+
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         stored = self.warehouse.find(name)
         return derive() if stored is None else stored

@@ -5,7 +5,7 @@ same step as its rows, so a later run keeps what is complete and never trusts a
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from larder.operators.reshape import stack_named
 from larder.quality import jobs as quality
 from larder.session import concurrently
 from larder.sources.parquet import source_path
-from larder.storage.files import Journal
+from larder.storage import files
 from larder.storage.warehouse import Warehouse
 from larder.validation import jobs as validation
 
@@ -70,90 +70,117 @@ STAR = _by_name(layers.gold_fact_order_lines, layers.gold_dim_products, layers.g
 KPIS = _by_name(
     layers.gold_total_orders,
     layers.gold_total_customers,
-    layers.gold_avg_orders_per_customer,
-    layers.gold_pct_repeat_customers,
-    layers.gold_reorder_rate,
-    layers.gold_avg_days_between_orders,
-    layers.gold_avg_days_reorder_cycle,
     layers.gold_orders_by_day_of_week,
     layers.gold_orders_by_hour_of_day,
     layers.gold_customers_by_order_segment,
     layers.gold_orders_by_reorder_cycle,
     layers.gold_top_products_by_orders,
     layers.gold_top_departments_by_orders,
+    layers.gold_reorder_rate,
+    layers.gold_avg_days_reorder_cycle,
+    layers.gold_avg_days_between_orders,
+    layers.gold_avg_orders_per_customer,
+    layers.gold_pct_repeat_customers,
 )
 SAMPLE = {validation.SAMPLE_TABLE: validation.sample_customer_lines}
 
-ABOVE_BRONZE = (SILVER, CHECKS, STAR, SAMPLE | KPIS)
+FULL_REFRESH = {
+    "bronze": BRONZE_FROM_CSV,
+    "silver": SILVER,
+    "checks": CHECKS,
+    "star": STAR,
+    "reports": SAMPLE | KPIS,
+}
 
 
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
     database: str,
+    *,
     location: str | None = None,
     lines_path: str | None = None,
+    strict: bool = False,
+    stop_after: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Rebuild a database from the CSV files in `source_dir`; return (table_name, row_count).
 
     The folder holds aisles.csv, departments.csv, products.csv and orders.csv. The order lines are
     too large for CSV: the database has them as bronze_order_products_prior, or `lines_path` names
-    their Parquet files. The findings of the checks are stored as dq_ tables and stop nothing.
-    With `resume`, the last refresh is finished instead of a new one being started.
+    their Parquet files. The findings of the checks are stored as dq_ tables and stop nothing, but
+    with `strict` non-numeric text in an order does. See `run_stages` for stopping and resuming.
     """
     warehouse = Warehouse.open(spark, database, location)
+    line_table = f"bronze_{bronze.LINE_SOURCE}"
     if lines_path:
         bronze.link_parquet(warehouse, lines_path, bronze.LINE_SOURCE)
-    elif warehouse.find(f"bronze_{bronze.LINE_SOURCE}") is None:
-        raise LookupError(f"load bronze_{bronze.LINE_SOURCE} into {database}, or give lines_path")
-    run_stages(warehouse, source_dir, (BRONZE_FROM_CSV, *ABOVE_BRONZE), resume)
-    names = [*BRONZE_FROM_PARQUET, *SILVER, *STAR, *KPIS, *SAMPLE]
+    elif warehouse.find(line_table) is None:
+        raise LookupError(f"load {line_table} into {database}, or name its Parquet files")
+
+    silver = SILVER | {"silver_orders": partial(layers.silver_orders, strict=strict)}
+    stages = FULL_REFRESH | {"silver": silver}
+    complete = run_stages(warehouse, source_dir, stages, stop_after=stop_after, resume=resume)
+    names = [line_table, *(name for name in complete if name not in CHECKS)]
     return inventory(warehouse, names).drop("built_in_run")
 
 
 def run_stages(
-    warehouse: Warehouse, source_dir: str, stages: Iterable[Stage], resume: bool = False
-) -> None:
-    """Build the tables of each stage in turn, as one run of a refresh.
+    warehouse: Warehouse,
+    source_dir: str,
+    stages: Mapping[str, Stage],
+    *,
+    stop_after: str | None = None,
+    resume: bool = False,
+) -> list[str]:
+    """Build the stages in turn, up to `stop_after`, and return the tables that are complete.
 
-    Once a resumed run has had to build a table, it trusts nothing in the stages after it.
+    With `resume`, the last refresh is carried on instead of a new one being started. Once a
+    resumed run has had to build a table, it trusts nothing in the stages after it.
     """
-    stamp = _start_run(warehouse, resume)
+    if stop_after not in (None, *stages):
+        raise ValueError(f"{stop_after!r} is none of the stages {list(stages)}")
+    spark = warehouse.spark
+    stamp = _start_run(warehouse, files.absolute(spark, source_dir), resume)
     stamping = warehouse.with_notes(stamp)
-    rebuilding = False
-    for stage in stages:
-        pending = {}
-        for name, job in stage.items():
-            table = warehouse.table(name)
-            if rebuilding or table.notes().get("refresh") != stamp["refresh"]:
-                pending[name] = job
-            else:
-                table.publish()
-        logger.info("run %d builds %s", stamp["run"], ", ".join(pending) or "nothing new")
-        spark = warehouse.spark
+    complete, rebuilding = [], not resume
+    for title, stage in stages.items():
+        kept = [] if rebuilding else _built_by(stamp["refresh"], warehouse, stage)
+        pending = {name: job for name, job in stage.items() if name not in kept}
+        logger.info("%s: building %s", title, ", ".join(pending) or "nothing new")
+        concurrently(spark, lambda name: warehouse.table(name).publish(), kept)
         concurrently(spark, lambda job: job(spark, source_dir, stamping), pending.values())
+        complete += stage
         rebuilding = rebuilding or bool(pending)
+        if title == stop_after:
+            break
+    return complete
 
 
 def inventory(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """(table_name, row_count, built_in_run) of stored tables, counted by reading them back."""
-    sizes = {
-        name: warehouse.read(name).agg(
-            F.count("*").alias("row_count"),
-            F.lit(warehouse.table(name).notes().get("run")).cast("int").alias("built_in_run"),
-        )
-        for name in names
-    }
-    return stack_named("table_name", sizes)
-
-
-def _start_run(warehouse: Warehouse, resume: bool) -> dict[str, int]:
-    runs = Journal(warehouse.spark, f"{warehouse.location}/_runs")
-    last = runs.latest() or {"number": 0, "refresh": 0, "run": 0}
-    if resume and last["refresh"]:
+
+    def size(name: str) -> DataFrame:
+        run = F.lit(warehouse.table(name).notes().get("run")).cast("int")
+        return warehouse.read(name).agg(F.count("*").alias("row_count"), run.alias("built_in_run"))
+
+    names = list(names)
+    return stack_named("table_name", dict(zip(names, concurrently(warehouse.spark, size, names))))
+
+
+def _built_by(refresh: int, warehouse: Warehouse, names: Iterable[str]) -> list[str]:
+    return [name for name in names if warehouse.table(name).notes().get("refresh") == refresh]
+
+
+def _start_run(warehouse: Warehouse, source_dir: str, resume: bool) -> dict[str, int]:
+    """Record the start of a run, and return the numbers of its refresh and of the run in that."""
+    runs = files.Journal(warehouse.spark, f"{warehouse.location}/_runs")
+    last = runs.latest() or {"number": 0, "refresh": 0}
+    if not (resume and last["refresh"]):
+        stamp = {"refresh": last["refresh"] + 1, "run": 1}
+    elif last["source_dir"] == source_dir:
         stamp = {"refresh": last["refresh"], "run": last["run"] + 1}
     else:
-        stamp = {"refresh": last["refresh"] + 1, "run": 1}
-    runs.add({"number": last["number"] + 1, **stamp})
+        raise ValueError(f"the last refresh read {last['source_dir']}; resume it from there")
+    runs.add({"number": last["number"] + 1, "source_dir": source_dir, **stamp})
     return stamp

@@ -1,5 +1,7 @@
 """Jobs that report on the quality of the data. Findings never fail a job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from larder.operators import checks
 from larder.quality import audits, repairs, silver_checks
 from larder.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def dq_null_checks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -41,7 +45,9 @@ def dq_reordered_values(
 def dq_products_orphan_rows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """List the products whose aisle is not among the cleaned aisles."""
+    """List the products whose aisle is not among the cleaned aisles, and log their number."""
+    count = dq_products_invalid_aisles(spark, data_dir, warehouse).first().invalid_aisles
+    logger.log(logging.WARNING if count else logging.INFO, "invalid_aisles: %d", count)
     return silver_checks.products_without_aisle(Tables(spark, data_dir, warehouse))
 
 

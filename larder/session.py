@@ -11,8 +11,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
-SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+JOB_SETTINGS = {
+    # Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An order line compresses to a few bytes, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 CONCURRENT_JOBS = 8
 
@@ -24,29 +31,42 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", SPLIT_HOT_JOINS: "true"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    unattended = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    spark = builder.config(map={**unattended, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, JOB_SETTINGS)
+    return spark
 
 
-def allow_hot_join_splits(spark: SparkSession) -> None:
-    """Let adaptive execution split hot join keys, unless the session has decided otherwise."""
-    if spark.conf.get(SPLIT_HOT_JOINS, None) is None:
-        spark.conf.set(SPLIT_HOT_JOINS, "true")
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session has not decided on, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `settings` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """`set_if_unset` for the length of a block."""
+    applied = set_if_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
+def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Enough shuffle partitions for every core, and for each one to fit into memory.
+
+    Adaptive execution merges partitions that turn out small, but never divides those of an
+    aggregation, so the number has to follow the largest input.
+    """
+    by_size = input_bytes // INPUT_BYTES_PER_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,6 +13,9 @@ from larder.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process writes to the shared folder lies under this new name.
+_RUN_FOLDER = f"larder-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -27,7 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/larder/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release(spark: SparkSession) -> None:
+    """Remove all that this process wrote to the shared folder, once its results are saved."""
+    files.remove_own_folder(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
 
 
 def write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -52,7 +60,7 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        files.remove_folder(self._spark, self._folder)
+        files.remove_own_folder(self._spark, self._folder)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write one step and read it back."""

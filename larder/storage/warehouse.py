@@ -1,68 +1,20 @@
-"""Warehouse tables on plain Parquet that change in one step.
-
-Overwriting a Parquet table in place leaves a mix behind when a job stops, and rewrites
-everything to change a few keys. Here every write goes to a new folder instead, and counts only
-once a small version record names it. Readers see the old rows or the new ones, and a DataFrame
-keeps the version it was read from. Folders of older versions are never removed.
-
-A table takes one writer at a time.
-"""
+"""A folder of tables, published as the views of a catalog database."""
 
 import dataclasses
 import re
-import uuid
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from larder.storage.files import Journal
-from larder.storage.scratch import new_folder, write_new
-
-Notes = Mapping[str, object]
-
-# This many change folders of one size are folded into one, so their number grows logarithmically.
-FOLD_AT = 8
-
-# A change row is data unless its _action is 'drop', and hides the older rows of its key unless
-# its _action is 'add'.
-ALL_ROWS = """
-    SELECT *, 0L AS _version FROM {base}
-    UNION ALL SELECT * EXCEPT (_action) FROM {changes} WHERE _action != 'drop'
-"""
-NOT_HIDDEN = """
-    SELECT * FROM ({rows}) stored LEFT ANTI JOIN {{changes}} newer
-    ON {same_key} AND newer._action != 'add' AND newer._version > stored._version
-"""
-
-
-@dataclasses.dataclass(frozen=True)
-class Version:
-    """What a table consists of after a write."""
-
-    number: int
-    schema: dict
-    base: str
-    changes: dict[str, int] = dataclasses.field(default_factory=dict)
-    """The folders of changes made since `base`, oldest first, with the writes that each holds."""
-    key: Sequence[str] = ()
-    notes: Notes = dataclasses.field(default_factory=dict)
 
-    def not_hidden(self, rows: str) -> str:
-        same_key = " AND ".join(f"stored.`{name}` <=> newer.`{name}`" for name in self.key)
-        return NOT_HIDDEN.format(rows=rows, same_key=same_key) if self.key else rows
+from larder.storage import files
+from larder.storage.scratch import new_folder
+from larder.storage.table import Notes, Table
 
-    def query(self) -> str:
-        """SQL for the rows of the table, over the placeholders {base} and {changes}."""
-        if not self.changes:
-            return "SELECT * FROM {base}"
-        return f"SELECT * EXCEPT (_version) FROM ({self.not_hidden(ALL_ROWS)})"
+PREVIEW_ROWS = 5
 
 
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables, which SQL users find under `database` if one is named."""
+    """The tables in the folder `location`, which SQL users find in `database` if one is named."""
 
     spark: SparkSession
     location: str
@@ -71,11 +23,17 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
-        """The warehouse of a catalog database, which is created (at `location`) if absent."""
-        place = " LOCATION :location" if location else ""
-        statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{place}"
-        spark.sql(statement, args={"location": str(location)} if location else None)
-        return cls(spark, spark.catalog.getDatabase(database).locationUri, database)
+        """The warehouse of a catalog database, which is created if it is absent.
+
+        The tables lie in `location`, or else in the database's own folder.
+        """
+        statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
+        if location is None:
+            spark.sql(statement)
+            return cls(spark, spark.catalog.getDatabase(database).locationUri, database)
+        location = files.absolute(spark, location)
+        spark.sql(f"{statement} LOCATION :location", args={"location": location})
+        return cls(spark, location, database)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -90,19 +48,27 @@ class Warehouse:
         return dataclasses.replace(self, notes=notes)
 
     def use(self) -> None:
-        """Resolve unqualified table names of the session in this warehouse."""
+        """Let the session's SQL find every table by its bare name, even in a new catalog."""
+        for name in self.table_names():
+            self.table(name).publish()
         self.spark.catalog.setCurrentDatabase(self.database)
 
-    def table(self, name: str) -> "Table":
-        return Table(self, name)
+    def table(self, name: str) -> Table:
+        """A table to read or write, which need not exist yet."""
+        return Table(self.spark, f"{self.location}/{name}", self._catalog_name(name), self.notes)
+
+    def table_names(self) -> list[str]:
+        """The tables that are stored here."""
+        names = files.subfolders(self.spark, self.location)
+        return [name for name in names if _is_plain(name) and self.table(name).exists()]
 
     def find(self, name: str) -> DataFrame | None:
         """The rows of a table stored here, or loaded into the database by other means."""
-        table = self.table(name)
+        table, catalog_name = self.table(name), self._catalog_name(name)
         if table.exists():
             return table.read()
-        if self.database and self.spark.catalog.tableExists(table.catalog_name):
-            return self.spark.table(table.catalog_name)
+        if catalog_name and self.spark.catalog.tableExists(catalog_name):
+            return self.spark.table(catalog_name)
         return None
 
     def read(self, name: str) -> DataFrame:
@@ -112,157 +78,20 @@ class Warehouse:
             raise LookupError(f"no table {name} in {self.location}")
         return rows
 
-    def preview(self, name: str, row_count: int = 5) -> DataFrame:
+    def preview(self, name: str, row_count: int = PREVIEW_ROWS) -> DataFrame:
         """Any few rows of a table, for a glance after a load."""
         return self.read(name).limit(row_count)
 
-
-class Table:
-    """One stored table. Every write returns the rows that it stored, read back."""
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.name = name
-        self.catalog_name = ".".join(map(_identifier, filter(None, [warehouse.database, name])))
-        self._spark = warehouse.spark
-        self._new_notes = warehouse.notes
-        self._published = warehouse.database is not None
-        self._folder = f"{warehouse.location}/{name}"
-        self._versions = Journal(self._spark, f"{self._folder}/_versions")
-
-    def exists(self) -> bool:
-        return self._latest() is not None
-
-    def notes(self) -> Notes:
-        """The notes of all writes since the table was last replaced."""
-        version = self._latest()
-        return version.notes if version else {}
-
-    def already_written(self) -> bool:
-        """Whether a write with the warehouse's current notes has been completed."""
-        return bool(self._new_notes) and self._new_notes.items() <= self.notes().items()
-
-    def read(self) -> DataFrame:
-        version = self._latest()
-        if version is None:
-            raise LookupError(f"no table in {self._folder}")
-        base = self._spark.read.schema(StructType.fromJson(version.schema)).parquet(version.base)
-        if not version.changes:
-            return base
-        changes = self._read_changes(version, list(version.changes))
-        return self._spark.sql(version.query(), base=base, changes=changes)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows`, and their schema, the whole table."""
-        folder = self._new_folder()
-        stored = write_new(self._spark, rows, folder)
-        self.link(folder, stored.schema)
-        return stored
-
-    def link(self, path: str, schema: StructType) -> None:
-        """Make Parquet files that already exist the whole table, without copying them."""
-        latest = self._latest()
-        number = latest.number + 1 if latest else 1
-        self._commit(Version(number, schema.jsonValue(), path, notes=self._new_notes))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows."""
-        return self._change(_with_action(rows, "add"), ())
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put `rows`, one for each value of `key`, in place of the stored rows of that value."""
-        return self._change(_with_action(rows, "put"), key)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Remove the rows that match one of the distinct `keys`, and add `rows`, in one step."""
-        added, dropped = _with_action(rows, "add"), _with_action(keys, "drop")
-        return self._change(added.unionByName(dropped, allowMissingColumns=True), keys.columns)
-
-    def compact(self) -> DataFrame:
-        """Rewrite the table as one folder, so that reading it takes no join any more."""
-        latest, folder = self._latest(), self._new_folder()
-        stored = write_new(self._spark, self.read(), folder)
-        self._commit(Version(latest.number + 1, latest.schema, folder, notes=latest.notes))
-        return stored
-
-    def publish(self) -> None:
-        """Point the table's name in the catalog at its latest version."""
-        if self._published:
-            version = self._latest()
-            names = ",".join(version.changes)
-            query = version.query().format(
-                base=_files(version.base), changes=_files(f"{self._folder}/{{{names}}}")
-            )
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
-
-    def _change(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
-            return self.replace(_data_rows(rows))
-        if key and latest.key and list(key) != list(latest.key):
-            raise ValueError(f"{self.name} has changes by {latest.key}; compact it to use {key}")
-        schema = StructType.fromJson(latest.schema)
-        columns = [rows[field.name].cast(field.dataType) for field in schema]
-        number = latest.number + 1
-        folder = self._new_folder()
-        stamped = rows.select(*columns, F.lit(number).cast("long").alias("_version"), "_action")
-        stored = write_new(self._spark, stamped, folder)
-        version = dataclasses.replace(
-            latest,
-            number=number,
-            changes={**latest.changes, _last_part(folder): 1},
-            key=list(key or latest.key),
-            notes={**latest.notes, **self._new_notes},
-        )
-        self._commit(self._folded(version))
-        return _data_rows(stored)
-
-    def _folded(self, version: Version) -> Version:
-        newest = list(version.changes)[-FOLD_AT:]
-        writes = [version.changes[name] for name in newest]
-        if writes != writes[:1] * FOLD_AT:
-            return version
-        folder = self._new_folder()
-        changes = self._read_changes(version, newest)
-        query = version.not_hidden("SELECT * FROM {changes}")
-        write_new(self._spark, self._spark.sql(query, changes=changes).hint("rebalance"), folder)
-        kept = {name: count for name, count in version.changes.items() if name not in newest}
-        folded = {**kept, _last_part(folder): sum(writes)}
-        return self._folded(dataclasses.replace(version, changes=folded))
-
-    def _read_changes(self, version: Version, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("_version", "long")
-        reader = self._spark.read.schema(schema.add("_action", "string"))
-        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
-
-    def _latest(self) -> Version | None:
-        record = self._versions.latest()
-        return Version(**record) if record else None
-
-    def _commit(self, version: Version) -> None:
-        self._versions.add(dataclasses.asdict(version))
-        self.publish()
-
-    def _new_folder(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
-
-
-def _with_action(rows: DataFrame, action: str) -> DataFrame:
-    return rows.withColumn("_action", F.lit(action))
-
-
-def _data_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("_action") != "drop").drop("_action", "_version")
-
-
-def _last_part(path: str) -> str:
-    return path.rsplit("/", 1)[1]
+    def _catalog_name(self, name: str) -> str | None:
+        quoted = _identifier(name)
+        return f"{_identifier(self.database)}.{quoted}" if self.database else None
 
 
-def _files(path: str) -> str:
-    return f"parquet.`{path.replace('`', '``')}`"
+def _is_plain(name: str) -> bool:
+    return bool(re.fullmatch(r"\w+", name, re.ASCII))
 
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not _is_plain(name):
         raise ValueError(f"{name!r} is not a plain database or table name")
     return f"`{name}`"

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.session import default_settings
 from larder.sources.parquet import stream_source
 from larder.storage.scratch import Scratch
-from larder.storage.warehouse import Table, Warehouse
+from larder.storage.table import Table
+from larder.storage.warehouse import Warehouse
 
 # State is kept off the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {

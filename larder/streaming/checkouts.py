@@ -35,7 +35,7 @@ def stream_cart_checkout_match(tables: Tables, landing: Landing) -> StreamingQue
     return batches.start(MATCHES_TABLE, messages, _store, tables.warehouse, landing)
 
 
-def match(additions: DataFrame, checkouts: DataFrame, how: str = "left") -> DataFrame:
+def _match(additions: DataFrame, checkouts: DataFrame, how: str = "left") -> DataFrame:
     """Join additions to the checkouts of their order from 0 to 3,600 seconds later.
 
     The hour is part of the join key, so a busy order meets only its checkouts of that time.
@@ -62,13 +62,13 @@ def _store(batch: DataFrame, warehouse: Warehouse) -> None:
     affected = batch.dropna(subset="event_id").select(*ADDITION)
     if matches.exists():
         earlier = matches.read().where(F.col("added_at").between(start, end)).select(*ADDITION)
-        affected = affected.unionByName(match(earlier, new_checkouts, "left_semi"))
+        affected = affected.unionByName(_match(earlier, new_checkouts, "left_semi"))
 
     with Scratch(warehouse.spark, "additions") as scratch:
         affected = scratch.write(affected.distinct())
         nearby = checkouts.read().where(F.col("changed_at").between(start, end))
         wait = time.micros_between("added_at", "changed_at") / time.SECOND
-        rows = match(affected, nearby).select(
+        rows = _match(affected, nearby).select(
             *ADDITION, "change_id", "user_id", wait.alias("wait_seconds")
         )
         matches.replace_keys(affected.select("event_id"), rows)

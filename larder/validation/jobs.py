@@ -15,7 +15,7 @@ def kpi_summary(
 ) -> DataFrame:
     """Collect the seven headline KPIs as (metric, value) rows for the report."""
     tables = Tables(spark, data_dir, warehouse)
-    return kpis.headline_figures(tables.fact, tables.orders, tables.dim_customers)
+    return kpis.headline_figures(tables.sales, tables.orders, tables.dim_customers)
 
 
 def kpi_reconcile(
@@ -48,7 +48,7 @@ def sample_kpi_validation(
     """Recompute the KPIs from the exported sample, beside those of the whole data."""
     tables = Tables(spark, data_dir, warehouse)
     figures = kpis.headline_figures(
-        tables.fact, tables.orders, tables.dim_customers, with_totals=False
+        tables.sales, tables.orders, tables.dim_customers, with_totals=False
     )
     return reconcile.against_sample(figures, sample_customer_lines(spark, data_dir, warehouse))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.layers import kpis
+from larder.layers import kpis, star
 
 TOLERANCE = 0.05
 
@@ -35,7 +35,7 @@ def sample_figures(sample: DataFrame) -> DataFrame:
     """The means and percentages as someone would compute them from the exported lines alone."""
     orders = sample.select("user_id", "order_id", "days_since_prior_order").distinct()
     customers = sample.groupBy("user_id").agg(kpis.total_orders())
-    return kpis.headline_figures(sample, orders, customers, with_totals=False)
+    return kpis.headline_figures(star.as_sales(sample), orders, customers, with_totals=False)
 
 
 def against_sample(figures: DataFrame, sample: DataFrame) -> DataFrame:
