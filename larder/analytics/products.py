@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.measures import line_totals, reorder_rate_of_totals, summed
 from larder.operators import ordered
+from larder.operators.joins import lookup
 from larder.storage.scratch import materialize
 
 # A product is in the first class whose percentage of all lines the products before it stay under.
@@ -105,7 +106,9 @@ def abc_classes(fact: DataFrame) -> DataFrame:
         lines_so_far=ordered.total(lines),
     )
     before = F.col("lines_so_far") - lines
-    classes = [F.when(before * 100 < all_lines * share, name) for name, share in STOCK_CLASSES.items()]
+    classes = [
+        F.when(before * 100 < all_lines * percent, name) for name, percent in STOCK_CLASSES.items()
+    ]
     return ranked.select(
         "product_id",
         lines,
@@ -116,4 +119,4 @@ def abc_classes(fact: DataFrame) -> DataFrame:
 
 
 def _sales(fact: DataFrame, products: DataFrame) -> DataFrame:
-    return fact.groupBy("product_id").agg(*line_totals()).join(products, "product_id")
+    return lookup(products, fact.groupBy("product_id").agg(*line_totals()), "product_id")

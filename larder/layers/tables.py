@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.layers import bronze, silver, star
 from larder.session import JOB_SETTINGS, set_if_unset
 from larder.sources.parquet import read_source
+from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 
 CLEANERS = {
@@ -76,6 +77,14 @@ class Tables:
             "gold_fact_order_lines", lambda: star.fact_order_lines(self.lines, self.orders)
         )
 
+    def fact_of(self, customers: DataFrame) -> DataFrame:
+        """The fact rows of a few customers. Unless it is stored, only their orders are joined."""
+        fact = self.warehouse.find("gold_fact_order_lines")
+        if fact is not None:
+            return fact.join(customers, "user_id", "left_semi").select(fact.columns)
+        their_orders = materialize(self.orders.join(customers, "user_id", "left_semi"))
+        return star.fact_order_lines(self.lines, their_orders)
+
     @property
     def sales(self) -> DataFrame:
         """The orders with totals of their lines, for figures that need no product.

@@ -41,13 +41,14 @@ def predict(products: DataFrame, aisles: DataFrame) -> DataFrame:
     others = F.col("with_word") - filed.isNotNull().cast("int")
     share = others_in_aisle / (others + 1)
     is_fallback = F.col("word") == ANY_PRODUCT
+    most_votes = F.min_by(aisle, F.struct("is_fallback", -F.col("votes"), aisle))
     predicted = (
         words.join(materialize(_evidence(words)), "word")
         .where((others_in_aisle > 0) & (is_fallback | (share >= MIN_SHARE)))
         .groupBy("product_id", aisle, is_fallback.alias("is_fallback"))
         .agg(F.sum((share * share * VOTE_SCALE).cast("long")).alias("votes"))
         .groupBy("product_id")
-        .agg(F.min_by(aisle, F.struct("is_fallback", -F.col("votes"), aisle)).alias("predicted_aisle_id"))
+        .agg(most_votes.alias("predicted_aisle_id"))
     )
     return known.join(predicted, "product_id", "left")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,7 @@ def _labels_vary(examples: DataFrame) -> bool:
 
 
 def _vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(examples).select("features", "label")
+    return examples.select(array_to_vector(F.array(*features)).alias("features"), "label")
 
 
 def _weighted_sum(model, features: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from larder.learning.linear import fit_logistic
 from larder.learning.purchases import purchase_history
 from larder.operators.joins import lookup
 from larder.session import concurrently
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, materialize_all
 
 FOLDS = 2
 
@@ -20,22 +20,21 @@ def predict(fact: DataFrame, next_baskets: DataFrame) -> DataFrame:
     """
     features = _features()
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS))
-    examples = materialize(
-        _labelled(_with_context(materialize(purchase_history(fact))), next_baskets)
-        .withColumns(features)
-        .select("user_id", "product_id", "times_bought", "label", *features)
-    )
+    history, next_baskets = materialize_all(purchase_history(fact), next_baskets)
+    examples = materialize(_with_context(history, next_baskets)).withColumns(features)
 
     def score_fold(number: int) -> Column:
         others = examples.where(F.col("label").isNotNull() & (fold != number))
         return F.when(fold == number, fit_logistic(others, list(features), F.col("order_share")))
 
     probability = F.coalesce(*concurrently(fact.sparkSession, score_fold, range(FOLDS)))
-    return examples.withColumn("probability", probability).drop(*features)
+    return examples.select(
+        "user_id", "product_id", "times_bought", "label", probability.alias("probability")
+    )
 
 
-def _with_context(history: DataFrame) -> DataFrame:
-    """Add totals of the customer and of the product to each row of the purchase history."""
+def _with_context(history: DataFrame, next_baskets: DataFrame) -> DataFrame:
+    """Add the label, and totals of the customer and of the product, to the purchase history."""
     customers = history.groupBy("user_id").agg(
         F.max("last_number").cast("long").alias("latest_number"),
         F.count("*").alias("customer_products"),
@@ -44,7 +43,14 @@ def _with_context(history: DataFrame) -> DataFrame:
     products = history.groupBy("product_id").agg(
         F.count("*").alias("product_buyers"), F.sum("times_bought").alias("product_purchases")
     )
-    return lookup(lookup(history, products, "product_id"), customers, "user_id")
+    labelled = next_baskets.select("user_id").distinct().withColumn("not_bought", F.lit(0))
+    bought = next_baskets.withColumn("bought", F.lit(1))
+    rows = lookup(history.join(bought, ["user_id", "product_id"], "left"), products, "product_id")
+    return (
+        lookup(rows, customers.join(labelled, "user_id", "left"), "user_id")
+        .withColumn("label", F.coalesce("bought", "not_bought"))
+        .drop("bought", "not_bought")
+    )
 
 
 def _features() -> dict[str, Column]:
@@ -65,10 +71,3 @@ def _features() -> dict[str, Column]:
         "product_variety": (F.col("product_buyers") + 2) / (F.col("product_purchases") + 3),
         "log_buyers": F.log("product_buyers"),
     }
-
-
-def _labelled(history: DataFrame, next_baskets: DataFrame) -> DataFrame:
-    known = next_baskets.select("user_id").distinct().withColumn("not_bought", F.lit(0))
-    bought = next_baskets.withColumn("bought", F.lit(1))
-    joined = lookup(history.join(bought, ["user_id", "product_id"], "left"), known, "user_id", "left")
-    return joined.withColumn("label", F.coalesce("bought", "not_bought"))

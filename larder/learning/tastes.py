@@ -13,19 +13,11 @@ MAX_DEPARTMENTS = 1000
 LOOK_ALIKE_MIN_PRODUCTS = 10
 
 
-def clusters(fact: DataFrame, products: DataFrame, count: int = CLUSTERS, seed: int = 42) -> DataFrame:
+def clusters(
+    fact: DataFrame, products: DataFrame, count: int = CLUSTERS, seed: int = 42
+) -> DataFrame:
     """Each buyer with a k-means cluster of the shares that the departments have in their lines."""
-    department = F.col("department_name")
-    names = sorted(row[0] for row in products.select(department).distinct().take(MAX_DEPARTMENTS + 1))
-    if len(names) > MAX_DEPARTMENTS:
-        raise ValueError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
-    indexed = products.select("product_id", F.array_position(F.lit(names or [""]), department).alias("index"))
-    shares = [F.count_if(F.col("index") == place + 1) / F.count("*") for place in range(len(names))]
-    profiles = materialize(
-        fact.join(indexed, "product_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("line_count"), F.array(*shares).cast("array<double>").alias("shares"))
-    )
+    profiles = materialize(_profiles(fact, products))
     if profiles.isEmpty():
         return profiles.select("user_id", "line_count", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector("shares"))
@@ -38,3 +30,19 @@ def look_alikes(fact: DataFrame, min_products: int = LOOK_ALIKE_MIN_PRODUCTS) ->
     members = fact.select(F.col("user_id").alias("group"), F.col("product_id").alias("item"))
     found = similar_sets(members, min_products)
     return found.toDF("user_id", "similar_user_id", "shared_products", "similarity")
+
+
+def _profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each buyer's line_count, and its shares by department in the order of their names."""
+    departments = products.select("department_name").distinct().take(MAX_DEPARTMENTS + 1)
+    if len(departments) > MAX_DEPARTMENTS:
+        raise ValueError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
+    names = F.lit(sorted(row.department_name for row in departments)).cast("array<string>")
+    place = F.array_position(names, F.col("department_name")) - 1
+    counts = [F.count_if(F.col("place") == number) for number in range(len(departments))]
+    shares = F.array(*(count / F.count("*") for count in counts)).cast("array<double>")
+    return (
+        fact.join(products.select("product_id", place.alias("place")), "product_id")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("line_count"), shares.alias("shares"))
+    )

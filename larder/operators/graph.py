@@ -51,8 +51,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     with Scratch(edges.sparkSession, "page-rank") as scratch:
         arcs = scratch.write(_arcs(edges))
+        links = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
         nodes, graph = scratch.write_measured(
-            arcs.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
+            arcs.groupBy("src").agg(*links),
             nodes=F.greatest(F.count("*"), F.lit(1)),
             weight=F.coalesce(F.sum("strength"), F.lit(1)),
         )
@@ -73,7 +74,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 share=F.coalesce(F.max(F.try_divide(share, F.abs("walked"))), F.lit(0.0)),
             )
             if worst["residual"] * (1 + worst["share"] * (1 + tolerance)) <= tolerance:
-                return materialize(state.select("src", "degree", "walked").toDF("node", "degree", "score"))
+                scores = state.select("src", "degree", "walked")
+                return materialize(scores.toDF("node", "degree", "score"))
     raise ArithmeticError(f"PageRank did not reach {tolerance} in {MAX_RANK_STEPS} steps")
 
 
@@ -91,7 +93,8 @@ def communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> Data
             levels.append(labels)
             if gain < min_gain:
                 return materialize(_final_labels(levels))
-            arcs = scratch.write(_contract(arcs, labels).groupBy("src", "dst").agg(*summed("weight")))
+            merged = _contract(arcs, labels).groupBy("src", "dst").agg(*summed("weight"))
+            arcs = scratch.write(merged)
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
@@ -180,7 +183,9 @@ def _move_nodes(arcs: DataFrame, scratch: Scratch, min_gain: float) -> tuple[Dat
 
 def _sweep(routes: DataFrame, state: DataFrame, total: float, seed: int) -> DataFrame:
     """Let nodes move, and give each node's part in the modularity that held before they did."""
-    sizes = state.groupBy("label").agg(F.sum("strength").alias("volume"), F.count("*").alias("nodes"))
+    sizes = state.groupBy("label").agg(
+        F.sum("strength").alias("volume"), F.count("*").alias("nodes")
+    )
     targets = lookup(state, sizes, "label").select(
         F.col("src").alias("dst"), F.col("label").alias("target"), "volume", "nodes"
     )

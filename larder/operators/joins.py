@@ -1,6 +1,7 @@
 """Joining many rows to one row per key when a key may be hot."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -10,6 +11,8 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. An aggregate is already partitioned by its key and would not be shuffled again,
-    leaving all rows of a hot key to one task. Rebalancing it, the small side, restores the shape.
+    leaving all rows of a hot key to one task. So its key is computed anew, to the same value,
+    which costs one more shuffle of the small side only.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)

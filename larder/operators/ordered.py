@@ -56,13 +56,18 @@ def scan(
 ) -> DataFrame:
     """Add a column for each of `running`, computed per key in ascending `order`.
 
-    `order` must be unique within a key, and `block` must never fall as `order` rises. Every block
-    but a key's first is headed by one extra row that stands for all blocks before it, so a window
-    over the block alone gives the result of a window over the whole key.
+    Keys must not be null, `order` must be unique within a key, and `block` must never fall as
+    `order` rises. Every block but a key's first is headed by one extra row that stands for all
+    blocks before it, so a window over the block alone gives the result of a window over the whole
+    key. Most keys never leave block 0, and need no such rows.
     """
     values = {name: spec.value for name, spec in running.items()}
     blocked = rows.withColumns({"_order": order, "_block": block, **values})
-    summaries = blocked.groupBy(*keys, "_block").agg(
+    of_long_keys = blocked
+    if keys:
+        long_keys = materialize(rows.where(block != 0).select(*keys).distinct())
+        of_long_keys = blocked.join(long_keys, list(keys), "left_semi")
+    summaries = of_long_keys.groupBy(*keys, "_block").agg(
         *(spec.of_block(F.col(name), F.col("_order")).alias(name) for name, spec in running.items())
     )
     across = Window.partitionBy(*keys).orderBy("_block")
@@ -86,8 +91,9 @@ def scan_table(rows: DataFrame, order: Sequence[Column], **running: Running) ->
     The blocks are range partitions. Spark samples their bounds anew on every evaluation, so they
     are fixed by writing them down.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return scan(ranged, [], F.struct(*order), F.col("_range"), **running).drop("_range")
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    scanned = scan(materialize(ranged), [], F.struct(*order), F.col("_range"), **running)
+    return scanned.drop("_range")
 
 
 def steps(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -22,6 +22,7 @@ HASHES = 128
 BAND_SIZE = 3
 CROWDED_ABOVE = 300
 MAX_SPLITS = 8
+MEMBERS_PER_TILE = 10_000
 
 # The sketch is the two lowest bits of every hash. At a similarity of 0.5 they differ for 48 hashes
 # on average, and for more than 67 in one pair of 4,000.
@@ -30,7 +31,9 @@ MAX_SKETCH_DISTANCE = 67
 SKETCH = [[f"sketch_{word}_{bit}" for bit in range(SKETCH_BITS)] for word in range(HASHES // 64)]
 
 
-def similar_sets(members: DataFrame, min_size: int, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def similar_sets(
+    members: DataFrame, min_size: int, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """(group, partner, shared, similarity) for the groups found to have a similar one.
 
     `members` holds (group, item) rows; groups with fewer than `min_size` distinct items take no
@@ -39,7 +42,7 @@ def similar_sets(members: DataFrame, min_size: int, crowded_above: int = CROWDED
     with Scratch(members.sparkSession, "similar-sets") as scratch:
         members = scratch.write(members.distinct())
         sizes = scratch.write(members.groupBy("group").count().where(F.col("count") >= min_size))
-        signatures = scratch.write(_signatures(members.join(sizes, "group", "left_semi")))
+        signatures = scratch.write(_signatures(members.join(sizes, "group")))
         placed = _in_band_buckets(signatures)
         found = []
         for splits in range(MAX_SPLITS + 1):
@@ -57,9 +60,16 @@ def similar_sets(members: DataFrame, min_size: int, crowded_above: int = CROWDED
 
 
 def _signatures(members: DataFrame) -> DataFrame:
+    """The size, hashes and sketch of each group.
+
+    A partial signature is far wider than a member. So the members are first brought together, a
+    large group's in tiles, rather than every partition sending a signature for every group.
+    """
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / MEMBERS_PER_TILE))
     minima = ", ".join(f"min(hash(code, {number}))" for number in range(HASHES))
     signed = (
-        members.withColumn("code", F.xxhash64("item"))
+        members.repartition("group", tile)
+        .withColumn("code", F.xxhash64("item"))
         .groupBy("group")
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("hashes"))
     )
@@ -95,10 +105,11 @@ def _candidates(placed: DataFrame, crowds: DataFrame, signatures: DataFrame) ->
     """Seekers with the bucket mates, or in a crowd the anchor, whose size and sketch are close."""
     anchors = crowds.join(signatures.drop("hashes"), "group")
     offered = placed.drop("seeking").join(crowds, "bucket", "left_anti").unionByName(anchors)
+    sizes = ("own.size", "other.size")
     close = (
         (F.col("own.bucket") == F.col("other.bucket"))
         & (_sketch_distance() <= MAX_SKETCH_DISTANCE)
-        & (F.least("own.size", "other.size") >= F.greatest("own.size", "other.size") * MIN_SIMILARITY)
+        & (F.least(*sizes) >= F.greatest(*sizes) * MIN_SIMILARITY)
         & (F.col("own.group") != F.col("other.group"))
     )
     return (

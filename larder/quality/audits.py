@@ -38,10 +38,9 @@ def bad_order_values(bronze_orders: DataFrame) -> DataFrame:
     for name, (low, high) in VALID_RANGES.items():
         problem = problem.when((column == name) & ~number.between(low, high), "out_of_range")
     first_order = (column == "days_since_prior_order") & text.isNull()
-    return (
-        spellings.where(~first_order)
-        .select(column, text, F.explode(F.array_compact(F.array(problem))).alias("problem"), "row_count")
-    )
+    # A plain filter would be pushed below the count, and parse every row after all.
+    any_problem = F.explode(F.array_compact(F.array(problem))).alias("problem")
+    return spellings.where(~first_order).select(column, text, any_problem, "row_count")
 
 
 def fact_losses(
@@ -52,8 +51,9 @@ def fact_losses(
     One aggregation tells for each order id where it occurs, in place of an anti-join per issue.
     """
     places = {"bronze": bronze_orders, "orders": orders, "lines": lines}
-    mentions = stack_named("place", {name: rows.select("order_id") for name, rows in places.items()})
-    per_order = mentions.groupBy(F.col("order_id").alias("id")).agg(
+    ids = {name: rows.select(F.col("order_id").alias("id")) for name, rows in places.items()}
+    mentions = stack_named("place", ids)
+    per_order = mentions.groupBy("id").agg(
         *(F.count_if(F.col("place") == name).alias(name) for name in places)
     )
     has_lines, is_kept = F.col("lines") > 0, F.col("orders") > 0

@@ -55,7 +55,7 @@ def dq_products_invalid_aisles(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count the products whose aisle is not among the cleaned aisles."""
-    orphans = dq_products_orphan_rows(spark, data_dir, warehouse)
+    orphans = silver_checks.products_without_aisle(Tables(spark, data_dir, warehouse))
     return orphans.agg(F.count("*").alias("invalid_aisles"))
 
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +17,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._system, self._folder = _locate(spark, folder)
+        self._system, self._folder = locate(spark, folder)
 
     def latest(self) -> dict | None:
         """The record with the highest number, if there is any."""
@@ -44,7 +45,7 @@ class Journal:
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in a folder, without the hidden ones."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     entries = system.listStatus(path) if system.exists(path) else []
     names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
     return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -52,22 +53,17 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file or of everything in a folder; 0 if there is nothing."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """A location in a form that means the same to every later process."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has itself created."""
-    system, path = _locate(spark, folder)
-    system.delete(path, True)
-
-
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -9,11 +9,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from larder.session import concurrently
 from larder.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Everything that this process writes to the shared folder lies under this new name.
+# Everything that this process writes to the shared folder lies under this new name, and nothing
+# outside it is ever removed.
 _RUN_FOLDER = f"larder-{uuid.uuid4().hex}"
 
 
@@ -30,12 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return _own_path(spark, _new_name(purpose))
 
 
 def release(spark: SparkSession) -> None:
     """Remove all that this process wrote to the shared folder, once its results are saved."""
-    files.remove_own_folder(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    _remove_own(spark, "")
 
 
 def write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -49,25 +51,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_new(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, materialize, tables)
+
+
 class Scratch:
     """Holds the steps of an iterative job in a new folder, which it removes when the job ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self._name = _new_name(purpose)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        files.remove_own_folder(self._spark, self._folder)
+        _remove_own(self._spark, self._name)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write one step and read it back."""
-        return write_new(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        path = _own_path(self._spark, f"{self._name}/{_new_name('step')}")
+        return write_new(self._spark, rows, path)
 
     def write_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Write one step, and take aggregates over its rows in the same pass."""
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         return self.write(rows.observe(observation, *named)), observation.get
+
+
+def _new_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _own_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}"
+
+
+def _remove_own(spark: SparkSession, name: str) -> None:
+    system, path = files.locate(spark, _own_path(spark, name))
+    system.delete(path, True)

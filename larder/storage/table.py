@@ -2,7 +2,7 @@
 
 Overwriting a Parquet table in place leaves a mix behind when a job stops, and rewrites
 everything to change a few keys. So Spark writes each load to a new folder, which counts only once
-a small version record names it. A table is its last full write plus the changes since: a union,
+a small version record names it. A table is its last full write plus the loads since: a union,
 and an anti-join that hides the replaced rows. A DataFrame keeps the version it was read from.
 
 A table takes one writer at a time, and no folder of a table is ever removed.
@@ -24,17 +24,11 @@ Notes = Mapping[str, object]
 # A table whose rows get replaced is rewritten after this many loads, to keep its anti-join small.
 COMPACT_AFTER = 50
 
-# A change row is data unless its _action is 'drop', and hides the older rows of its key unless
-# its _action is 'add'.
 ALL_ROWS = """
-    SELECT * EXCEPT (_version) FROM (
-        SELECT *, 0L AS _version FROM {base}
-        UNION ALL SELECT * EXCEPT (_action) FROM {changes} WHERE _action != 'drop'
-    ) stored
-"""
-UNLESS_HIDDEN = """
-    LEFT ANTI JOIN {changes} newer ON newer._action != 'add' AND newer._version > stored._version
+    SELECT * EXCEPT (_version)
+    FROM (SELECT *, 0L AS _version FROM {base} UNION ALL SELECT * FROM {added}) stored
 """
+UNLESS_REPLACED = "LEFT ANTI JOIN {replaced} newer ON newer._version > stored._version"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -43,17 +37,23 @@ class Version:
 
     number: int
     schema: dict
-    base: str
     notes: Notes
-    changes: Sequence[str] = ()
+    base: str
+    """The path of the last full write."""
+    added: Sequence[str] = ()
+    """The folders of the rows that were loaded since."""
+    replaced: Sequence[str] = ()
+    """The folders of the values of `key` whose older rows no longer count."""
     key: Sequence[str] = ()
 
     def query(self) -> str:
-        """SQL for the rows of the table, over the placeholders {base} and {changes}."""
-        if not self.changes:
+        """SQL for the rows of the table, over the placeholders {base}, {added} and {replaced}."""
+        if not self.added:
             return "SELECT * FROM {base}"
-        same_key = "".join(f" AND stored.`{name}` <=> newer.`{name}`" for name in self.key)
-        return ALL_ROWS + UNLESS_HIDDEN + same_key if self.key else ALL_ROWS
+        if not self.replaced:
+            return ALL_ROWS
+        same_key = (f"stored.`{name}` <=> newer.`{name}`" for name in self.key)
+        return ALL_ROWS + " AND ".join([UNLESS_REPLACED, *same_key])
 
 
 class Table:
@@ -64,8 +64,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, folder: str, view: str | None, notes: Notes):
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
         self._view = view
         self._new_notes = notes
         self._versions = files.Journal(spark, f"{folder}/_versions")
@@ -88,11 +88,12 @@ class Table:
         version = self._latest()
         schema = StructType.fromJson(version.schema)
         base = self._spark.read.schema(schema).parquet(version.base)
-        if not version.changes:
+        if not version.added:
             return base
-        reader = self._spark.read.schema(schema.add("_version", "long").add("_action", "string"))
-        changes = reader.parquet(*map(self._path, version.changes))
-        return self._spark.sql(version.query(), base=base, changes=changes)
+        loads = self._spark.read.schema(schema.add("_version", "long"))
+        added = loads.parquet(*map(self._path, version.added))
+        replaced = loads.parquet(*map(self._path, version.replaced)) if version.replaced else None
+        return self._spark.sql(version.query(), base=base, added=added, replaced=replaced)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, and their schema, the whole table."""
@@ -102,73 +103,86 @@ class Table:
         return stored
 
     def link(self, path: str, schema: StructType) -> None:
-        """Make Parquet files that already exist the whole table, without copying them."""
+        """Make the Parquet files in `path` the whole table, without copying them."""
         record = self._versions.latest()
         number = record["number"] + 1 if record else 1
         base = files.absolute(self._spark, path)
-        self._commit(Version(number, schema.jsonValue(), base, self._new_notes))
+        self._commit(Version(number, schema.jsonValue(), self._new_notes, base))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows."""
-        return self._change(_with_action(rows, "add"), ())
+        return self._load(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put `rows`, one for each value of `key`, in place of the stored rows of that value."""
-        return self._change(_with_action(rows, "put"), key)
+        """Put `rows` in place of the stored rows that have the same `key`."""
+        return self._load(rows, key)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove the rows that match one of the distinct `keys`, and add `rows`, in one step."""
-        added, dropped = _with_action(rows, "add"), _with_action(keys, "drop")
-        return self._change(added.unionByName(dropped, allowMissingColumns=True), keys.columns)
+        return self._load(rows, keys.columns, keys)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it takes no join any more."""
-        latest, path = self._latest(), self._path(uuid.uuid4().hex)
-        if latest.changes:
-            self.read().write.parquet(path)
-            base = files.absolute(self._spark, path)
-            self._commit(Version(latest.number + 1, latest.schema, base, latest.notes))
+        latest = self._latest()
+        if latest.added:
+            base = files.absolute(self._spark, self._path(uuid.uuid4().hex))
+            self.read().write.parquet(base)
+            self._commit(Version(latest.number + 1, latest.schema, latest.notes, base))
 
     def retired_folders(self) -> list[str]:
         """The folders of older versions and of stopped writes, for a clean-up to take away."""
         version = self._latest()
-        in_use = {version.base.rsplit("/", 1)[-1], *version.changes}
-        names = files.subfolders(self._spark, self._folder)
+        in_use = {version.base.rsplit("/", 1)[-1], *version.added, *version.replaced}
+        names = files.subfolders(self._spark, self.folder)
         return [self._path(name) for name in names if name not in in_use]
 
     def publish(self) -> None:
         """Point the table's view at its latest version."""
         if self._view:
             version = self._latest()
-            any_change = self._path("{" + ",".join(version.changes) + "}")
-            query = version.query().format(base=_files(version.base), changes=_files(any_change))
+            query = version.query().format(
+                base=_files(version.base),
+                added=_files(self._path(_any_of(version.added))),
+                replaced=_files(self._path(_any_of(version.replaced))),
+            )
             self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
 
-    def _change(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _load(
+        self, rows: DataFrame, key: Sequence[str] = (), keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Add `rows`. With a `key`, they replace the rows of `keys`, or else of their own keys."""
         if not self.exists():
-            return self.replace(_data_rows(rows))
-        latest, name = self._latest(), uuid.uuid4().hex
+            return self.replace(rows)
+        latest = self._latest()
         if key and latest.key and list(key) != list(latest.key):
-            raise ValueError(f"{self._folder} has changes by {latest.key}; compact it to use {key}")
+            raise ValueError(f"{self.folder} has loads by {latest.key}; compact it to use {key}")
+        number = latest.number + 1
+
+        def write(part: DataFrame) -> tuple[str, DataFrame]:
+            name = uuid.uuid4().hex
+            numbered = part.withColumn("_version", F.lit(number).cast("long"))
+            return name, write_new(self._spark, numbered, self._path(name))
+
+        fields = StructType.fromJson(latest.schema)
+        added, stored = write(rows.select([rows[one.name].cast(one.dataType) for one in fields]))
+        replaced = added if keys is None else write(keys)[0]
         version = dataclasses.replace(
             latest,
-            number=latest.number + 1,
+            number=number,
             notes={**latest.notes, **self._new_notes},
-            changes=[*latest.changes, name],
+            added=[*latest.added, added],
+            replaced=[*latest.replaced, replaced] if key else latest.replaced,
             key=list(key or latest.key),
         )
-        columns = [rows[one.name].cast(one.dataType) for one in StructType.fromJson(latest.schema)]
-        number = F.lit(version.number).cast("long").alias("_version")
-        stored = write_new(self._spark, rows.select(*columns, number, "_action"), self._path(name))
         self._commit(version)
-        if version.key and len(version.changes) >= COMPACT_AFTER:
+        if len(version.replaced) >= COMPACT_AFTER:
             self.compact()
-        return _data_rows(stored)
+        return stored.drop("_version")
 
     def _latest(self) -> Version:
         record = self._versions.latest()
         if record is None:
-            raise LookupError(f"no table in {self._folder}")
+            raise LookupError(f"no table in {self.folder}")
         return Version(**record)
 
     def _commit(self, version: Version) -> None:
@@ -176,15 +190,11 @@ class Table:
         self.publish()
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
-
-
-def _with_action(rows: DataFrame, action: str) -> DataFrame:
-    return rows.withColumn("_action", F.lit(action))
+        return f"{self.folder}/{name}"
 
 
-def _data_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("_action") != "drop").drop("_action", "_version")
+def _any_of(names: Sequence[str]) -> str:
+    return "{" + ",".join(names) + "}"
 
 
 def _files(path: str) -> str:

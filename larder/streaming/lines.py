@@ -65,7 +65,8 @@ def stream_hourly_department_demand(tables: Tables, landing: Landing) -> Streami
     }
 
     def store(batch: DataFrame, warehouse: Warehouse) -> None:
-        per_product = batch.groupBy(time.utc_hour("added_at").alias("hour_start"), "product_id").agg(
+        hour = time.utc_hour("added_at").alias("hour_start")
+        per_product = batch.groupBy(hour, "product_id").agg(
             *(count.alias(name) for name, count in counts.items())
         )
         with batches.staged(per_product, warehouse) as sold:

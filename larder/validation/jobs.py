@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import kpis
 from larder.layers.tables import Tables
+from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 from larder.validation import reconcile, samples
 
@@ -38,8 +39,9 @@ def sample_customer_lines(
 ) -> DataFrame:
     """Store all lines of 5,000 random customers, with segment and names, for export."""
     tables = Tables(spark, data_dir, warehouse)
-    drawn = samples.draw_customers(tables.dim_customers)
-    return tables.store(SAMPLE_TABLE, samples.lines_of(drawn, tables.fact, tables.dim_products))
+    drawn = materialize(samples.draw_customers(tables.dim_customers))
+    lines = samples.lines_of(drawn, tables.fact_of(drawn), tables.dim_products)
+    return tables.store(SAMPLE_TABLE, lines)
 
 
 def sample_kpi_validation(

@@ -20,7 +20,8 @@ def draw_customers(customers: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
 def lines_of(drawn: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
     """All lines of the drawn customers that have a known product, with segment and names."""
     described = [name for name in drawn.columns + products.columns if name not in fact.columns]
-    return fact.join(drawn, "user_id").join(products, "product_id").select(*fact.columns, *described)
+    lines = fact.join(drawn, "user_id").join(products, "product_id")
+    return lines.select(*fact.columns, *described)
 
 
 def draw_by_segment(customers: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

@@ -1,21 +1,27 @@
 """Helpers for comparing results and for building small source tables."""
 
 import datetime
-import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from larder.definitions import self_contained
 from larder.sources import schemas
 from larder.sources.parquet import source_path
+from larder.storage.files import Journal
 
 FEED_START = datetime.datetime(2025, 6, 1, tzinfo=datetime.UTC)
 
@@ -32,21 +38,34 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.sql("SET TimeZone = 'UTC'")
     for name in schemas.BY_TABLE:
         path = Path(source_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
 def fetch(data_dir: str, query: str) -> list[tuple]:
-    return database(data_dir).sql(query).fetchall()
+    """The rows of a query over the source tables and the SQL definitions."""
+    return database(data_dir).sql(self_contained(query)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding."""
-    actual, expected = result.toArrow(), database(data_dir).sql(query).to_arrow_table()
-    assert _layout(actual) == _layout(expected)
+    actual = _comparable(result.toArrow() if isinstance(result, DataFrame) else result)
+    expected = _comparable(database(data_dir).sql(query).to_arrow_table())
+    assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} is not {wanted}"
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not found.equals(wanted):
+            assert actual.to_pylist() == expected.to_pylist(), name
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame; `schema` is DDL text or the name of a source table."""
+    fields = schemas.BY_TABLE.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow(fields, rows), fields)
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -56,10 +75,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 def write_table(path: Path, name: str, rows: Iterable[tuple]) -> None:
     """Write rows as one Parquet file with the schema of the named source table."""
-    schema = to_arrow_schema(schemas.BY_TABLE[name])
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow(schemas.BY_TABLE[name], rows), path)
 
 
 def write_sources(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -70,6 +87,23 @@ def write_sources(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stopped_after(commits: int) -> Iterator[None]:
+    """Expect the block to be stopped by a made-up power cut, right after so many commits."""
+    add, done = Journal.add, []
+
+    def add_then_stop(journal: Journal, record: dict) -> None:
+        if len(done) < commits:
+            done.append(record)
+            add(journal, record)
+        if len(done) >= commits:
+            raise OSError("power cut")
+
+    with mock.patch.object(Journal, "add", add_then_stop):
+        with pytest.raises(Exception, match="power cut"):
+            yield
+
+
 def at(seconds: float) -> datetime.datetime:
     """An instant, in seconds after the start of the feeds."""
     return FEED_START + datetime.timedelta(seconds=seconds)
@@ -77,13 +111,17 @@ def at(seconds: float) -> datetime.datetime:
 
 def order(order_id, user_id="u", number=1, days=None, dow=0, hour=9, eval_set="prior") -> tuple:
     """A source order row, with every value turned into text."""
-    values = (order_id, user_id, eval_set, number, dow, hour, days)
-    return tuple(None if value is None else str(value) for value in values)
+    return _texts(order_id, user_id, eval_set, number, dow, hour, days)
 
 
 def line(order_id, product_id, position=1, reordered=0) -> tuple:
-    ids = (None if value is None else str(value) for value in (order_id, product_id))
-    return (*ids, position, reordered)
+    """A source order line."""
+    return (*_texts(order_id, product_id), position, reordered)
+
+
+def product(product_id, name=None, aisle_id=None, department_id=None) -> tuple:
+    """A source product row."""
+    return _texts(product_id, name, aisle_id, department_id)
 
 
 def change(change_id: int, kind: str, row: tuple, seconds: float) -> tuple:
@@ -96,29 +134,23 @@ def event(event_id: int, row: tuple, seconds: float = 0, delay: float = 1) -> tu
     return (event_id, *row, at(seconds), at(seconds + delay))
 
 
-def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    def kind(field: pa.Field) -> str:
-        if pa.types.is_list(field.type):
-            return f"list of {field.type.value_type}"
-        return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)
-
-    return [(field.name, kind(field)) for field in table.schema]
+def _texts(*values: object) -> tuple:
+    return tuple(None if value is None else str(value) for value in values)
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
+def _arrow(fields: StructType, rows: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
 
-    def exact_values_first(row: tuple) -> tuple:
-        doubles = [value for value in row if isinstance(value, float)]
-        return repr([value for value in row if not isinstance(value, float)]), doubles
 
-    return sorted(zip(*columns, strict=True), key=exact_values_first)
+def _comparable(table: pa.Table) -> pa.Table:
+    """The table without time zones and lists, sorted by its exact columns first."""
 
+    def plain(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
+        if pa.types.is_list(column.type):
+            return pa.array(map(repr, column.to_pylist()), pa.large_string())
+        return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
-def _close(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+    table = pa.table([plain(column) for column in table.columns], table.column_names)
+    names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
+    return table.sort_by([(name, "ascending") for name in names])
