@@ -61,7 +61,8 @@ def heavy_products(lines: DataFrame) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})").alias("sketch"),
         F.count("*").alias("all_lines"),
     )
-    merged = partial.agg(
+    # Spark fails to combine no sketches at all; a grouped aggregate over no lines gives no row.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})").alias("sketch"),
         F.sum("all_lines").alias("all_lines"),
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DIALECT = {
     "header": "true",
     "escape": '"',
+    # By default this is the NUL character, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -43,7 +43,7 @@ def sample_tables():
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    """Enough rows for sampling to leave customers out, and for models to have something to learn."""
+    """Enough rows for samples to leave customers out, and for models to learn from."""
     return sample_dir("sf0.01")
 
 

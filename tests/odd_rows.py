@@ -12,13 +12,13 @@ ODD_NUMBERS = [
     *("3.0", "01", " 1 ", "+2", "3.9", "-0.5", ".5", "5.", "1e1", "2E-1"),
     *("24", "-1.0", "45.0", "1e12", "2147483648", "NaN", "Infinity", "-inf"),
 ]
-ODD_IDS = [None, "", "07", " 7", "7 ", "99999999999", "é", "￿", "😀"]
+ODD_IDS = [None, "", "07", " 7", "7 ", "99999999999", "é", "\uffff", "😀"]
 ODD_NAMES = [None, "", "milk", "Milk", "Milk ", 'say "cheese"', "a,b", "back\\slash", "two\nlines"]
 EDGE_ORDER_NUMBERS = [-(2**31), -2, -1, 0, *range(4090, 4101), 8192, 2**31 - 2, 2**31 - 1]
 
 HEADER = "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days_since_prior_order"
 CSV_FILES = {
-    "plain": [HEADER, "1,2,prior,1,0,08,", "", "1,2,prior,1,0,08,", ",,,,,,", "1,2", "1,,,,,,,", " "],
+    "plain": [HEADER, *["1,2,prior,1,0,08,"] * 2, "", ",,,,,,", "1,2", "1,,,,,,,", " "],
     "quoted": ['"NOTE","Order_ID"', '"a,b","1"', '"""",""', '"open,1', 'a"b,1', '"a"b,1', ' "a",1'],
     "repeated column": ["user_id,USER_ID, order_id", "first,second,third"],
     "long": ["order_id,note", '1,"' + 'say ""hi"", ' * 20_000 + '"'],

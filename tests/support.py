@@ -5,7 +5,6 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -31,27 +30,27 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the source tables of a folder as views."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for name in schemas.BY_TABLE:
-        path = Path(source_path(data_dir, name))
-        pattern = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(pattern)).create_view(name)
-    return connection
+def run_sql(data_dir: str, query: str) -> pa.Table:
+    """Run a query in an in-process DuckDB that has the source tables of a folder as views."""
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for name in schemas.BY_TABLE:
+            path = Path(source_path(data_dir, name))
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(name)
+        return connection.sql(query).to_arrow_table()
 
 
 def fetch(data_dir: str, query: str) -> list[tuple]:
     """The rows of a query over the source tables and the SQL definitions."""
-    return database(data_dir).sql(self_contained(query)).fetchall()
+    columns = run_sql(data_dir, self_contained(query)).columns
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding."""
     actual = _comparable(result.toArrow() if isinstance(result, DataFrame) else result)
-    expected = _comparable(database(data_dir).sql(query).to_arrow_table())
+    expected = _comparable(run_sql(data_dir, query))
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
