@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import labels
-from larder.functions.measures import line_totals, reorder_rate_of_totals, summed
+from larder.functions.measures import LINE_TOTALS, reorder_rate_of_totals, summed
+from larder.layers import star
 from larder.operators.joins import lookup
 from larder.storage.scratch import materialize
 
@@ -25,11 +26,11 @@ def cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFram
     """Lines, orders, customers and reorder rate per cell; null in a dimension means all."""
     if SLOT_COUNT > 64:
         raise ValueError("the segments and weekdays no longer fit into the bits of one long")
-    departments = products.select("product_id", "department_name")
     per_order = (
-        fact.join(departments, "product_id")
+        star.as_sales(fact)
+        .join(star.product_departments(products), "product_id")
         .groupBy("order_id", "user_id", "order_day", "department_name")
-        .agg(*line_totals())
+        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in LINE_TOTALS))
     )
     grain = materialize(
         lookup(per_order, customers.select("user_id", "segment_sort"), "user_id")
@@ -39,9 +40,7 @@ def cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFram
     both_levels = F.explode(F.array("department_name", F.lit(None)))
     grain = grain.withColumn("department_name", both_levels)
 
-    figures = grain.groupBy("department_name", "slots").agg(
-        *summed("line_count", "flag_sum", "flag_count")
-    )
+    figures = grain.groupBy("department_name", "slots").agg(*summed(*LINE_TOTALS))
     for key, name in (("order_id", "total_orders"), ("user_id", "total_customers")):
         per_id = grain.groupBy("department_name", key).agg(F.bit_or("slots").alias("slots"))
         counts = per_id.groupBy("department_name", "slots").agg(F.count("*").alias(name))

@@ -25,7 +25,7 @@ def department_reach(fact: DataFrame, products: DataFrame) -> DataFrame:
     """About how many orders and customers each department reaches; null is all departments."""
     ids = {"approx_orders": "order_id", "approx_customers": "user_id"}
     sketches = (
-        fact.join(products, "product_id")
+        fact.join(star.product_departments(products), "product_id")
         .groupBy("department_name")
         .agg(*(F.hll_sketch_agg(F.xxhash64(key), HLL_BITS).alias(key) for key in ids.values()))
     )

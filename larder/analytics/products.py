@@ -6,7 +6,7 @@ The fact is summed per product before it meets the catalogue, so best sellers sk
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.measures import line_totals, reorder_rate_of_totals, summed
+from larder.functions.measures import LINE_TOTALS, line_totals, reorder_rate_of_totals, summed
 from larder.operators import ordered
 from larder.operators.joins import lookup
 from larder.storage.scratch import materialize
@@ -67,7 +67,7 @@ def top_per_department(fact: DataFrame, products: DataFrame, size: int = 10) ->
 
 def reorder_stats(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, buyers and repeat buyers of every catalogue product, unsold ones included."""
-    sums = ("line_count", "flag_sum", "flag_count", "position_sum", "position_count")
+    sums = (*LINE_TOTALS, "position_sum", "position_count")
     purchases = fact.groupBy("product_id", "user_id", "order_id").agg(
         *line_totals(),
         F.sum("add_to_cart_order").alias("position_sum"),

@@ -20,9 +20,6 @@ class Band(NamedTuple):
     label: str
     description: str
 
-    def holds(self, value: Column) -> Column:
-        return value >= self.low if self.high is None else value.between(self.low, self.high)
-
 
 # Reorder cycles by days since the prior order, and the texts for an order without a prior one.
 FIRST_ORDER_LABEL, FIRST_ORDER_DESCRIPTION = "First order", "No prior order"
@@ -46,17 +43,19 @@ SEGMENTS = (
 # The source records any longer gap between orders as this many days.
 LONGEST_GAP = REORDER_CYCLES[-1].high
 
+_CYCLE_BY_DAYS = [cycle for cycle in REORDER_CYCLES for _ in range(cycle.low, cycle.high + 1)]
+
 
 def reorder_cycle(days: Column) -> Column:
     """The cycle that a gap falls in; null for a gap outside 0 to 30 days."""
-    cycles = [(cycle.holds(days), cycle.label) for cycle in REORDER_CYCLES]
-    return _first_match([(days.isNull(), FIRST_ORDER_LABEL), *cycles])
+    of_gap = nth_label((cycle.label for cycle in _CYCLE_BY_DAYS), days)
+    return F.when(days.isNull(), FIRST_ORDER_LABEL).otherwise(of_gap)
 
 
 def reorder_tooltip(days: Column) -> Column:
     """The explanation that goes with `reorder_cycle`."""
-    cycles = [(cycle.holds(days), cycle.description) for cycle in REORDER_CYCLES]
-    return _first_match([(days.isNull(), FIRST_ORDER_DESCRIPTION), *cycles])
+    of_gap = nth_label((cycle.description for cycle in _CYCLE_BY_DAYS), days)
+    return F.when(days.isNull(), FIRST_ORDER_DESCRIPTION).otherwise(of_gap)
 
 
 def weekday(day_number: Column) -> Column:
@@ -72,26 +71,23 @@ def clock_hour(hour: Column) -> Column:
 
 def segment_sort(order_count: Column) -> Column:
     """The position, from 0, of the loyalty segment for a number of orders; null for none."""
-    return _first_match([(band.holds(order_count), place) for place, band in enumerate(SEGMENTS)])
+    reached = [F.when(order_count >= band.low, place) for place, band in enumerate(SEGMENTS)]
+    return F.greatest(*reached)
 
 
 def segment_label(order_count: Column) -> Column:
     """The name of the loyalty segment for a number of orders; null for none."""
-    return _first_match([(band.holds(order_count), band.label) for band in SEGMENTS])
+    return nth_label((band.label for band in SEGMENTS), segment_sort(order_count))
 
 
 def segment_description(order_count: Column) -> Column:
     """The explanation that goes with `segment_label`."""
-    return _first_match([(band.holds(order_count), band.description) for band in SEGMENTS])
+    return nth_label((band.description for band in SEGMENTS), segment_sort(order_count))
 
 
 def nth_label(labels: Iterable[str], index: Column) -> Column:
-    """The label at `index`, counted from 0; null outside the list."""
-    return F.get(F.lit(list(labels)), index)
-
+    """The one-line label at `index`, counted from 0; null outside the list.
 
-def _first_match(cases: list[tuple[Column, str | int]]) -> Column:
-    choice = F.when(*cases[0])
-    for condition, value in cases[1:]:
-        choice = choice.when(condition, value)
-    return choice
+    The labels reach the JVM as one text rather than one call each, and are split while planning.
+    """
+    return F.get(F.split(F.lit("\n".join(labels)), "\n"), index)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LINE_TOTALS = ("line_count", "flag_sum", "flag_count")
+
 
 def rounded_ratio(total: Column, parts: Column, times: int = 1) -> Column:
     """`times` the ratio of two whole numbers, to two decimals, halves away from zero.

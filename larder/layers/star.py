@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import labels
-from larder.functions.measures import summed
+from larder.functions.measures import LINE_TOTALS, summed
 from larder.operators.joins import lookup
 
 FACT_COLUMNS = (
@@ -52,7 +52,7 @@ def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Sums of the totals, and distinct counts of order columns, equal those over the fact. But the
     lines are added up before they are shuffled, so a huge order costs no more than a small one.
     """
-    totals = summed("line_count", "flag_sum", "flag_count", "reorder_count")
+    totals = summed(*LINE_TOTALS, "reorder_count")
     return lookup(orders, as_sales(lines).groupBy("order_id").agg(*totals), "order_id")
 
 
@@ -70,6 +70,15 @@ def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     )
 
 
+def product_departments(products: DataFrame) -> DataFrame:
+    """(product_id, department_name, copies) of the product dimension.
+
+    A line counts once per dimension row. Weighing it by copies gives the same figures as the join
+    would, without a repeated best seller multiplying the fact.
+    """
+    return products.groupBy("product_id", "department_name").agg(F.count("*").alias("copies"))
+
+
 def dim_customers(orders: DataFrame) -> DataFrame:
     """Customers with their number of order rows and the loyalty segment it puts them in.
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.layers import star
 from larder.operators.similarity import similar_sets
 from larder.storage.scratch import materialize
 
@@ -34,15 +35,19 @@ def look_alikes(fact: DataFrame, min_products: int = LOOK_ALIKE_MIN_PRODUCTS) ->
 
 def _profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's line_count, and its shares by department in the order of their names."""
-    departments = products.select("department_name").distinct().take(MAX_DEPARTMENTS + 1)
+    placed = materialize(star.product_departments(products))
+    departments = placed.select("department_name").distinct().take(MAX_DEPARTMENTS + 1)
     if len(departments) > MAX_DEPARTMENTS:
         raise ValueError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
     names = F.lit(sorted(row.department_name for row in departments)).cast("array<string>")
     place = F.array_position(names, F.col("department_name")) - 1
-    counts = [F.count_if(F.col("place") == number) for number in range(len(departments))]
-    shares = F.array(*(count / F.count("*") for count in counts)).cast("array<double>")
+    shares = [
+        F.expr(f"sum(if(place = {number}, copies, 0)) / sum(copies)")
+        for number in range(len(departments))
+    ]
     return (
-        fact.join(products.select("product_id", place.alias("place")), "product_id")
+        fact.join(placed.withColumn("place", place), "product_id")
         .groupBy("user_id")
-        .agg(F.count("*").alias("line_count"), shares.alias("shares"))
+        .agg(F.sum("copies"), F.array(*shares).cast("array<double>"))
+        .toDF("user_id", "line_count", "shares")
     )

@@ -50,7 +50,7 @@ def similar_sets(
                 _crowds(placed, crowded_above).where(F.lit(splits < MAX_SPLITS)),
                 crowds=F.count("*"),
             )
-            candidates = _candidates(placed, crowds, signatures)
+            candidates = scratch.write(_candidates(placed, crowds, signatures))
             found.append(scratch.write(_best_partners(candidates, members)))
             if not level["crowds"]:
                 break
@@ -134,10 +134,12 @@ def _sketch_distance() -> Column:
 
 
 def _best_partners(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each group's most similar candidate, by the exact overlap, if it is similar enough."""
     similarity = F.count("*") / (F.col("sizes") - F.count("*"))
+    offered = members.withColumnRenamed("group", "partner").join(candidates, "partner", "left_semi")
     return (
         candidates.join(members, "group")
-        .join(members.withColumnRenamed("group", "partner"), ["partner", "item"])
+        .join(offered, ["partner", "item"])
         .groupBy("group", "partner", "sizes")
         .agg(F.count("*").alias("shared"), similarity.alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)

@@ -86,3 +86,56 @@ def wrong_reordered_flags(fact: DataFrame) -> DataFrame:
         .select("user_id", "order_id", "order_number", "product_id", "reordered", "expected")
         .distinct()
     )
+
+
+def misfiled_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """The product rows whose department is unknown, or is not the usual one of their aisle.
+
+    No table says which department an aisle belongs to. The usual one is the known department that
+    most of the aisle's product rows name, the smaller id on a tie, and is the likely repair.
+    """
+    known = departments.select("department_id", F.lit(True).alias("is_known")).distinct()
+    checked = lookup(products, known, "department_id", "left")
+    most_named = F.min_by("department_id", F.struct(-F.col("count"), "department_id"))
+    usual = (
+        checked.where("is_known")
+        .groupBy("aisle_id", "department_id")
+        .count()
+        .join(aisles, "aisle_id", "left_semi")
+        .groupBy("aisle_id")
+        .agg(most_named.alias("usual_department_id"))
+    )
+    problem = F.when(F.col("is_known").isNull(), "unknown_department").when(
+        F.col("department_id") != F.col("usual_department_id"), "other_department"
+    )
+    return (
+        lookup(checked, usual, "aisle_id", "left")
+        .select(*products.columns, "usual_department_id", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
+def broken_sequences(orders: DataFrame) -> DataFrame:
+    """The customers whose orders do not run 1, 2, ... with a gap from the second on.
+
+    missing_numbers are those below a customer's highest that no order has; they cut retention and
+    streaks short. surplus_orders share their number with another order. mislabelled_orders count
+    as a first order in the KPIs without being one, or the other way round. Numbers below 1 are
+    left to `bad_order_values`.
+    """
+    number = F.col("order_number")
+    mislabelled = F.col("days_since_prior_order").isNull() != (number == 1)
+    numbers = F.count_distinct(number)
+    faults = {
+        "missing_numbers": F.max(number) - numbers,
+        "surplus_orders": F.count("*") - numbers,
+        "mislabelled_orders": F.count_if("mislabelled"),
+    }
+    return (
+        orders.where(number >= 1)
+        .groupBy("user_id", number, "order_id")
+        .agg(F.bool_or(mislabelled).alias("mislabelled"))
+        .groupBy("user_id")
+        .agg(*(count.alias(name) for name, count in faults.items()))
+        .where(F.greatest(*faults) > 0)
+    )

@@ -81,6 +81,21 @@ def dq_reordered_flag_audit(
     return audits.wrong_reordered_flags(Tables(spark, data_dir, warehouse).fact)
 
 
+def dq_order_sequences(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Find the customers with missing or shared order numbers, or with false first orders."""
+    return audits.broken_sequences(Tables(spark, data_dir, warehouse).orders)
+
+
+def dq_product_departments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Find the products whose department is unknown or does not fit their aisle."""
+    tables = Tables(spark, data_dir, warehouse)
+    return audits.misfiled_products(tables.products, tables.aisles, tables.departments)
+
+
 def silver_orders_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

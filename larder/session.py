@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 JOB_SETTINGS = {
     # Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,6 +29,8 @@ JOB_SETTINGS = {
 
 # Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, keeping track of the shuffle blocks costs more than spilling larger partitions.
+MAX_PARTITIONS = 200_000
 
 CONCURRENT_JOBS = 8
 
@@ -33,8 +42,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    unattended = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map={**unattended, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
     set_if_unset(spark, JOB_SETTINGS)
     return spark
 
@@ -59,14 +67,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Enough shuffle partitions for every core, and for each one to fit into memory.
+    """Shuffle partitions for every core and for the input, unless the session has a number.
 
     Adaptive execution merges partitions that turn out small, but never divides those of an
-    aggregation, so the number has to follow the largest input.
+    aggregation, so the number to start from has to follow the input. It does not apply to the
+    state of streams.
     """
-    by_size = input_bytes // INPUT_BYTES_PER_PARTITION
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return {}
+    by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
     partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
 
 
 def concurrently(

@@ -2,14 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.layers import jobs as layers
 from larder.layers import kpis
 from larder.layers.tables import Tables
+from larder.operators.reshape import stack_named
+from larder.session import concurrently
 from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 from larder.validation import reconcile, samples
+from larder.validation.highlights import leaders
 
 SAMPLE_TABLE = "excel_validation_sample_co"
 
+# By topic: the job behind its KPI table, and how many rows of that the report names.
+HIGHLIGHTS = {
+    "product": (layers.gold_top_products_by_orders, 1),
+    "department": (layers.gold_top_departments_by_orders, 1),
+    "customer_segment": (layers.gold_customers_by_order_segment, 1),
+    "reorder_cycle": (layers.gold_orders_by_reorder_cycle, 1),
+    "weekday": (layers.gold_orders_by_day_of_week, 2),
+    "hour": (layers.gold_orders_by_hour_of_day, 6),
+}
+
 
 def kpi_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -27,6 +41,23 @@ def kpi_reconcile(
     return reconcile.against_sheet(kpi_summary(spark, data_dir, warehouse), sheet)
 
 
+def report_highlights(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Name the top product, department, segment and reorder cycle, and the peak days and hours.
+
+    The findings come from the stored KPI tables; any that is missing is stored first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+
+    def finding(topic: str) -> DataFrame:
+        job, places = HIGHLIGHTS[topic]
+        counts = warehouse.find(job.__name__)
+        return leaders(job(spark, data_dir, warehouse) if counts is None else counts, places)
+
+    return stack_named("topic", dict(zip(HIGHLIGHTS, concurrently(spark, finding, HIGHLIGHTS))))
+
+
 def sample_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -18,11 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny queries, for which large memory pages, the optimising
-        # compiler and call-site tracking are pure overhead.
+        # For thousands of tiny queries, large memory pages and the optimising compiler only cost.
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with build_session("larder-tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("OFF")

@@ -84,7 +84,10 @@ def test_jobs_leave_the_settings_that_a_session_has_chosen(spark, empty_tables):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
-def test_shuffle_partitions_grow_with_the_input(spark):
-    small, large = (shuffle_settings(spark, size) for size in (2**20, 2**40))
-    assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
-    assert int(large["spark.sql.shuffle.partitions"]) == 32_768
+def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark):
+    session = spark.newSession()
+    assert shuffle_settings(session, 2**40) == {}
+    session.conf.unset("spark.sql.shuffle.partitions")
+    expected = {2**20: spark.sparkContext.defaultParallelism, 2**40: 32_768, 2**50: 200_000}
+    for size, partitions in expected.items():
+        assert [*shuffle_settings(session, size).values()] == [str(partitions)]
