@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, for when shuffling every id costs too much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.layers import star
@@ -18,6 +18,7 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_PRODUCTS = 10_000
 HEAVY_SHARE = 0.0015
 MOST_HEAVY_PRODUCTS = 1000
+
 SKETCH_MERGERS = 256
 
 
@@ -26,7 +27,7 @@ def department_reach(fact: DataFrame, products: DataFrame) -> DataFrame:
     ids = {"approx_orders": "order_id", "approx_customers": "user_id"}
     sketches = (
         fact.join(star.product_departments(products), "product_id")
-        .groupBy("department_name")
+        .groupBy("department_name", _merger())
         .agg(*(F.hll_sketch_agg(F.xxhash64(key), HLL_BITS).alias(key) for key in ids.values()))
     )
     return sketches.rollup("department_name").agg(
@@ -53,11 +54,8 @@ def volume_quantiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def heavy_products(lines: DataFrame) -> DataFrame:
-    """The products with roughly 0.15% of all lines or more, from a frequent-items sketch.
-
-    The sketches of the input partitions are merged in two steps, so no task merges them all.
-    """
-    partial = lines.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+    """The products with roughly 0.15% of all lines or more, from a frequent-items sketch."""
+    partial = lines.groupBy(_merger()).agg(
         F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})").alias("sketch"),
         F.count("*").alias("all_lines"),
     )
@@ -72,3 +70,8 @@ def heavy_products(lines: DataFrame) -> DataFrame:
         .where(F.col("approx_lines") >= F.col("all_lines") * HEAVY_SHARE)
         .drop("all_lines")
     )
+
+
+def _merger() -> Column:
+    """A key for merging the partitions' sketches in two steps, so that no task merges them all."""
+    return F.spark_partition_id() % SKETCH_MERGERS

@@ -1,6 +1,7 @@
 -- The products that a customer bought on several visits.
 WITH runs AS (
-    SELECT user_id, product_id, count(*) AS size, min(order_number) AS low, max(order_number) AS high
+    SELECT
+        user_id, product_id, count(*) AS size, min(order_number) AS low, max(order_number) AS high
     FROM (
         SELECT *, order_number - row_number() OVER (
             PARTITION BY user_id, product_id ORDER BY order_number

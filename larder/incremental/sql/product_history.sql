@@ -1,7 +1,9 @@
 -- Every version of each product with its period of validity.
 WITH states AS (
     SELECT
-        product_id, [product_name, aisle_id, department_id] AS state, NULL::TIMESTAMPTZ AS valid_from
+        product_id,
+        [product_name, aisle_id, department_id] AS state,
+        NULL::TIMESTAMPTZ AS valid_from
     FROM silver_products
     QUALIFY 1 = row_number() OVER (
         PARTITION BY product_id

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.layers import bronze, silver, star
 from larder.session import JOB_SETTINGS, set_if_unset
 from larder.sources.parquet import read_source
+from larder.sources.schemas import ORDER_COLUMNS
 from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 
@@ -20,6 +21,8 @@ CLEANERS = {
 
 # The lines that the feed has brought since the silver lines were last rebuilt, by event_id.
 FEED_LINES = "silver_feed_lines"
+# The orders that came in files of their own, with file name and line number.
+ORDER_FILES = "bronze_order_files"
 
 
 class Tables:
@@ -42,8 +45,12 @@ class Tables:
         return read_source(self.spark, self.data_dir, name)
 
     def bronze(self, source: str) -> DataFrame:
-        """All rows of one of `bronze.SOURCES`."""
-        return self._stored_or(f"bronze_{source}", lambda: self.source(f"raw_{source}"))
+        """All rows of one of `bronze.SOURCES`; for the orders, those of further files too."""
+        rows = self._stored_or(f"bronze_{source}", lambda: self.source(f"raw_{source}"))
+        further = self.warehouse.find(ORDER_FILES) if source == "orders" else None
+        if further is None:
+            return rows
+        return rows.unionByName(further.select(*ORDER_COLUMNS), allowMissingColumns=True)
 
     def silver(self, source: str) -> DataFrame:
         """The cleaned rows of one of `bronze.SOURCES`."""

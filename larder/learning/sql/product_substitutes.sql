@@ -1,0 +1,63 @@
+-- Five replacements per product: by common companions, then the best sellers of its aisle.
+WITH shelved AS (
+    SELECT product_id, min(aisle_id) AS aisle_id FROM silver_products GROUP BY ALL
+),
+support AS (
+    SELECT product_id, count(*) AS baskets FROM basket_products GROUP BY ALL
+),
+met AS (
+    SELECT pair.*, own.baskets AS own_baskets, other.baskets AS other_baskets
+    FROM (
+        SELECT one.product_id, two.product_id AS other_id, count(*) AS together
+        FROM basket_products AS one JOIN basket_products AS two USING (order_id)
+        WHERE one.product_id <> two.product_id
+        GROUP BY ALL
+        HAVING together >= 2
+    ) AS pair
+    JOIN support AS own ON own.product_id = pair.product_id
+    JOIN support AS other ON other.product_id = other_id
+),
+companions AS (
+    SELECT product_id, aisle_id, other_id, count(*) OVER (PARTITION BY product_id) AS size
+    FROM met JOIN shelved USING (product_id)
+    WHERE together * 100 >= other_baskets
+        AND together * (SELECT count(DISTINCT order_id) FROM basket_products)
+            >= 1.5 * own_baskets * other_baskets
+),
+alike AS (
+    SELECT
+        product_id, other_id, shared,
+        cosine * (1 - ifnull(together / least(own_baskets, other_baskets), 0)) AS likeness
+    FROM (
+        SELECT
+            one.product_id, two.product_id AS other_id, count(*) AS shared,
+            count(*) / sqrt(any_value(one.size * two.size)) AS cosine
+        FROM companions AS one JOIN companions AS two USING (aisle_id, other_id)
+        WHERE one.product_id <> two.product_id
+        GROUP BY one.product_id, two.product_id
+    )
+    LEFT JOIN met USING (product_id, other_id)
+    WHERE shared >= 2 AND likeness > 0
+),
+best_sellers AS (
+    SELECT product_id, other_id, lines
+    FROM shelved
+    JOIN (
+        SELECT aisle_id, product_id AS other_id, count(*) AS lines
+        FROM gold_fact_order_lines JOIN shelved USING (product_id)
+        GROUP BY aisle_id, product_id
+        QUALIFY row_number() OVER (PARTITION BY aisle_id ORDER BY count(*) DESC, product_id) <= 6
+    ) USING (aisle_id)
+    WHERE product_id <> other_id
+)
+SELECT
+    product_id,
+    row_number() OVER (
+        PARTITION BY product_id ORDER BY likeness DESC NULLS LAST, lines DESC NULLS LAST, other_id
+    )::INTEGER AS place,
+    other_id AS substitute_id,
+    ifnull(shared, 0) AS shared_companions,
+    ifnull(likeness, 0) AS score
+FROM alike
+FULL JOIN best_sellers USING (product_id, other_id)
+QUALIFY place <= 5

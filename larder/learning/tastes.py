@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.errors import InputError
 from larder.layers import star
 from larder.operators.similarity import similar_sets
 from larder.storage.scratch import materialize
@@ -38,7 +39,7 @@ def _profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     placed = materialize(star.product_departments(products))
     departments = placed.select("department_name").distinct().take(MAX_DEPARTMENTS + 1)
     if len(departments) > MAX_DEPARTMENTS:
-        raise ValueError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
+        raise InputError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
     names = F.lit(sorted(row.department_name for row in departments)).cast("array<string>")
     place = F.array_position(names, F.col("department_name")) - 1
     shares = [

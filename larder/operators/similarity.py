@@ -12,6 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.joins import lookup
 from larder.operators.reshape import stack
 from larder.storage.scratch import Scratch, materialize
 
@@ -136,7 +137,8 @@ def _sketch_distance() -> Column:
 def _best_partners(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's most similar candidate, by the exact overlap, if it is similar enough."""
     similarity = F.count("*") / (F.col("sizes") - F.count("*"))
-    offered = members.withColumnRenamed("group", "partner").join(candidates, "partner", "left_semi")
+    partners = candidates.select("partner").distinct()
+    offered = lookup(members.withColumnRenamed("group", "partner"), partners, "partner")
     return (
         candidates.join(members, "group")
         .join(offered, ["partner", "item"])

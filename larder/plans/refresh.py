@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.errors import InputError
 from larder.layers import bronze
 from larder.layers import jobs as layers
 from larder.operators.reshape import stack_named
@@ -116,7 +117,7 @@ def refresh_warehouse(
     if lines_path:
         bronze.link_parquet(warehouse, lines_path, bronze.LINE_SOURCE)
     elif warehouse.find(line_table) is None:
-        raise LookupError(f"load {line_table} into {database}, or name its Parquet files")
+        raise InputError(f"load {line_table} into {database}, or name its Parquet files")
 
     silver = SILVER | {"silver_orders": partial(layers.silver_orders, strict=strict)}
     stages = FULL_REFRESH | {"silver": silver}
@@ -139,7 +140,7 @@ def run_stages(
     resumed run has had to build a table, it trusts nothing in the stages after it.
     """
     if stop_after not in (None, *stages):
-        raise ValueError(f"{stop_after!r} is none of the stages {list(stages)}")
+        raise InputError(f"{stop_after!r} is none of the stages {list(stages)}")
     spark = warehouse.spark
     stamp = _start_run(warehouse, files.absolute(spark, source_dir), resume)
     stamping = warehouse.with_notes(stamp)
@@ -181,6 +182,6 @@ def _start_run(warehouse: Warehouse, source_dir: str, resume: bool) -> dict[str,
     elif last["source_dir"] == source_dir:
         stamp = {"refresh": last["refresh"], "run": last["run"] + 1}
     else:
-        raise ValueError(f"the last refresh read {last['source_dir']}; resume it from there")
+        raise InputError(f"the last refresh read {last['source_dir']}; resume it from there")
     runs.add({"number": last["number"] + 1, "source_dir": source_dir, **stamp})
     return stamp

@@ -120,8 +120,8 @@ def broken_sequences(orders: DataFrame) -> DataFrame:
 
     missing_numbers are those below a customer's highest that no order has; they cut retention and
     streaks short. surplus_orders share their number with another order. mislabelled_orders count
-    as a first order in the KPIs without being one, or the other way round. Numbers below 1 are
-    left to `bad_order_values`.
+    as a first order in the KPIs without being one, or the reverse. Numbers below 1 are left to
+    `bad_order_values`.
     """
     number = F.col("order_number")
     mislabelled = F.col("days_since_prior_order").isNull() != (number == 1)

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.errors import ReconciliationError
 from larder.layers import silver
 from larder.operators import checks
 from larder.sources.schemas import ORDER_COLUMNS
 
 
-class ReconciliationError(RuntimeError):
-    """Rows were lost or invented between two layers."""
-
-
 def dropped_orders(bronze_orders: DataFrame) -> DataFrame:
     """The bronze order rows that silver leaves out, each with the first reason that applies."""
     reason = (

@@ -29,6 +29,7 @@ JOB_SETTINGS = {
 
 # Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MIN_CLUSTER_PARTITIONS = 200
 # Beyond this, keeping track of the shuffle blocks costs more than spilling larger partitions.
 MAX_PARTITIONS = 200_000
 
@@ -47,6 +48,11 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of `settings` that the session has not decided on, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -70,14 +76,18 @@ def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Shuffle partitions for every core and for the input, unless the session has a number.
 
     Adaptive execution merges partitions that turn out small, but never divides those of an
-    aggregation, so the number to start from has to follow the input. It does not apply to the
-    state of streams.
+    aggregation, so the number to start from has to follow the input. The state of a stream keeps
+    its partitions for good, and a cluster may not have all its cores yet when it starts.
     """
     if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
         return {}
+    cores = spark.sparkContext.defaultParallelism
+    by_cores = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
     by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    return {
+        "spark.sql.shuffle.partitions": str(by_cores),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(by_size, by_cores)),
+    }
 
 
 def concurrently(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.errors import InputError
+
 # RFC 4180 with a header: quotes are escaped by doubling, and spaces belong to the value.
 DIALECT = {
     "header": "true",
@@ -38,7 +40,7 @@ def read_csv(
     by_file = spark.read.options(**options).csv(path, multiLine=True)
     missing = set(required) - {name.lower() for name in by_file.columns}
     if missing:
-        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+        raise InputError(f"{path} lacks the columns {sorted(missing)}")
 
     large = F.col("_metadata.file_size") > split_above_bytes
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1

@@ -7,9 +7,7 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer added a record first, so ours was based on an outdated state."""
+from larder.errors import ConcurrentWriteError
 
 
 class Journal:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.errors import InputError
 from larder.storage import files
 from larder.storage.scratch import write_new
 
@@ -155,7 +156,7 @@ class Table:
             return self.replace(rows)
         latest = self._latest()
         if key and latest.key and list(key) != list(latest.key):
-            raise ValueError(f"{self.folder} has loads by {latest.key}; compact it to use {key}")
+            raise InputError(f"{self.folder} has loads by {latest.key}; compact it to use {key}")
         number = latest.number + 1
 
         def write(part: DataFrame) -> tuple[str, DataFrame]:
@@ -182,7 +183,7 @@ class Table:
     def _latest(self) -> Version:
         record = self._versions.latest()
         if record is None:
-            raise LookupError(f"no table in {self.folder}")
+            raise InputError(f"no table in {self.folder}")
         return Version(**record)
 
     def _commit(self, version: Version) -> None:

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.errors import InputError
 from larder.storage import files
 from larder.storage.scratch import new_folder
 from larder.storage.table import Notes, Table
@@ -75,7 +76,7 @@ class Warehouse:
         """Like `find`, for a table that has to be there."""
         rows = self.find(name)
         if rows is None:
-            raise LookupError(f"no table {name} in {self.location}")
+            raise InputError(f"no table {name} in {self.location}")
         return rows
 
     def preview(self, name: str, row_count: int = PREVIEW_ROWS) -> DataFrame:
@@ -93,5 +94,5 @@ def _is_plain(name: str) -> bool:
 
 def _identifier(name: str) -> str:
     if not _is_plain(name):
-        raise ValueError(f"{name!r} is not a plain database or table name")
+        raise InputError(f"{name!r} is not a plain database or table name")
     return f"`{name}`"

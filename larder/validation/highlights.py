@@ -1,21 +1,31 @@
 """The findings that the written report opens with, read off the KPI tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import labels
+from larder.operators.reshape import stack_named
+
+# The topics of which the report names more than the first row.
+PLACES = {"weekday": 2, "hour": 6}
 
 
-def leaders(counts: DataFrame, places: int) -> DataFrame:
-    """(place, label, total) of the top rows of a KPI table, which ends in a label and a count.
+def leaders(kpi_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(topic, place, label, total) for the top rows of tables that end in a label and a count.
 
     Rows that stand for missing data, or for first orders, are no finding.
     """
-    label = F.col("label")
+    counts = {
+        topic: rows.select(rows.columns[-2:]).toDF("label", "total")
+        for topic, rows in kpi_tables.items()
+    }
+    ranking = Window.partitionBy("topic").orderBy(F.desc("total"), "label")
+    places = [F.when(F.col("topic") == topic, count) for topic, count in PLACES.items()]
     return (
-        counts.select(counts.columns[-2:])
-        .toDF("label", "total")
-        .where(~label.isin(labels.UNKNOWN, labels.FIRST_ORDER_LABEL))
-        .select(F.row_number().over(Window.orderBy(F.desc("total"), label)).alias("place"), "*")
-        .where(F.col("place") <= places)
+        stack_named("topic", counts)
+        .where(~F.col("label").isin(labels.UNKNOWN, labels.FIRST_ORDER_LABEL))
+        .select("topic", F.row_number().over(ranking).alias("place"), "label", "total")
+        .where(F.col("place") <= F.coalesce(*places, F.lit(1)))
     )

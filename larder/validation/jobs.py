@@ -1,27 +1,24 @@
-"""Jobs that draw the validation samples and reconcile the KPIs."""
+"""Jobs that sum up and reconcile the KPIs, and draw the validation samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import jobs as layers
 from larder.layers import kpis
 from larder.layers.tables import Tables
-from larder.operators.reshape import stack_named
 from larder.session import concurrently
 from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
-from larder.validation import reconcile, samples
-from larder.validation.highlights import leaders
+from larder.validation import highlights, reconcile, samples
 
 SAMPLE_TABLE = "excel_validation_sample_co"
 
-# By topic: the job behind its KPI table, and how many rows of that the report names.
-HIGHLIGHTS = {
-    "product": (layers.gold_top_products_by_orders, 1),
-    "department": (layers.gold_top_departments_by_orders, 1),
-    "customer_segment": (layers.gold_customers_by_order_segment, 1),
-    "reorder_cycle": (layers.gold_orders_by_reorder_cycle, 1),
-    "weekday": (layers.gold_orders_by_day_of_week, 2),
-    "hour": (layers.gold_orders_by_hour_of_day, 6),
+KPI_JOBS_BY_TOPIC = {
+    "product": layers.gold_top_products_by_orders,
+    "department": layers.gold_top_departments_by_orders,
+    "customer_segment": layers.gold_customers_by_order_segment,
+    "reorder_cycle": layers.gold_orders_by_reorder_cycle,
+    "weekday": layers.gold_orders_by_day_of_week,
+    "hour": layers.gold_orders_by_hour_of_day,
 }
 
 
@@ -50,12 +47,12 @@ def report_highlights(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
-    def finding(topic: str) -> DataFrame:
-        job, places = HIGHLIGHTS[topic]
-        counts = warehouse.find(job.__name__)
-        return leaders(job(spark, data_dir, warehouse) if counts is None else counts, places)
+    def kpi_table(topic: str) -> tuple[str, DataFrame]:
+        job = KPI_JOBS_BY_TOPIC[topic]
+        stored = warehouse.find(job.__name__)
+        return topic, job(spark, data_dir, warehouse) if stored is None else stored
 
-    return stack_named("topic", dict(zip(HIGHLIGHTS, concurrently(spark, finding, HIGHLIGHTS))))
+    return highlights.leaders(dict(concurrently(spark, kpi_table, KPI_JOBS_BY_TOPIC)))
 
 
 def sample_customers(

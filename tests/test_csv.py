@@ -4,6 +4,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from larder.errors import InputError
 from larder.layers import bronze
 from larder.session import default_settings
 from larder.sources.csv import read_csv, write_csv
@@ -55,7 +56,7 @@ def test_a_load_goes_by_header_and_replaces_the_table(warehouse, tmp_path):
 
 def test_a_missing_column_fails_the_load(warehouse, tmp_path):
     (tmp_path / "aisles.csv").write_text("aisle_id,name\n1,tea\n")
-    with pytest.raises(ValueError, match=r"lacks the columns \['aisle'\]"):
+    with pytest.raises(InputError, match=r"lacks the columns \['aisle'\]"):
         bronze.load_csv(warehouse, str(tmp_path), "aisles")
 
 

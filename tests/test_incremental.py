@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.definitions import definition, self_contained
 from larder.incremental import order_files, orders, products
 from larder.layers import jobs as layers
-from larder.layers.tables import Tables
+from larder.layers.tables import ORDER_FILES, Tables
 from tests.support import (
     assert_matches_sql,
     at,
@@ -100,5 +100,13 @@ def test_loading_order_files_again_adds_only_what_is_new(spark, odd_tables, ware
         FROM orders_csv_ingest JOIN order_csv_lines USING (file_name, line_no)
         WHERE status = 'malformed'
     """
-    assert bag(warehouse.read(order_files.LOADED_TABLE)) == bag(fetch(odd_tables, sound))
+    assert bag(warehouse.read(ORDER_FILES)) == bag(fetch(odd_tables, sound))
     assert bag(warehouse.read(order_files.QUARANTINE_TABLE)) == bag(fetch(odd_tables, damaged))
+
+
+def test_orders_from_further_files_reach_silver_with_its_next_rebuild(spark, tmp_path, warehouse):
+    sources = write_sources(tmp_path / "sources", raw_orders=[order(1, "ann")])
+    text = [("more.csv", 1, "EVAL_SET,user_id,order_id"), ("more.csv", 2, "prior,bob,2")]
+    order_files.ingest(warehouse, frame(spark, "order_csv_lines", text))
+    stored = layers.silver_orders(spark, sources, warehouse)
+    assert dict(stored.select("order_id", "user_id").collect()) == {"1": "ann", "2": "bob"}

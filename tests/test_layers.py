@@ -2,6 +2,7 @@
 
 import pytest
 
+from larder.errors import ReconciliationError
 from larder.layers import jobs, kpis, silver
 from larder.layers.tables import Tables
 from larder.quality import jobs as quality
@@ -143,5 +144,5 @@ def test_dropped_orders_are_stored_with_their_reason(spark, shop, warehouse):
 
 
 def test_lost_rows_fail_the_reconciliation(spark):
-    with pytest.raises(repairs.ReconciliationError):
+    with pytest.raises(ReconciliationError):
         repairs.require_balance(spark.range(5), kept=spark.range(3), dropped=spark.range(1))

@@ -1,6 +1,7 @@
 """The learned jobs beat simple baselines on held-out answers, and never see a row's own answer."""
 
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -139,8 +140,8 @@ def test_recommendations_are_new_and_hit_more_than_best_sellers(spark, larger_ta
         if user in lists:
             tested += 1
             hits += any(row.product_id in basket for row in lists[user])
-            new = [item for item in best_sellers if item not in owned[user]]
-            baseline += any(item in basket for item in new[:10])
+            new = (item for item in best_sellers if item not in owned[user])
+            baseline += any(item in basket for item in islice(new, 10))
     assert hits > baseline
     assert warehouse.read("gold_recommendation_hits").collect() == [(tested, hits, baseline)]
 
@@ -180,7 +181,7 @@ def test_a_products_own_aisle_is_never_its_evidence(spark):
     assert alone.collect() == [("a", "1", None)]
 
 
-def test_substitutes_share_company_and_aisle_but_not_baskets(spark):
+def test_products_that_share_company_but_not_baskets_come_before_best_sellers(spark):
     meals = [
         ["penne", "sauce", "cheese"],
         ["fusilli", "sauce", "cheese"],
@@ -195,7 +196,18 @@ def test_substitutes_share_company_and_aisle_but_not_baskets(spark):
         Baskets.of(frame(spark, "raw_order_products_prior", lines)),
         frame(spark, "product_id string, aisle_id string", shelves),
     )
-    assert bag(found) == bag([("penne", 1, "fusilli", 2, 1.0), ("fusilli", 1, "penne", 2, 1.0)])
+    assert bag(found.drop("shared_companions")) == bag(
+        [
+            ("penne", 1, "fusilli", 1),
+            ("penne", 2, "noodles", 0),
+            ("fusilli", 1, "penne", 1),
+            ("fusilli", 2, "noodles", 0),
+            ("noodles", 1, "fusilli", 0),
+            ("noodles", 2, "penne", 0),
+            ("sauce", 1, "cheese", 0),
+            ("cheese", 1, "sauce", 0),
+        ]
+    )
 
 
 @pytest.mark.parametrize("customers", [0, 1])

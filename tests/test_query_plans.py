@@ -88,6 +88,9 @@ def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark):
     session = spark.newSession()
     assert shuffle_settings(session, 2**40) == {}
     session.conf.unset("spark.sql.shuffle.partitions")
-    expected = {2**20: spark.sparkContext.defaultParallelism, 2**40: 32_768, 2**50: 200_000}
-    for size, partitions in expected.items():
-        assert [*shuffle_settings(session, size).values()] == [str(partitions)]
+    cores = spark.sparkContext.defaultParallelism
+    for size, partitions in {2**20: cores, 2**40: 32_768, 2**50: 200_000}.items():
+        assert shuffle_settings(session, size) == {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        }

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from larder.definitions import definition
+from larder.errors import InputError
 from larder.layers import bronze, jobs
 from larder.plans import refresh
 from larder.sources.csv import write_csv
@@ -67,7 +68,7 @@ def test_a_second_refresh_leaves_no_old_or_doubled_rows(spark, run_refresh, data
 
 
 def test_a_refresh_needs_the_line_table(run_refresh, warehouse):
-    with pytest.raises(LookupError, match="bronze_order_products_prior"):
+    with pytest.raises(InputError, match="bronze_order_products_prior"):
         run_refresh(warehouse.database, lines_path=None)
 
 
@@ -104,5 +105,5 @@ def test_tables_of_an_earlier_refresh_are_not_taken_as_done(warehouse, sample_ta
 
 def test_a_refresh_is_not_resumed_on_other_input(warehouse, sample_tables, odd_tables):
     refresh.run_stages(warehouse, sample_tables, SHORT_REFRESH, stop_after="silver")
-    with pytest.raises(ValueError, match="resume it from there"):
+    with pytest.raises(InputError, match="resume it from there"):
         refresh.run_stages(warehouse, odd_tables, SHORT_REFRESH, resume=True)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from larder.errors import ConcurrentWriteError, InputError
 from larder.storage import files, scratch
 from larder.storage.warehouse import Warehouse
 from tests.support import bag, frame, stopped_after
@@ -60,7 +61,7 @@ def test_a_replaced_key_may_get_several_rows_or_none(table, rows, assert_holds):
 
 def test_loads_by_another_key_are_refused(table, rows):
     table.upsert(rows(("a", 5)), ["id"])
-    with pytest.raises(ValueError, match="compact it"):
+    with pytest.raises(InputError, match="compact it"):
         table.upsert(rows(("a", 5)), ["amount"])
 
 
@@ -100,7 +101,7 @@ def test_notes_tell_which_writes_were_completed(warehouse, table, rows):
 def test_the_later_of_two_writers_is_refused(spark, tmp_path):
     journal = files.Journal(spark, str(tmp_path))
     journal.add({"number": 1, "writer": "first"})
-    with pytest.raises(files.ConcurrentWriteError):
+    with pytest.raises(ConcurrentWriteError):
         journal.add({"number": 1, "writer": "second"})
     assert journal.latest() == {"number": 1, "writer": "first"}
 
@@ -109,7 +110,7 @@ def test_a_table_loaded_by_other_means_is_found(warehouse, rows):
     rows(*[("a", amount) for amount in range(8)]).write.saveAsTable(f"{warehouse.database}.upload")
     assert warehouse.read("upload").count() == 8
     assert warehouse.preview("upload").count() == 5
-    with pytest.raises(LookupError):
+    with pytest.raises(InputError):
         warehouse.read("absent")
 
 
@@ -121,7 +122,7 @@ def test_a_new_catalog_finds_the_tables_by_their_bare_names(spark, warehouse, ta
 
 @pytest.mark.parametrize("name", ["", "../up", "a.b", "a`b"])
 def test_only_plain_names_are_accepted(warehouse, name):
-    with pytest.raises(ValueError, match="not a plain"):
+    with pytest.raises(InputError, match="not a plain"):
         warehouse.table(name)
 
 
