@@ -1,47 +1,62 @@
 """Repeatable random samples.
 
-Rows are drawn in the order of a hash of their key. Unlike rand(), that order does not depend on
-partitioning, row order or retried tasks.
-"""
+Each row's ticket is a hash of its key, and the lowest tickets are drawn. Unlike rand(), that does
+not depend on partitioning, row order or retried tasks.
 
-from collections.abc import Sequence
+A plain top-k would send a whole sample from every partition to one task. But tickets are spread
+evenly, so the number of rows tells how high a drawn one can be; only those below are sorted.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.reshape import stack
+from larder.storage.scratch import materialize
+
+# With twice the places and this many rows more expected below the cutoff, the chance that too few
+# are is under 1e-30.
+SPARE_ROWS = 100
+CUTOFF_DIGITS = 15
 
 
 def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """`size` rows, or all if there are fewer, each with the same chance. `key` must be unique."""
-    return rows.orderBy(*_draw_order(key, seed)).limit(size)
+    """`size` rows, or all if there are fewer, each with the same chance.
 
+    `key` must be unique, and `rows` is read twice.
+    """
+    ticket = _ticket(key, seed)
+    shortlist = rows.where(ticket < _cutoff(F.lit(size), F.lit(rows.count())))
+    return shortlist.orderBy(ticket, key).limit(size)
 
-def draw_stratified(
-    rows: DataFrame, key: str, stratum: str, strata: Sequence[str], size: int, seed: int
-) -> DataFrame:
-    """Draw from each of `strata` its share of `size` places, rounded up.
 
-    The added column weight is the number of rows that a drawn row stands for. Each stratum is cut
-    to `size` rows by a top-k before anything is ranked, so no task sees a whole stratum.
+def draw_stratified(rows: DataFrame, key: str, stratum: str, size: int, seed: int) -> DataFrame:
+    """Like `draw`, giving each value of `stratum` its share of the places, rounded up.
+
+    The added column weight is the number of rows that a drawn row stands for.
     """
-    members = F.col("_members")
+    members, places, ticket = F.col("_members"), F.col("_places"), _ticket(key, seed)
     everyone = F.sum(members).over(Window.partitionBy())
     share = F.call_function("div", members * size + everyone - 1, everyone)
-    places = (
+    strata = materialize(
         rows.groupBy(stratum)
         .agg(F.count("*").alias("_members"))
         .withColumn("_places", F.least(members, share))
+        .withColumn("_cutoff", _cutoff(places, members))
     )
-    shortlist = stack(draw(rows.where(F.col(stratum) == name), key, size, seed) for name in strata)
-    turn = F.row_number().over(Window.partitionBy(stratum).orderBy(*_draw_order(key, seed)))
     return (
-        shortlist.withColumn("_turn", turn)
-        .join(places, stratum)
-        .where(F.col("_turn") <= F.col("_places"))
-        .select(*rows.columns, (members / F.col("_places")).alias("weight"))
+        rows.join(strata, stratum)
+        .where(ticket < F.col("_cutoff"))
+        .withColumn("_turn", F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, key)))
+        .where(F.col("_turn") <= places)
+        .select(*rows.columns, (members / places).alias("weight"))
     )
 
 
-def _draw_order(key: str, seed: int) -> list[Column]:
-    return [F.md5(F.concat(key, F.lit(str(seed)))), F.col(key)]
+def _ticket(key: str, seed: int) -> Column:
+    return F.md5(F.concat(key, F.lit(str(seed))))
+
+
+def _cutoff(places: Column, members: Column) -> Column:
+    """Hexadecimal text that enough tickets sort before; 'g' comes after them all."""
+    share = F.try_divide(places * 2 + SPARE_ROWS, members)
+    scaled = (share * 16.0**CUTOFF_DIGITS).try_cast("long")
+    return F.when(share < 1, F.format_string(f"%0{CUTOFF_DIGITS}x", scaled)).otherwise("g")

@@ -1,9 +1,10 @@
 """Finding for each set another one that overlaps it by half, without comparing all sets.
 
-MinHash bands put similar sets into a common bucket. Popular items also fill some buckets with
-unrelated sets, and more so the more sets there are. Such a crowded bucket is not paired out: its
-sets are compared with one of them, which settles any group of near copies, and the bucket is then
-split by further hashes until it is small. Whatever is left at the end is compared in full.
+Equal sets are each other's partners, and one of them stands for all in the search. MinHash bands
+then put similar sets into a common bucket. Popular items also fill some buckets with unrelated
+sets, and more so the more sets there are. Such a crowded bucket is not paired out: its sets are
+compared with one of them, which settles any group of near copies, and the bucket is then split by
+further hashes until it is small. Whatever is left at the end is compared in full.
 """
 
 from functools import reduce
@@ -42,8 +43,10 @@ def similar_sets(
     """
     with Scratch(members.sparkSession, "similar-sets") as scratch:
         members = scratch.write(members.distinct())
-        sizes = scratch.write(members.groupBy("group").count().where(F.col("count") >= min_size))
-        signatures = scratch.write(_signatures(members.join(sizes, "group")))
+        groups = scratch.write(_with_twins(members, min_size))
+        twins = groups.dropna(subset="twin").select("group", "twin", F.col("size") * 2)
+        distinct_sets = groups.where(F.col("twin").isNull() | (F.col("group") < F.col("twin")))
+        signatures = scratch.write(_signatures(members.join(distinct_sets, "group")))
         placed = _in_band_buckets(signatures)
         found = []
         for splits in range(MAX_SPLITS + 1):
@@ -51,7 +54,8 @@ def similar_sets(
                 _crowds(placed, crowded_above).where(F.lit(splits < MAX_SPLITS)),
                 crowds=F.count("*"),
             )
-            candidates = scratch.write(_candidates(placed, crowds, signatures))
+            candidates = _candidates(placed, crowds, signatures)
+            candidates = scratch.write(candidates if splits else candidates.union(twins))
             found.append(scratch.write(_best_partners(candidates, members)))
             if not level["crowds"]:
                 break
@@ -60,19 +64,37 @@ def similar_sets(
         return materialize(stack(found))
 
 
+def _with_twins(members: DataFrame, min_size: int) -> DataFrame:
+    """(group, size, twin) of the large enough groups; a twin is another with the same items.
+
+    Of equal groups the smallest is the twin of all others, and has the largest as its own.
+    """
+    groups = (
+        members.groupBy("group")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item")).alias("checksum"))
+        .where(F.col("size") >= min_size)
+    )
+    ends = groups.groupBy("size", "checksum").agg(
+        F.min("group").alias("smallest"), F.max("group").alias("largest")
+    )
+    repeated = ends.where(F.col("smallest") != F.col("largest"))
+    twin = F.coalesce(F.nullif("smallest", "group"), "largest").alias("twin")
+    return lookup(groups, repeated, ["size", "checksum"], "left").select("group", "size", twin)
+
+
 def _signatures(members: DataFrame) -> DataFrame:
-    """The size, hashes and sketch of each group.
+    """The size, hashes and sketch of each group, and whether it still seeks a partner.
 
     A partial signature is far wider than a member. So the members are first brought together, a
     large group's in tiles, rather than every partition sending a signature for every group.
     """
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / MEMBERS_PER_TILE))
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / MEMBERS_PER_TILE))
     minima = ", ".join(f"min(hash(code, {number}))" for number in range(HASHES))
     signed = (
         members.repartition("group", tile)
         .withColumn("code", F.xxhash64("item"))
-        .groupBy("group")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("hashes"))
+        .groupBy("group", "size", F.col("twin").isNull().alias("seeking"))
+        .agg(F.expr(f"array({minima})").alias("hashes"))
     )
     sketch = {
         name: F.expr(
@@ -90,7 +112,7 @@ def _in_band_buckets(signatures: DataFrame) -> DataFrame:
     bucket = F.xxhash64("start", F.slice("hashes", F.col("start"), BAND_SIZE))
     return (
         signatures.withColumn("start", F.explode(starts))
-        .withColumns({"bucket": bucket, "seeking": F.lit(True)})
+        .withColumn("bucket", bucket)
         .drop("hashes", "start")
     )
 
@@ -105,7 +127,7 @@ def _crowds(placed: DataFrame, crowded_above: int) -> DataFrame:
 def _candidates(placed: DataFrame, crowds: DataFrame, signatures: DataFrame) -> DataFrame:
     """Seekers with the bucket mates, or in a crowd the anchor, whose size and sketch are close."""
     anchors = crowds.join(signatures.drop("hashes"), "group")
-    offered = placed.drop("seeking").join(crowds, "bucket", "left_anti").unionByName(anchors)
+    offered = placed.join(crowds, "bucket", "left_anti").unionByName(anchors)
     sizes = ("own.size", "other.size")
     close = (
         (F.col("own.bucket") == F.col("other.bucket"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions import labels
 from larder.layers import star
 from larder.operators import sampling
 from larder.storage.scratch import materialize
@@ -14,7 +13,7 @@ SEED = 42
 def draw_customers(customers: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """A simple random sample of the customer dimension, with the segment columns."""
     segments = star.customer_segments(customers, "segment_sort", "segment_description")
-    return sampling.draw(segments, "user_id", size, seed)
+    return sampling.draw(materialize(segments), "user_id", size, seed)
 
 
 def lines_of(drawn: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,5 +26,4 @@ def lines_of(drawn: DataFrame, fact: DataFrame, products: DataFrame) -> DataFram
 def draw_by_segment(customers: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """A sample in which every loyalty segment has its share, with weights back to the whole."""
     segments = materialize(star.customer_segments(customers))
-    names = [segment.label for segment in labels.SEGMENTS]
-    return sampling.draw_stratified(segments, "user_id", "customer_segment", names, size, seed)
+    return sampling.draw_stratified(segments, "user_id", "customer_segment", size, seed)

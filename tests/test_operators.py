@@ -127,7 +127,9 @@ def test_similar_sets_reports_exact_overlaps_and_misses_few(spark, crowded_above
     groups = random_groups(5, count=150, items=400, sizes=[4, 25, 40])
     for group in range(60):
         groups[200 + group] = groups[group][5:] + [f"own {group} {n}" for n in range(4)]
-    groups |= dict.fromkeys(range(300, 340), [f"copied {n}" for n in range(10)])
+    copied = [f"copied {n}" for n in range(10)]
+    groups |= dict.fromkeys(range(300, 340), copied)
+    groups |= {group: [*copied, f"own {group}"] for group in range(400, 420)}
     sets = {group: {*items} for group, items in groups.items() if len({*items}) >= 10}
 
     def overlap(a, b):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,20 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_row_order(spark):
     assert all(70 <= per_quarter[quarter] <= 130 for quarter in range(4))
 
 
+def test_the_cutoff_never_changes_who_is_drawn(spark):
+    def lowest_tickets(numbers, count):
+        return sorted(map(str, numbers), key=lambda key: md5(f"{key}1".encode()).digest())[:count]
+
+    rows = spark.range(50_000).selectExpr("string(id) AS id", "if(id < 7, 'rare', 'usual') AS kind")
+    drawn = sampling.draw(rows, "id", 20, seed=1).collect()
+    assert [row.id for row in drawn] == lowest_tickets(range(50_000), 20)
+    weights = sampling.draw_stratified(rows, "id", "kind", 20, seed=1).drop("kind")
+    assert dict(weights.collect()) == {
+        **dict.fromkeys(lowest_tickets(range(7), 1), 7),
+        **dict.fromkeys(lowest_tickets(range(7, 50_000), 20), 49_993 / 20),
+    }
+
+
 def test_the_drawn_customers_mirror_the_segments(spark, larger_tables):
     sizes = dict(fetch(larger_tables, SEGMENT_SIZES))
     drawn = bag(jobs.sample_customers(spark, larger_tables).select("customer_segment"))
