@@ -146,6 +146,19 @@ def test_recommendations_are_new_and_hit_more_than_best_sellers(spark, larger_ta
     assert warehouse.read("gold_recommendation_hits").collect() == [(tested, hits, baseline)]
 
 
+def test_a_strong_rule_finds_what_best_sellers_miss(spark, tmp_path):
+    baskets = [[f"staple {number}" for number in range(10)]] * 12 + [["tea", "jam"]] * 8 + [["tea"]]
+    lines = [line(number, item) for number, basket in enumerate(baskets) for item in basket]
+    shop = write_sources(
+        tmp_path,
+        raw_orders=[*(order(key, key) for key in range(21)), order("next", 20, eval_set="train")],
+        raw_order_products_prior=lines,
+        raw_order_products_train=[line("next", "jam")],
+    )
+    report = jobs.recommendation_hits(spark, shop).first().asDict()
+    assert report == {"tested_customers": 1, "hits": 1, "best_seller_hits": 0}
+
+
 def test_lists_are_shorter_only_when_new_products_run_out(spark, tmp_path):
     shop = write_sources(
         tmp_path,
