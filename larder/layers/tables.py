@@ -32,6 +32,8 @@ class Tables:
     not repeat the join behind the fact. Any other table is derived, lazily, from the layer below
     and in the end from the Parquet sources in `data_dir`. Without a warehouse, what the job
     stores goes to a new one in the cluster's shared folder.
+
+    Since a job's result is computed only later, the session keeps any `JOB_SETTINGS` it lacked.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):

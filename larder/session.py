@@ -14,15 +14,13 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python line behind every column expression triples the time to build a plan.
+    # Recording the Python line behind a column expression takes several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 JOB_SETTINGS = {
     # Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spares a join the sorting of text ids where every partition of one side measures this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # An order line compresses to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }

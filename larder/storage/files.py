@@ -14,18 +14,22 @@ class Journal:
     """A folder of JSON records numbered 1, 2, ... A record appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._system, self._folder = locate(spark, folder)
 
     def latest(self) -> dict | None:
-        """The record with the highest number, if there is any."""
-        if not self._system.exists(self._folder):
+        """The record with the highest number, if there is any.
+
+        A stream adds a record per batch, so the last one is searched for rather than listed.
+        """
+        number, stride = 0, 1
+        while stride:
+            if self._system.exists(self._path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if not number:
             return None
-        complete = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        count = len(self._system.listStatus(self._folder, complete))
-        if not count:
-            return None
-        with closing(self._system.open(self._path(count))) as stream:
+        with closing(self._system.open(self._path(number))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
     def add(self, record: dict) -> None:

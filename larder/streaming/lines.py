@@ -1,4 +1,4 @@
-"""Streams over arriving order lines."""
+"""Streams over arriving order lines. Each batch meets the orders and products as they are then."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +21,17 @@ QUALITY_TABLE = "live_line_quality"
 
 
 def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
-    """Turn line events into fact rows, against the orders as they are when the stream starts.
+    """Turn line events into fact rows, each event once.
 
     Events with a null id or without an order are set aside with the reason.
     """
-    orders = tables.orders
     reason = F.when(silver.filled("order_id", "product_id"), "no_order").otherwise("null_id")
 
     def store(batch: DataFrame, warehouse: Warehouse) -> None:
         fact = warehouse.table(FACT_TABLE)
         with batches.staged(batch, warehouse) as events:
-            rows = star.fact_order_lines(silver.clean_lines(events, "event_id"), orders, "event_id")
+            lines = silver.clean_lines(events, "event_id")
+            rows = star.fact_order_lines(lines, tables.orders, "event_id")
             placed = fact.read() if fact.already_written() else fact.append(rows)
             unplaced = events.join(placed, "event_id", "left_anti").withColumn("reason", reason)
             batches.append_once(warehouse.table(SET_ASIDE_TABLE), unplaced)
@@ -42,11 +42,11 @@ def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
 
 def stream_top_products(tables: Tables, landing: Landing) -> StreamingQuery:
     """Keep running line counts for all product names, and publish the top 20 after each batch."""
-    orders, products = tables.orders, tables.dim_products
 
     def store(lines: DataFrame, warehouse: Warehouse) -> None:
         counts = warehouse.table(PRODUCT_COUNTS_TABLE)
-        sold = kpis.lines_by("product_name", star.fact_order_lines(lines, orders), products)
+        fact = star.fact_order_lines(lines, tables.orders)
+        sold = kpis.lines_by("product_name", fact, tables.dim_products)
         batches.add_counts_once(counts, sold, ["product_name"])
         warehouse.table(TOP_PRODUCTS_TABLE).replace(kpis.top(counts.read()))
 
@@ -56,7 +56,6 @@ def stream_top_products(tables: Tables, landing: Landing) -> StreamingQuery:
 
 def stream_hourly_department_demand(tables: Tables, landing: Landing) -> StreamingQuery:
     """Count lines per department and UTC hour. An hour never closes: late events correct it."""
-    products = tables.dim_products
     key = ["hour_start", "department_name"]
     counts = {
         "line_count": F.count("*"),
@@ -70,7 +69,8 @@ def stream_hourly_department_demand(tables: Tables, landing: Landing) -> Streami
             *(count.alias(name) for name, count in counts.items())
         )
         with batches.staged(per_product, warehouse) as sold:
-            demand = sold.join(products, "product_id").groupBy(*key).agg(*summed(*counts))
+            placed = sold.join(tables.dim_products, "product_id")
+            demand = placed.groupBy(*key).agg(*summed(*counts))
             batches.add_counts_once(warehouse.table(DEMAND_TABLE), demand, key)
 
     feed = landing.read(tables.spark, "line_feed")

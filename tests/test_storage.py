@@ -98,6 +98,14 @@ def test_notes_tell_which_writes_were_completed(warehouse, table, rows):
     assert first.already_written() and not second.already_written()
 
 
+def test_the_latest_of_any_number_of_records_is_found(spark, tmp_path):
+    journal = files.Journal(spark, str(tmp_path / "records"))
+    assert journal.latest() is None
+    for number in range(1, 20):
+        journal.add({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_the_later_of_two_writers_is_refused(spark, tmp_path):
     journal = files.Journal(spark, str(tmp_path))
     journal.add({"number": 1, "writer": "first"})

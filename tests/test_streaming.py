@@ -2,11 +2,13 @@
 
 import datetime
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.incremental.orders import apply_load
 from larder.layers.tables import Tables
 from larder.sources.parquet import source_path
 from larder.streaming import checkouts, lines, orders, products
@@ -16,6 +18,7 @@ from tests.support import (
     bag,
     change,
     event,
+    frame,
     line,
     order,
     product,
@@ -90,6 +93,21 @@ def test_each_event_becomes_fact_rows_or_is_set_aside_once(tables, land):
     assert bag(set_aside) == bag([(4, "no_order"), (5, "null_id")])
 
 
+def test_a_running_stream_sees_orders_that_are_merged_later(spark, tables, land):
+    landing = replace(land(line_feed=[[event(1, line(1, "tea"))]]), every="1 second")
+    stream = lines.stream_fact_order_lines(tables, landing)
+    try:
+        stream.processAllAvailable()
+        apply_load(tables, frame(spark, "order_feed", [change(1, "insert", order(9, "cy"), 0)]))
+        later = frame(spark, "line_feed", [event(2, line(9, "tea"))])
+        later.write.mode("append").parquet(source_path(landing.folder, "line_feed"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    fact = tables.warehouse.read(lines.FACT_TABLE).select("event_id", "user_id")
+    assert dict(fact.collect()) == {1: "ann", 2: "cy"}
+
+
 def test_the_top_products_count_all_batches(tables, land):
     batches = [[line(1, "tea")], [line(2, "jam"), line(1, "tea")], [line(1, "jam"), line(9, "tea")]]
     landing = land(raw_order_products_prior=batches)
