@@ -9,6 +9,7 @@ from larder.layers import silver
 from larder.operators import checks
 from larder.operators.joins import lookup
 from larder.operators.reshape import stack_named
+from larder.storage.scratch import materialize
 
 # The values that make sense in each numeric order column, ends included.
 VALID_RANGES = {
@@ -73,17 +74,28 @@ def fact_losses(
 
 
 def wrong_reordered_flags(fact: DataFrame) -> DataFrame:
-    """The distinct lines whose flag is null or disagrees with the customer's earlier orders."""
-    lines = fact.where(F.col("order_number").isNotNull())
-    first_purchases = lines.groupBy("user_id", "product_id").agg(
-        F.min("order_number").alias("first_number")
+    """The distinct lines whose flag is null or disagrees with the customer's earlier orders.
+
+    One aggregation finds the few customers and products with any such line. Only their lines are
+    looked at again.
+    """
+    number, flag, first = F.col("order_number"), F.col("reordered"), F.min("order_number")
+    lines = fact.where(number.isNotNull())
+    any_wrong = (
+        F.bool_or(flag.isNull() | ~flag.isin(0, 1))
+        | (F.min(F.when(flag == 1, number)) == first)
+        | (F.max(F.when(flag == 0, number)) > first)
+    )
+    suspects = materialize(
+        lines.groupBy("user_id", "product_id")
+        .agg(first.alias("first_number"), any_wrong.alias("any_wrong"))
+        .where("any_wrong")
     )
-    expected = (F.col("order_number") > F.col("first_number")).cast("int")
     return (
-        lookup(lines, first_purchases, ["user_id", "product_id"])
-        .withColumn("expected", expected)
-        .where(~F.col("reordered").eqNullSafe(F.col("expected")))
-        .select("user_id", "order_id", "order_number", "product_id", "reordered", "expected")
+        lines.join(suspects, ["user_id", "product_id"])
+        .withColumn("expected", (number > F.col("first_number")).cast("int"))
+        .where(~flag.eqNullSafe(F.col("expected")))
+        .select("user_id", "order_id", number, "product_id", flag, "expected")
         .distinct()
     )
 
