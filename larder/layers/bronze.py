@@ -1,6 +1,8 @@
 """Bronze: the source files as tables, with every row and every character kept."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from larder.sources import schemas
 from larder.sources.csv import read_csv
@@ -12,12 +14,27 @@ SOURCES = (*CSV_SOURCES, LINE_SOURCE)
 
 
 def load_csv(warehouse: Warehouse, source_dir: str, source: str) -> DataFrame:
-    """Replace bronze_<source> with the file or folder <source>.csv, all columns as text."""
-    columns = schemas.BY_TABLE[f"raw_{source}"].names
-    rows = read_csv(warehouse.spark, f"{source_dir}/{source}.csv", required=columns)
-    return warehouse.table(f"bronze_{source}").replace(rows)
+    """Replace bronze_<source> with the file or folder <source>.csv.
+
+    All columns are text, but for the two integers of a line, where other text fails the load.
+    """
+    schema = schemas.BY_TABLE[f"raw_{source}"]
+    rows = read_csv(warehouse.spark, csv_path(source_dir, source), required=schema.names)
+    integers = {one.name: _integer(one.name) for one in schema if one.dataType == IntegerType()}
+    return warehouse.table(f"bronze_{source}").replace(rows.withColumns(integers))
+
+
+def csv_path(source_dir: str, source: str) -> str:
+    """Where a source lies as CSV: a file, or a folder of them."""
+    return f"{source_dir}/{source}.csv"
 
 
 def link_parquet(warehouse: Warehouse, path: str, source: str) -> None:
     """Let Parquet files that are already loaded serve as bronze_<source>, without a copy."""
     warehouse.table(f"bronze_{source}").link(path, warehouse.spark.read.parquet(path).schema)
+
+
+def _integer(name: str) -> Column:
+    text = F.col(name)
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a readable number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("int"), complaint))

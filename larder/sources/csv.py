@@ -1,55 +1,132 @@
-"""Reading and writing CSV files without changing a character of any value."""
+"""Reading and writing CSV files without changing a character of any value.
 
+The grammar is RFC 4180, at every file size: a field holds no quote, or is wholly quoted with its
+inner quotes doubled, and may then hold commas and line breaks. Records end in LF or CRLF, in any
+mix. Spark's own reader has one grammar for files that it splits and another for those that it
+cannot, and repairs damage silently, so files are read as lines and parsed by expressions.
+"""
+
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
+from larder.functions import csv_text
+from larder.operators import ordered
+from larder.storage.scratch import materialize
 
-# RFC 4180 with a header: quotes are escaped by doubling, and spaces belong to the value.
-DIALECT = {
+WRITER_OPTIONS = {
     "header": "true",
     "escape": '"',
-    # By default this is the NUL character, which the reader then drops from quoted values.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-SPLIT_ABOVE_BYTES = 128 * 2**20
+QUOTED_CHARACTERS = 200
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = (),
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-    **options: str,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of them, by header and with every column as text.
 
-    Empty values become null. A missing `required` column fails the read, and so does a file
-    whose header differs from the others, rather than shifting values into the wrong column.
-    `options` go to Spark's reader, for other dialects.
+    Empty values become null, and empty lines are skipped. The read fails, naming the file, on a
+    missing `required` column, on headers that differ, and on a record with a stray quote or with
+    too few or too many fields.
 
-    Spark gives a whole file to one task if its records may span lines. Large files are therefore
-    scanned first for a line that leaves a quote open, and split among tasks if there is none.
+    Every file is split among tasks. A first pass checks the headers and looks for records that
+    span lines; only if there are any do the lines have to be put in order.
     """
-    options = {**DIALECT, "enforceSchema": "false", **options}
-    by_file = spark.read.options(**options).csv(path, multiLine=True)
-    missing = set(required) - {name.lower() for name in by_file.columns}
-    if missing:
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    record = _without_line_end(F.col("text"))
+    header = (lines.where("split = 0").select(record).first() or [""])[0]
+    names = next(csv.reader([header]))
+    if missing := set(required) - {name.lower() for name in names}:
         raise InputError(f"{path} lacks the columns {sorted(missing)}")
 
-    large = F.col("_metadata.file_size") > split_above_bytes
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    if not spark.read.text(path).where(large).where(leaves_quote_open).isEmpty():
-        return by_file
-    by_split = spark.read.options(**options).csv(path, schema=by_file.schema)
-    return by_file.where(~large).unionByName(by_split.where(large))
+    is_plain = _survey(lines, record == header)
+    records = lines.where(record != header) if is_plain else _joined_records(materialize(lines))
+    # Exploding one element keeps the optimizer from splitting a record anew for every column.
+    fields = F.explode(F.array(csv_text.fields(record))).alias("fields")
+    return (
+        records.where(record != "")
+        .select("file", "text", fields)
+        .where(_demand(F.array_size("fields") == len(names)))
+        .select([csv_text.unquote(F.get("fields", n)).alias(name) for n, name in enumerate(names)])
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder, in the dialect that spreadsheets and `read_csv` read."""
-    rows.write.options(**DIALECT).csv(path)
+    rows.write.options(**WRITER_OPTIONS).csv(path)
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _toggles_quote() -> Column:
+    """1 for a line that opens a quoted value or closes one, and otherwise 0."""
+    text = F.col("text")
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+
+
+def _demand(condition: Column) -> Column:
+    shown = F.substring("text", 1, QUOTED_CHARACTERS)
+    complaint = F.format_string("malformed CSV record in %s: %s", "file", shown)
+    return F.when(condition, True).otherwise(F.raise_error(complaint))
+
+
+def _survey(lines: DataFrame, is_header: Column) -> bool:
+    """Check each file as a whole; tell whether all lines unlike the header are its records."""
+    opening = F.when(F.col("split") == 0, F.col("place"))
+    files = lines.groupBy("file").agg(
+        F.min(F.when(is_header, opening)).eqNullSafe(F.min(opening)).alias("has_header"),
+        F.count_if(is_header).alias("headers"),
+        F.sum(_toggles_quote()).alias("toggles"),
+    )
+    other_header, unclosed, irregular = files.agg(
+        F.min(F.when(~F.col("has_header"), F.col("file"))),
+        F.min(F.when(F.col("toggles") % 2 == 1, F.col("file"))),
+        F.count_if((F.col("toggles") > 0) | (F.col("headers") > 1)),
+    ).first()
+    if other_header:
+        raise InputError(f"the header does not conform to that of the other files: {other_header}")
+    if unclosed:
+        raise InputError(f"malformed CSV record in {unclosed}: a quote is stray or never closed")
+    return not irregular
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """(file, text) of the records after the header, found by the parity of the quotes so far."""
+    counted = ordered.scan(
+        lines,
+        ["file"],
+        F.struct("split", "place"),
+        F.col("split"),
+        number=ordered.total(F.lit(1)),
+        toggles=ordered.total(_toggles_quote()),
+    )
+    counted = materialize(counted.where("number > 1").drop("split", "place"))
+    starts_inside = (F.col("toggles") - _toggles_quote()) % 2 == 1
+    ends_inside = F.col("toggles") % 2 == 1
+    # Checking each piece keeps a stray quote from gathering the rest of its file into one record.
+    completed = F.concat(
+        F.when(starts_inside, '"').otherwise(""),
+        F.when(ends_inside, F.concat("text", F.lit('"'))).otherwise(F.col("text")),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
+    spanning = (
+        counted.where(starts_inside | ends_inside)
+        .where(_demand(csv_text.fields(_without_line_end(completed)).isNotNull()))
+        .groupBy("file", F.ceil(F.col("toggles") / 2))
+        .agg(F.array_join(pieces, "\n").alias("text"))
+    )
+    single = counted.where(~starts_inside & ~ends_inside)
+    return single.select("file", "text").union(spanning.select("file", "text"))

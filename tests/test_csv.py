@@ -33,7 +33,7 @@ def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     path = str(tmp_path / "rows")
     write_csv(frame(spark, "id string, label string", rows).coalesce(1), path)
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        loaded = read_csv(spark, path, split_above_bytes=100)
+        loaded = read_csv(spark, path)
         assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
         assert bag(loaded) == bag(rows)
 
@@ -43,7 +43,41 @@ def test_a_large_file_with_line_breaks_in_values_is_read_correctly(spark, tmp_pa
     path = str(tmp_path / "rows")
     write_csv(frame(spark, "id string, label string", rows).coalesce(1), path)
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert bag(read_csv(spark, path, split_above_bytes=100)) == bag(rows)
+        assert spark.read.text(path).selectExpr("spark_partition_id()").distinct().count() > 1
+        assert bag(read_csv(spark, path)) == bag(rows)
+
+
+# Made-up files, and their rows; None stands for a damaged file.
+@pytest.mark.parametrize("split_bytes", ["8", "128m"])
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        (b"a,b\r\n1,x\r\n2,y\n\n3,z", [("1", "x"), ("2", "y"), ("3", "z")]),
+        (b'a,b\n1,"x\r\na,b\n"\r\na,b\r\n', [("1", "x\r\na,b\n"), ("a", "b")]),
+        (b"a,b\n1,x\n   \n", None),
+        (b"a,b\n1,x,extra\n", None),
+        (b'a,b\n12" pizza,x\n', None),
+        (b'a,b,c\n5" pan,"x\ny",6" lid\n', None),
+    ],
+)
+def test_a_file_reads_the_same_however_it_is_split(spark, tmp_path, content, rows, split_bytes):
+    (tmp_path / "rows.csv").write_bytes(content)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        if rows:
+            assert bag(read_csv(spark, str(tmp_path))) == bag(rows)
+        else:
+            with pytest.raises(Exception, match="malformed CSV record in .*rows.csv"):
+                read_csv(spark, str(tmp_path)).count()
+
+
+def test_lines_get_their_integers_or_fail_the_load(warehouse, tmp_path):
+    path = tmp_path / "order_products_prior.csv"
+    path.write_text("order_id,product_id,add_to_cart_order,reordered\n07,,-1,\n")
+    bronze.load_csv(warehouse, str(tmp_path), bronze.LINE_SOURCE)
+    path.write_text(path.read_text() + "8,9,1,yes\n")
+    with pytest.raises(Exception, match="reordered is not a readable number: yes"):
+        bronze.load_csv(warehouse, str(tmp_path), bronze.LINE_SOURCE)
+    assert bag(warehouse.read("bronze_order_products_prior")) == bag([("07", None, -1, None)])
 
 
 def test_a_load_goes_by_header_and_replaces_the_table(warehouse, tmp_path):
