@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.incremental import order_files, orders, products
+from larder.layers import silver, star
 from larder.layers.tables import Tables
 from larder.storage.warehouse import Warehouse
 
@@ -38,10 +39,13 @@ def fact_incremental_refresh(
 def customer_segment_moves(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Update the customer dimension from the order feed; list who changes segment."""
+    """Update the customer dimension from the order feed; list who changes segment.
+
+    The moves are those since the last refresh, so they do not depend on which job applied the feed.
+    """
     tables = Tables(spark, data_dir, warehouse)
     tables.store_if_absent("gold_dim_customers", tables.dim_customers)
-    before = tables.dim_customers
+    before = star.dim_customers(silver.clean_orders(tables.bronze("orders")))
     orders.apply_load(tables, tables.source("order_feed"))
     return orders.segment_moves(before, after=tables.dim_customers)
 
@@ -53,3 +57,12 @@ def product_history(
     tables = Tables(spark, data_dir, warehouse)
     products.merge_into_history(tables, tables.source("product_feed"))
     return tables.warehouse.read(products.HISTORY_TABLE)
+
+
+def lines_with_product_version(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Give each feed line the name, aisle and department that its product had at that moment."""
+    events = Tables(spark, data_dir, warehouse).source("line_feed")
+    lines = events.select("event_id", "order_id", "product_id", "added_at").dropna().distinct()
+    return products.as_of(lines, product_history(spark, data_dir, warehouse))

@@ -6,7 +6,7 @@ A stored table has no order, so the ranked KPI tables are sorted as they are rea
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import bronze, kpis, silver, star
-from larder.layers.tables import FEED_LINES, Tables
+from larder.layers.tables import Tables
 from larder.operators.reshape import stack_named
 from larder.sources.parquet import source_path
 from larder.storage.warehouse import Warehouse
@@ -61,12 +61,8 @@ def silver_products(
 def silver_order_products_prior(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the order lines that name an order and a product.
-
-    Lines kept from the feed are let go, since a newer source holds them too.
-    """
+    """Store the order lines that name an order and a product."""
     tables = Tables(spark, data_dir, warehouse)
-    tables.clear(FEED_LINES)
     lines = silver.clean_lines(tables.bronze(bronze.LINE_SOURCE))
     return tables.store("silver_order_products_prior", lines)
 
@@ -213,7 +209,7 @@ def gold_top_products_by_orders(
 ) -> DataFrame:
     """Store the 20 product names with the most lines."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.top(kpis.lines_by("product_name", tables.fact, tables.dim_products))
+    counts = kpis.top(kpis.lines_by("product_name", tables.product_lines, tables.dim_products))
     return kpis.highest_first(tables.store("gold_top_products_by_orders", counts))
 
 
@@ -222,5 +218,5 @@ def gold_top_departments_by_orders(
 ) -> DataFrame:
     """Store the 20 departments with the most lines."""
     tables = Tables(spark, data_dir, warehouse)
-    counts = kpis.top(kpis.lines_by("department_name", tables.fact, tables.dim_products))
+    counts = kpis.top(kpis.lines_by("department_name", tables.product_lines, tables.dim_products))
     return kpis.highest_first(tables.store("gold_top_departments_by_orders", counts))

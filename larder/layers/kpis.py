@@ -95,14 +95,13 @@ def orders_by_reorder_cycle(sales: DataFrame) -> DataFrame:
     return per_cycle.agg(F.sum("line_count").alias("total_orders"))
 
 
-def lines_by(name: str, fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, again as total_orders, per value of a column of the product dimension.
+def lines_by(name: str, product_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add up `star.lines_per_product`, again as total_orders, by a column of the dimension.
 
-    Lines are counted per product first, so the fact is never shuffled by product, where one best
-    seller would swamp a task. Ids that share a name merge, and unknown products drop out.
+    Ids that share a name merge, and unknown products drop out.
     """
-    per_product = fact.groupBy("product_id").agg(F.count("*").alias("total_orders"))
-    return lookup(products, per_product, "product_id").groupBy(name).agg(*summed("total_orders"))
+    named = lookup(products, product_lines, "product_id")
+    return named.groupBy(name).agg(F.sum("line_count").alias("total_orders"))
 
 
 def highest_first(counts: DataFrame) -> DataFrame:

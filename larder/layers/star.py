@@ -56,6 +56,18 @@ def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(orders, as_sales(lines).groupBy("order_id").agg(*totals), "order_id")
 
 
+def sales_per_order(fact: DataFrame) -> DataFrame:
+    """Like `order_sales`, from the fact and with only the order columns that the KPIs use."""
+    timing = ("order_day", "order_hour_of_day", "order_hour_am_pm")
+    order = ("order_id", "user_id", *timing, "days_since_prior_order", "reorder_cycle")
+    return as_sales(fact).groupBy(*order).agg(*summed(*LINE_TOTALS, "reorder_count"))
+
+
+def lines_per_product(fact: DataFrame) -> DataFrame:
+    """(product_id, line_count). Counting first keeps a best seller from swamping a later join."""
+    return fact.groupBy("product_id").agg(F.count("*").alias("line_count"))
+
+
 def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Products with the names of their aisle and department, 'Unknown' where there is none."""
     return (

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.layers import bronze, silver, star
 from larder.session import JOB_SETTINGS, set_if_unset
 from larder.sources.parquet import read_source
-from larder.sources.schemas import ORDER_COLUMNS
 from larder.storage.scratch import materialize
+from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
 
 CLEANERS = {
@@ -19,10 +19,27 @@ CLEANERS = {
     bronze.LINE_SOURCE: silver.clean_lines,
 }
 
-# The lines that the feed has brought since the silver lines were last rebuilt, by event_id.
 FEED_LINES = "silver_feed_lines"
-# The orders that came in files of their own, with file name and line number.
-ORDER_FILES = "bronze_order_files"
+FILED_ORDERS = "silver_filed_orders"
+ORDER_LEDGER = "silver_order_changes"
+PRODUCT_LEDGER = "silver_product_changes"
+
+# What loads remember, each with the table that they were applied to.
+LOADED_INTO = {
+    FEED_LINES: "silver_order_products_prior",
+    FILED_ORDERS: "silver_orders",
+    ORDER_LEDGER: "silver_orders",
+    PRODUCT_LEDGER: "gold_dim_products",
+}
+
+# These are sorted within their files, so that a load can skip the pages of all other orders.
+BY_ORDER = ("silver_orders", "silver_order_products_prior")
+
+ORDER_SALES = "summary_order_sales"
+PRODUCT_LINES = "summary_product_lines"
+
+# Between them, these two hold all that the KPI tables need of the fact.
+SUMMARIZERS = {ORDER_SALES: star.sales_per_order, PRODUCT_LINES: star.lines_per_product}
 
 
 class Tables:
@@ -47,12 +64,8 @@ class Tables:
         return read_source(self.spark, self.data_dir, name)
 
     def bronze(self, source: str) -> DataFrame:
-        """All rows of one of `bronze.SOURCES`; for the orders, those of further files too."""
-        rows = self._stored_or(f"bronze_{source}", lambda: self.source(f"raw_{source}"))
-        further = self.warehouse.find(ORDER_FILES) if source == "orders" else None
-        if further is None:
-            return rows
-        return rows.unionByName(further.select(*ORDER_COLUMNS), allowMissingColumns=True)
+        """All rows of one of `bronze.SOURCES`."""
+        return self._stored_or(f"bronze_{source}", lambda: self.source(f"raw_{source}"))
 
     def silver(self, source: str) -> DataFrame:
         """The cleaned rows of one of `bronze.SOURCES`."""
@@ -77,8 +90,8 @@ class Tables:
     @property
     def lines(self) -> DataFrame:
         """The silver lines, with those that the feed has added since."""
-        lines, fed = self.silver(bronze.LINE_SOURCE), self.warehouse.find(FEED_LINES)
-        return lines if fed is None else lines.unionByName(fed.drop("event_id"))
+        lines, fed = self.silver(bronze.LINE_SOURCE), self.load_state(FEED_LINES)
+        return lines.unionByName(fed.read().drop("event_id")) if fed.exists() else lines
 
     @property
     def fact(self) -> DataFrame:
@@ -100,9 +113,17 @@ class Tables:
 
         A stored fact needs no join at all. Otherwise the lines are summed before the join.
         """
+        if (summary := self._summary(ORDER_SALES)).exists():
+            return summary.read()
         fact = self.warehouse.find("gold_fact_order_lines")
         return star.order_sales(self.lines, self.orders) if fact is None else star.as_sales(fact)
 
+    @property
+    def product_lines(self) -> DataFrame:
+        """The number of fact rows of each product."""
+        summary = self._summary(PRODUCT_LINES)
+        return summary.read() if summary.exists() else star.lines_per_product(self.fact)
+
     @property
     def dim_products(self) -> DataFrame:
         return self._stored_or(
@@ -120,6 +141,8 @@ class Tables:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a warehouse table, and return it as stored."""
+        if name in BY_ORDER:
+            rows = rows.sortWithinPartitions("order_id")
         return self.warehouse.table(name).replace(rows)
 
     def store_if_absent(self, name: str, rows: DataFrame) -> None:
@@ -127,11 +150,23 @@ class Tables:
         if not self.warehouse.table(name).exists():
             self.store(name, rows)
 
-    def clear(self, name: str) -> None:
-        """Empty a warehouse table, if it is there."""
-        table = self.warehouse.table(name)
-        if table.exists():
-            table.replace(table.read().limit(0))
+    def load_state(self, name: str) -> Table:
+        """One of the tables in `LOADED_INTO`.
+
+        It lapses in the very step that rebuilds the table it belongs to. So a refresh starts anew
+        from its sources, and a refresh that fails before that step loses nothing.
+        """
+        return self.warehouse.table(name, self.warehouse.table(LOADED_INTO[name]).edition())
+
+    def summarize(self, name: str) -> None:
+        """Store one of `SUMMARIZERS` for the stored fact, unless it is current."""
+        if self.warehouse.table("gold_fact_order_lines").exists():
+            summary = self._summary(name)
+            if not summary.exists():
+                summary.replace(SUMMARIZERS[name](self.fact))
+
+    def _summary(self, name: str) -> Table:
+        return self.warehouse.table(name, self.warehouse.table("gold_fact_order_lines").version())
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         stored = self.warehouse.find(name)

@@ -18,7 +18,7 @@ BLOCK_BITS = 12
 
 
 class Running(NamedTuple):
-    """A value that `scan` carries along the rows; see `total`, `first` and `previous`."""
+    """A value that `scan` carries along the rows, such as `total` or `previous`."""
 
     value: Column
     of_block: Callable[[Column, Column], Column]
@@ -46,6 +46,16 @@ def previous(value: Column) -> Running:
     return Running(value, F.max_by, F.last, -1)
 
 
+def latest(value: Column) -> Running:
+    """The last `value` that is not null, up to and including this row."""
+    return Running(
+        value,
+        lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
+        lambda values: F.last(values, ignorenulls=True),
+        Window.currentRow,
+    )
+
+
 def block_of(position: Column) -> Column:
     """The block that an integer position falls in."""
     return F.shiftright(position, BLOCK_BITS)

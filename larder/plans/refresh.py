@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.layers import bronze
 from larder.layers import jobs as layers
+from larder.layers.tables import SUMMARIZERS, Tables
 from larder.operators.reshape import stack_named
 from larder.quality import jobs as quality
+from larder.quality import silver_checks
 from larder.session import concurrently
 from larder.sources.parquet import source_path
 from larder.storage import files
@@ -41,10 +43,22 @@ def _link_parquet(source: str, _spark: SparkSession, folder: str, warehouse: War
     bronze.link_parquet(warehouse, source_path(folder, f"raw_{source}"), source)
 
 
-def _store_findings(check: Job, spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
-    findings = warehouse.table(check.__name__).replace(check(spark, folder, warehouse))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s reports %d rows", check.__name__, findings.count())
+def _link_lines(path: str, _spark: SparkSession, _folder: str, warehouse: Warehouse) -> None:
+    bronze.link_parquet(warehouse, path, bronze.LINE_SOURCE)
+
+
+def _store_check(check: Job, spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
+    warehouse.table(check.__name__).replace(check(spark, folder, warehouse))
+
+
+def _report_findings(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
+    tables = Tables(spark, folder, warehouse)
+    stored = map(warehouse.read, ("dq_duplicate_keys", "dq_row_counts", "dq_products_orphan_rows"))
+    silver_checks.report(tables, silver_checks.findings(tables, *stored))
+
+
+def _summarize(name: str, spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
+    Tables(spark, folder, warehouse).summarize(name)
 
 
 BRONZE_FROM_CSV = {f"bronze_{name}": partial(_load_csv, name) for name in bronze.CSV_SOURCES}
@@ -57,7 +71,7 @@ SILVER = _by_name(
     layers.silver_departments,
 )
 CHECKS = {
-    check.__name__: partial(_store_findings, check)
+    check.__name__: partial(_store_check, check)
     for check in (
         quality.dq_duplicate_keys,
         quality.dq_null_checks,
@@ -67,7 +81,9 @@ CHECKS = {
         quality.dq_products_invalid_aisles,
     )
 }
+FINDINGS = {silver_checks.FINDINGS_TABLE: _report_findings}
 STAR = _by_name(layers.gold_fact_order_lines, layers.gold_dim_products, layers.gold_dim_customers)
+SUMMARIES = {name: partial(_summarize, name) for name in SUMMARIZERS}
 KPIS = _by_name(
     layers.gold_total_orders,
     layers.gold_total_customers,
@@ -89,7 +105,9 @@ FULL_REFRESH = {
     "bronze": BRONZE_FROM_CSV,
     "silver": SILVER,
     "checks": CHECKS,
+    "findings": FINDINGS,
     "star": STAR,
+    "summaries": SUMMARIES,
     "reports": SAMPLE | KPIS,
 }
 
@@ -107,22 +125,31 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild a database from the CSV files in `source_dir`; return (table_name, row_count).
 
-    The folder holds aisles.csv, departments.csv, products.csv and orders.csv. The order lines are
-    too large for CSV: the database has them as bronze_order_products_prior, or `lines_path` names
-    their Parquet files. The findings of the checks are stored as dq_ tables and stop nothing, but
-    with `strict` non-numeric text in an order does. See `run_stages` for stopping and resuming.
+    The folder holds aisles.csv, departments.csv, products.csv and orders.csv. The order lines come
+    from the Parquet files in `lines_path`, or else from order_products_prior.csv in the folder, or
+    else the database has them as bronze_order_products_prior. Only these sources count: what loads
+    had added to a table, and remembered for it, ends when it is rebuilt.
+
+    The findings of the checks are logged and stored as dq_ tables. They stop nothing, but with
+    `strict` non-numeric text in an order does. See `run_stages` for stopping and resuming.
     """
     warehouse = Warehouse.open(spark, database, location)
     line_table = f"bronze_{bronze.LINE_SOURCE}"
+    sources = dict(BRONZE_FROM_CSV)
     if lines_path:
-        bronze.link_parquet(warehouse, lines_path, bronze.LINE_SOURCE)
+        sources[line_table] = partial(_link_lines, lines_path)
+    elif files.exists(spark, bronze.csv_path(source_dir, bronze.LINE_SOURCE)):
+        sources[line_table] = partial(_load_csv, bronze.LINE_SOURCE)
     elif warehouse.find(line_table) is None:
-        raise InputError(f"load {line_table} into {database}, or name its Parquet files")
+        raise InputError(f"load {line_table} into {database}, or deliver it as CSV or Parquet")
 
     silver = SILVER | {"silver_orders": partial(layers.silver_orders, strict=strict)}
-    stages = FULL_REFRESH | {"silver": silver}
-    complete = run_stages(warehouse, source_dir, stages, stop_after=stop_after, resume=resume)
-    names = [line_table, *(name for name in complete if name not in CHECKS)]
+    stages = FULL_REFRESH | {"bronze": sources, "silver": silver}
+    complete = run_stages(
+        warehouse, source_dir, stages, lines_path=lines_path, stop_after=stop_after, resume=resume
+    )
+    unlisted = {line_table, *CHECKS, *FINDINGS, *SUMMARIES}
+    names = [line_table, *(name for name in complete if name not in unlisted)]
     return inventory(warehouse, names).drop("built_in_run")
 
 
@@ -131,18 +158,21 @@ def run_stages(
     source_dir: str,
     stages: Mapping[str, Stage],
     *,
+    lines_path: str | None = None,
     stop_after: str | None = None,
     resume: bool = False,
 ) -> list[str]:
     """Build the stages in turn, up to `stop_after`, and return the tables that are complete.
 
-    With `resume`, the last refresh is carried on instead of a new one being started. Once a
-    resumed run has had to build a table, it trusts nothing in the stages after it.
+    With `resume`, the last refresh is carried on instead of a new one being started, provided that
+    it read the same `source_dir` and `lines_path`. Once a resumed run has had to build a table, it
+    trusts nothing in the stages after it.
     """
     if stop_after not in (None, *stages):
         raise InputError(f"{stop_after!r} is none of the stages {list(stages)}")
     spark = warehouse.spark
-    stamp = _start_run(warehouse, files.absolute(spark, source_dir), resume)
+    sources = [files.absolute(spark, path) for path in (source_dir, lines_path) if path]
+    stamp = _start_run(warehouse, sources, resume)
     stamping = warehouse.with_notes(stamp)
     complete, rebuilding = [], not resume
     for title, stage in stages.items():
@@ -173,15 +203,15 @@ def _built_by(refresh: int, warehouse: Warehouse, names: Iterable[str]) -> list[
     return [name for name in names if warehouse.table(name).notes().get("refresh") == refresh]
 
 
-def _start_run(warehouse: Warehouse, source_dir: str, resume: bool) -> dict[str, int]:
+def _start_run(warehouse: Warehouse, sources: list[str], resume: bool) -> dict[str, int]:
     """Record the start of a run, and return the numbers of its refresh and of the run in that."""
     runs = files.Journal(warehouse.spark, f"{warehouse.location}/_runs")
     last = runs.latest() or {"number": 0, "refresh": 0}
-    if not (resume and last["refresh"]):
+    if not (resume and last.get("sources")):
         stamp = {"refresh": last["refresh"] + 1, "run": 1}
-    elif last["source_dir"] == source_dir:
+    elif last["sources"] == sources:
         stamp = {"refresh": last["refresh"], "run": last["run"] + 1}
     else:
-        raise InputError(f"the last refresh read {last['source_dir']}; resume it from there")
-    runs.add({"number": last["number"] + 1, "source_dir": source_dir, **stamp})
+        raise InputError(f"the last refresh read {last['sources']}; resume it from there")
+    runs.add({"number": last["number"] + 1, "sources": sources, **stamp})
     return stamp

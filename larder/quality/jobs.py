@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.layers import silver
+from larder.layers.bronze import SOURCES
 from larder.layers.tables import Tables
 from larder.operators import checks
 from larder.quality import audits, repairs, silver_checks
+from larder.session import concurrently
 from larder.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -59,6 +61,23 @@ def dq_products_invalid_aisles(
     return orphans.agg(F.count("*").alias("invalid_aisles"))
 
 
+def dq_refresh_findings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Check the stored silver tables, and store one verdict per table and check."""
+    tables = Tables(spark, data_dir, warehouse)
+    concurrently(
+        spark, lambda name: tables.store_if_absent(f"silver_{name}", tables.silver(name)), SOURCES
+    )
+    found = silver_checks.findings(
+        tables,
+        silver_checks.duplicate_keys(tables),
+        silver_checks.row_counts(tables),
+        silver_checks.products_without_aisle(tables),
+    )
+    return silver_checks.report(tables, found)
+
+
 def dq_order_values(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -99,11 +118,16 @@ def dq_product_departments(
 def silver_orders_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the order rows that cleaning drops, with reasons, and check that none is lost."""
+    """Store the order rows that cleaning drops, with reasons, and check that none is lost.
+
+    The balance is taken with the stored orders, unless loads have changed them since the refresh.
+    """
     tables = Tables(spark, data_dir, warehouse)
     delivered = tables.bronze("orders")
     dropped = tables.store("silver_orders_quarantine", repairs.dropped_orders(delivered))
-    repairs.require_balance(delivered, silver.clean_orders(delivered), dropped)
+    stored = tables.warehouse.table("silver_orders")
+    kept = tables.orders if stored.version() == stored.edition() else silver.clean_orders(delivered)
+    repairs.require_balance(delivered, kept, dropped)
     return dropped
 
 

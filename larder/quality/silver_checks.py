@@ -1,13 +1,20 @@
 """The standing checks of the five silver tables, reported before gold is built."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.measures import summed
 from larder.layers import bronze, silver
 from larder.layers.tables import Tables
 from larder.operators import checks
 from larder.operators.reshape import stack_named
 
+logger = logging.getLogger(__name__)
+
+FINDINGS_TABLE = "dq_refresh_findings"
+
 # By source: the columns that should identify a row, and those that should be filled.
 KEYS = {
     "aisles": ["aisle_id"],
@@ -62,3 +69,52 @@ def products_without_aisle(tables: Tables) -> DataFrame:
     """The product rows whose aisle is missing or not among the cleaned aisles."""
     lost = checks.orphans(tables.products, tables.aisles, "aisle_id")
     return lost.select("product_id", "product_name", "aisle_id")
+
+
+def findings(
+    tables: Tables, repeated: DataFrame, counts: DataFrame, orphans: DataFrame
+) -> DataFrame:
+    """One verdict per table and check, with the numbers of rows that it looked at and flagged.
+
+    It builds on the results of `duplicate_keys`, `row_counts` and `products_without_aisle`.
+    """
+    table = F.col("table_name")
+    scanned = {}
+    for source, columns in EXPECTED_FILLED.items():
+        has_null = F.array_contains(F.array(*map(F.isnull, columns)), True)
+        is_flag = F.col("reordered").isin(0, 1) if source == bronze.LINE_SOURCE else F.lit(True)
+        scanned[f"silver_{source}"] = tables.silver(source).agg(
+            F.count_if(has_null).alias("nulls"),
+            (F.count("*") - F.count_if(is_flag)).alias("values"),
+        )
+    parts = stack_named("table_name", scanned)
+    for part in (
+        repeated.select(table, F.col("cnt").alias("duplicates")),
+        counts.withColumn("table_name", F.concat(F.lit("silver_"), "source")).drop("source"),
+        orphans.select(F.lit("silver_products").alias("table_name"), F.lit(1).alias("orphans")),
+    ):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+
+    check, flagged = F.col("check_name"), F.col("flagged_rows")
+    checked = F.when(check == "row_count", F.col("bronze_count")).otherwise(F.col("silver_count"))
+    return (
+        parts.groupBy(table)
+        .agg(*summed(*parts.columns[1:]))
+        .fillna(0)
+        .withColumn("row_count", F.col("bronze_count") - F.col("silver_count"))
+        .unpivot(["table_name", "bronze_count", "silver_count"], None, "check_name", "flagged_rows")
+        .where((check != "values") | (table == f"silver_{bronze.LINE_SOURCE}"))
+        .where((check != "orphans") | (table == "silver_products"))
+        .select(table, check, checked.alias("checked_rows"), flagged)
+        .withColumn("status", F.when(flagged == 0, "ok").otherwise("finding"))
+    )
+
+
+def report(tables: Tables, verdicts: DataFrame) -> DataFrame:
+    """Store the `findings` and show them in the log, as a warning if any check flagged a row."""
+    stored = tables.store(FINDINGS_TABLE, verdicts)
+    rows = sorted(stored.collect())
+    listing = "\n".join("{:28} {:10} {:>15,} checked {:>15,} flagged  {}".format(*x) for x in rows)
+    level = logging.WARNING if any(row.flagged_rows for row in rows) else logging.INFO
+    logger.log(level, "the checks of the silver tables found:\n%s", listing)
+    return stored

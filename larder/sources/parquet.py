@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources import schemas
 
+# Spark skips, without a word, files that are dated this long before the newest that it has seen.
+# Its default of a week would lose a backfill that keeps its file dates.
+MAX_FILE_AGE = "365000d"
+
 
 def source_path(data_dir: str, name: str) -> str:
     """Where a source table lies: a Parquet file, or a folder of them, named after the table."""
@@ -22,5 +26,6 @@ def stream_source(
     return (
         spark.readStream.schema(schemas.BY_TABLE[name])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source_path(landing_dir, name))
     )

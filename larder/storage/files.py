@@ -53,6 +53,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file or of everything in a folder; 0 if there is nothing."""
     system, path = locate(spark, location)

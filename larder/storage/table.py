@@ -5,6 +5,8 @@ everything to change a few keys. So Spark writes each load to a new folder, whic
 a small version record names it. A table is its last full write plus the loads since: a union,
 and an anti-join that hides the replaced rows. A DataFrame keeps the version it was read from.
 
+In the catalog it is an external table, or a view of that union while it has loads.
+
 A table takes one writer at a time, and no folder of a table is ever removed.
 """
 
@@ -17,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.errors import InputError
-from larder.storage import files
-from larder.storage.scratch import write_new
+from larder.storage import catalog, files
+from larder.storage.scratch import materialize, write_new
 
 Notes = Mapping[str, object]
 
-# A table whose rows get replaced is rewritten after this many loads, to keep its anti-join small.
+# At this many folders, the small loads are merged. The whole table is rewritten only once all its
+# loads have grown to this share of it, so a row is rewritten a logarithmic number of times.
 COMPACT_AFTER = 50
+COMPACT_AT_SHARE = 0.25
 
 ALL_ROWS = """
     SELECT * EXCEPT (_version)
@@ -46,6 +50,13 @@ class Version:
     replaced: Sequence[str] = ()
     """The folders of the values of `key` whose older rows no longer count."""
     key: Sequence[str] = ()
+    edition: int = 0
+    """The number of the version that last replaced all rows."""
+    basis: int | None = None
+
+    def followed_by(self, **changes: object) -> "Version":
+        """The next version, which differs from this one by `changes`."""
+        return dataclasses.replace(self, number=self.number + 1, **changes)
 
     def query(self) -> str:
         """SQL for the rows of the table, over the placeholders {base}, {added} and {replaced}."""
@@ -60,25 +71,42 @@ class Version:
 class Table:
     """One stored table. Every write returns the rows that it stored, read back.
 
-    `view` is the name, if any, under which SQL users find it. `notes` are recorded with every
-    write, in the same step as the rows.
+    `sql_name` is the name, if any, under which SQL users find it. `notes` are recorded with every
+    write, in the same step as the rows. A table that is valid only for one state of another names
+    that state as its `basis`, and counts as absent if it was written for any other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, view: str | None, notes: Notes):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sql_name: str | None,
+        notes: Notes,
+        basis: int | None = None,
+    ):
         self.folder = folder
         self._spark = spark
-        self._view = view
+        self._sql_name = sql_name
         self._new_notes = notes
+        self._basis = basis
         self._versions = files.Journal(spark, f"{folder}/_versions")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._versions.latest() is not None
+        record = self._versions.latest()
+        return record is not None and self._basis in (None, record.get("basis"))
+
+    def version(self) -> int:
+        """A number that every write raises; 0 before the first."""
+        return self._latest().number if self.exists() else 0
+
+    def edition(self) -> int:
+        """A number that rises only when all rows are replaced; 0 before the first write."""
+        return self._latest().edition if self.exists() else 0
 
     def notes(self) -> Notes:
         """The notes of all writes since the table was last replaced."""
-        record = self._versions.latest()
-        return record["notes"] if record else {}
+        return self._latest().notes if self.exists() else {}
 
     def already_written(self) -> bool:
         """Whether a write with the current notes has been completed."""
@@ -98,6 +126,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, and their schema, the whole table."""
+        if self._name_is_taken():
+            # The rows may come from that table, whose files are about to move.
+            rows = materialize(rows)
+            catalog.set_aside(self._spark, self._sql_name)
         path = self._path(uuid.uuid4().hex)
         stored = write_new(self._spark, rows, path)
         self.link(path, stored.schema)
@@ -108,7 +140,8 @@ class Table:
         record = self._versions.latest()
         number = record["number"] + 1 if record else 1
         base = files.absolute(self._spark, path)
-        self._commit(Version(number, schema.jsonValue(), self._new_notes, base))
+        version = Version(number, schema.jsonValue(), self._new_notes, base)
+        self._commit(dataclasses.replace(version, edition=number, basis=self._basis))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows."""
@@ -123,12 +156,15 @@ class Table:
         return self._load(rows, keys.columns, keys)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it takes no join any more."""
-        latest = self._latest()
-        if latest.added:
-            base = files.absolute(self._spark, self._path(uuid.uuid4().hex))
-            self.read().write.parquet(base)
-            self._commit(Version(latest.number + 1, latest.schema, latest.notes, base))
+        """Rewrite the table as one folder, in ranges of its key, to be read without a join."""
+        latest, rows = self._latest(), self.read()
+        if not latest.added:
+            return
+        if latest.key:
+            rows = rows.orderBy(*latest.key, F.xxhash64(*rows.columns))
+        base = files.absolute(self._spark, self._path(uuid.uuid4().hex))
+        rows.write.parquet(base)
+        self._commit(latest.followed_by(base=base, added=(), replaced=(), key=()))
 
     def retired_folders(self) -> list[str]:
         """The folders of older versions and of stopped writes, for a clean-up to take away."""
@@ -138,15 +174,8 @@ class Table:
         return [self._path(name) for name in names if name not in in_use]
 
     def publish(self) -> None:
-        """Point the table's view at its latest version."""
-        if self._view:
-            version = self._latest()
-            query = version.query().format(
-                base=_files(version.base),
-                added=_files(self._path(_any_of(version.added))),
-                replaced=_files(self._path(_any_of(version.replaced))),
-            )
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
+        """Point the table's name in the catalog at its latest version."""
+        self._publish(self._latest())
 
     def _load(
         self, rows: DataFrame, key: Sequence[str] = (), keys: DataFrame | None = None
@@ -167,19 +196,40 @@ class Table:
         fields = StructType.fromJson(latest.schema)
         added, stored = write(rows.select([rows[one.name].cast(one.dataType) for one in fields]))
         replaced = added if keys is None else write(keys)[0]
-        version = dataclasses.replace(
-            latest,
-            number=number,
+        version = latest.followed_by(
             notes={**latest.notes, **self._new_notes},
             added=[*latest.added, added],
             replaced=[*latest.replaced, replaced] if key else latest.replaced,
             key=list(key or latest.key),
         )
         self._commit(version)
-        if len(version.replaced) >= COMPACT_AFTER:
-            self.compact()
+        if max(len(version.added), len(version.replaced)) >= COMPACT_AFTER:
+            self._merge_loads(version)
         return stored.drop("_version")
 
+    def _merge_loads(self, version: Version) -> None:
+        """Rows and keys carry the number of their load, so folders can simply be put together."""
+        names = {*version.added, *version.replaced}
+        size = {name: files.size_in_bytes(self._spark, self._path(name)) for name in names}
+        if sum(size.values()) >= COMPACT_AT_SHARE * files.size_in_bytes(self._spark, version.base):
+            self.compact()
+            return
+        loads = self._spark.read.schema(StructType.fromJson(version.schema).add("_version", "long"))
+
+        def merged(folders: Sequence[str]) -> list[str]:
+            """Leave the largest alone while each outweighs all the smaller ones together."""
+            small, kept = sorted(folders, key=size.get), []
+            while len(small) > 2 and size[small[-1]] > sum(map(size.get, small[:-1])):
+                kept.append(small.pop())
+            if small:
+                kept.append(uuid.uuid4().hex)
+                rows = loads.parquet(*map(self._path, small))
+                rows.hint("rebalance").write.parquet(self._path(kept[-1]))
+            return kept
+
+        added, replaced = merged(version.added), merged(version.replaced)
+        self._commit(version.followed_by(added=added, replaced=replaced))
+
     def _latest(self) -> Version:
         record = self._versions.latest()
         if record is None:
@@ -187,8 +237,33 @@ class Table:
         return Version(**record)
 
     def _commit(self, version: Version) -> None:
-        self._versions.add(dataclasses.asdict(version))
-        self.publish()
+        """The catalog goes first, and is set back on a failure, so SQL sees what jobs see."""
+        try:
+            self._publish(version)
+            self._versions.add(dataclasses.asdict(version))
+        except BaseException:
+            if self._versions.latest():
+                self.publish()
+            raise
+
+    def _publish(self, version: Version) -> None:
+        if not self._sql_name:
+            return
+        if self._name_is_taken():
+            catalog.set_aside(self._spark, self._sql_name)
+        if not version.added:
+            schema = StructType.fromJson(version.schema)
+            catalog.name_files(self._spark, self._sql_name, version.base, schema)
+            return
+        query = version.query().format(
+            base=_files(version.base),
+            added=_files(self._path(_any_of(version.added))),
+            replaced=_files(self._path(_any_of(version.replaced))),
+        )
+        catalog.name_query(self._spark, self._sql_name, query)
+
+    def _name_is_taken(self) -> bool:
+        return bool(self._sql_name) and catalog.is_managed(self._spark, self._sql_name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -1,4 +1,4 @@
-"""A folder of tables, published as the views of a catalog database."""
+"""A folder of tables, published in a catalog database."""
 
 import dataclasses
 import re
@@ -54,9 +54,9 @@ class Warehouse:
             self.table(name).publish()
         self.spark.catalog.setCurrentDatabase(self.database)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, basis: int | None = None) -> Table:
         """A table to read or write, which need not exist yet."""
-        return Table(self.spark, f"{self.location}/{name}", self._catalog_name(name), self.notes)
+        return Table(self.spark, f"{self.location}/{name}", self.sql_name(name), self.notes, basis)
 
     def table_names(self) -> list[str]:
         """The tables that are stored here."""
@@ -65,7 +65,7 @@ class Warehouse:
 
     def find(self, name: str) -> DataFrame | None:
         """The rows of a table stored here, or loaded into the database by other means."""
-        table, catalog_name = self.table(name), self._catalog_name(name)
+        table, catalog_name = self.table(name), self.sql_name(name)
         if table.exists():
             return table.read()
         if catalog_name and self.spark.catalog.tableExists(catalog_name):
@@ -83,7 +83,8 @@ class Warehouse:
         """Any few rows of a table, for a glance after a load."""
         return self.read(name).limit(row_count)
 
-    def _catalog_name(self, name: str) -> str | None:
+    def sql_name(self, name: str) -> str | None:
+        """A table's quoted name in the catalog, if the warehouse has a database."""
         quoted = _identifier(name)
         return f"{_identifier(self.database)}.{quoted}" if self.database else None
 

@@ -31,20 +31,14 @@ class Landing:
     files_per_batch: int = 1000
     every: str | None = None
     """The time between batches, such as '1 minute'. Without it a job catches up, then stops."""
-    arrival_slack: str | None = None
-    """How far out of received_at order new messages can land, if the feed guarantees a limit.
-
-    With a limit, message ids are forgotten once it has passed. Without, all are remembered.
-    """
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return stream_source(spark, self.folder, name, self.files_per_batch)
 
-    def first_deliveries(self, events: DataFrame) -> DataFrame:
-        """Drop the redelivered copies of line events, however late they come."""
-        if self.arrival_slack:
-            events = events.withWatermark("received_at", self.arrival_slack)
-        return events.dropDuplicates(["event_id", "received_at"])
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Drop the redelivered copies of line events. A watermark would drop late originals too."""
+    return events.dropDuplicates(["event_id", "received_at"])
 
 
 def start(

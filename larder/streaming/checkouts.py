@@ -2,16 +2,17 @@
 
 An outer join of two streams needs watermarks, which would drop late messages and hold back the
 newest unmatched additions. So both sides are kept in tables instead of in stream state. A batch
-reads only the stretch of time around its own messages, and rewrites the additions it affects.
+reads only the hours around its own messages, and rewrites the additions it affects.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions import time
 from larder.layers import silver
 from larder.layers.tables import Tables
+from larder.operators.pruning import key_ranges, within
 from larder.storage.scratch import Scratch
 from larder.storage.warehouse import Warehouse
 from larder.streaming import batches
@@ -51,24 +52,29 @@ def _match(additions: DataFrame, checkouts: DataFrame, how: str = "left") -> Dat
     )
 
 
+def _start_of(hour: int) -> Column:
+    return F.timestamp_micros(F.lit(hour * MAX_WAIT))
+
+
 def _store(batch: DataFrame, warehouse: Warehouse) -> None:
     checkouts, matches = warehouse.table(CHECKOUTS_TABLE), warehouse.table(MATCHES_TABLE)
-    instant = F.unix_micros(F.coalesce("added_at", "changed_at"))
-    span = batch.agg(F.min(instant) - MAX_WAIT, F.max(instant) + MAX_WAIT).first()
-    start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    hour = time.period_number(F.coalesce("added_at", "changed_at"), MAX_WAIT)
+    stretches = [
+        (_start_of(low - 1), _start_of(high + 2)) for low, high in key_ranges(batch, hour)
+    ]
 
     new_checkouts = batch.dropna(subset="change_id").select(*CHECKOUT).distinct()
-    new_checkouts = checkouts.upsert(new_checkouts, ["change_id"])
+    new_checkouts = checkouts.upsert(new_checkouts.sortWithinPartitions("changed_at"), ["change_id"])
     affected = batch.dropna(subset="event_id").select(*ADDITION)
     if matches.exists():
-        earlier = matches.read().where(F.col("added_at").between(start, end)).select(*ADDITION)
+        earlier = matches.read().where(within("added_at", stretches)).select(*ADDITION)
         affected = affected.unionByName(_match(earlier, new_checkouts, "left_semi"))
 
     with Scratch(warehouse.spark, "additions") as scratch:
         affected = scratch.write(affected.distinct())
-        nearby = checkouts.read().where(F.col("changed_at").between(start, end))
+        nearby = checkouts.read().where(within("changed_at", stretches))
         wait = time.micros_between("added_at", "changed_at") / time.SECOND
         rows = _match(affected, nearby).select(
             *ADDITION, "change_id", "user_id", wait.alias("wait_seconds")
         )
-        matches.replace_keys(affected.select("event_id"), rows)
+        matches.replace_keys(affected.select("event_id"), rows.sortWithinPartitions("added_at"))

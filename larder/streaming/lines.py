@@ -8,6 +8,7 @@ from larder.functions import time
 from larder.functions.measures import summed
 from larder.layers import kpis, silver, star
 from larder.layers.tables import Tables
+from larder.operators.pruning import near_keys
 from larder.storage.warehouse import Warehouse
 from larder.streaming import batches
 from larder.streaming.batches import Landing
@@ -23,7 +24,8 @@ QUALITY_TABLE = "live_line_quality"
 def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
     """Turn line events into fact rows, each event once.
 
-    Events with a null id or without an order are set aside with the reason.
+    Events with a null id or without an order are set aside with the reason. Those without an order
+    are tried again whenever the job is started.
     """
     reason = F.when(silver.filled("order_id", "product_id"), "no_order").otherwise("null_id")
 
@@ -31,12 +33,13 @@ def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
         fact = warehouse.table(FACT_TABLE)
         with batches.staged(batch, warehouse) as events:
             lines = silver.clean_lines(events, "event_id")
-            rows = star.fact_order_lines(lines, tables.orders, "event_id")
+            rows = _fact_rows(tables, lines, "event_id")
             placed = fact.read() if fact.already_written() else fact.append(rows)
             unplaced = events.join(placed, "event_id", "left_anti").withColumn("reason", reason)
             batches.append_once(warehouse.table(SET_ASIDE_TABLE), unplaced)
 
-    events = landing.first_deliveries(landing.read(tables.spark, "line_feed"))
+    _place_waiting_lines(tables)
+    events = batches.first_deliveries(landing.read(tables.spark, "line_feed"))
     return batches.start(FACT_TABLE, events, store, tables.warehouse, landing)
 
 
@@ -45,8 +48,8 @@ def stream_top_products(tables: Tables, landing: Landing) -> StreamingQuery:
 
     def store(lines: DataFrame, warehouse: Warehouse) -> None:
         counts = warehouse.table(PRODUCT_COUNTS_TABLE)
-        fact = star.fact_order_lines(lines, tables.orders)
-        sold = kpis.lines_by("product_name", fact, tables.dim_products)
+        per_product = star.lines_per_product(_fact_rows(tables, lines))
+        sold = kpis.lines_by("product_name", per_product, tables.dim_products)
         batches.add_counts_once(counts, sold, ["product_name"])
         warehouse.table(TOP_PRODUCTS_TABLE).replace(kpis.top(counts.read()))
 
@@ -74,7 +77,7 @@ def stream_hourly_department_demand(tables: Tables, landing: Landing) -> Streami
             batches.add_counts_once(warehouse.table(DEMAND_TABLE), demand, key)
 
     feed = landing.read(tables.spark, "line_feed")
-    events = landing.first_deliveries(feed.where(silver.filled("order_id", "product_id")))
+    events = batches.first_deliveries(feed.where(silver.filled("order_id", "product_id")))
     return batches.start(DEMAND_TABLE, events, store, tables.warehouse, landing)
 
 
@@ -89,7 +92,7 @@ def stream_line_quality_monitor(tables: Tables, landing: Landing) -> StreamingQu
     good_flag = F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
     report = (
         feed.withColumn("is_event", F.lit(False))
-        .unionByName(landing.first_deliveries(feed).withColumn("is_event", F.lit(True)))
+        .unionByName(batches.first_deliveries(feed).withColumn("is_event", F.lit(True)))
         .groupBy(time.utc_date("received_at").alias("received_date"))
         .agg(
             F.count_if(~is_event).alias("total_rows"),
@@ -100,3 +103,19 @@ def stream_line_quality_monitor(tables: Tables, landing: Landing) -> StreamingQu
         )
     )
     return batches.start(QUALITY_TABLE, report, store, tables.warehouse, landing, "update")
+
+
+def _fact_rows(tables: Tables, lines: DataFrame, *extra_columns: str) -> DataFrame:
+    orders = tables.orders.where(near_keys(lines, "order_id"))
+    return star.fact_order_lines(lines, orders, *extra_columns)
+
+
+def _place_waiting_lines(tables: Tables) -> None:
+    """Move the lines whose order has arrived since to the fact. This is safe to repeat."""
+    fact, set_aside = map(tables.warehouse.table, (FACT_TABLE, SET_ASIDE_TABLE))
+    if set_aside.exists():
+        waiting = silver.clean_lines(set_aside.read(), "event_id")
+        rows = _fact_rows(tables, waiting, "event_id")
+        if not rows.isEmpty():
+            placed = fact.upsert(rows, ["event_id"])
+            set_aside.replace_keys(placed.select("event_id").distinct(), set_aside.read().limit(0))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import jobs as layers
 from larder.layers import kpis
-from larder.layers.tables import Tables
+from larder.layers.tables import SUMMARIZERS, Tables
 from larder.session import concurrently
 from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
@@ -43,14 +43,13 @@ def report_highlights(
 ) -> DataFrame:
     """Name the top product, department, segment and reorder cycle, and the peak days and hours.
 
-    The findings come from the stored KPI tables; any that is missing is stored first.
+    The KPI tables behind them are stored anew, so they follow any load since the last refresh.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = Tables(spark, data_dir, warehouse)
+    concurrently(spark, tables.summarize, SUMMARIZERS)
 
     def kpi_table(topic: str) -> tuple[str, DataFrame]:
-        job = KPI_JOBS_BY_TOPIC[topic]
-        stored = warehouse.find(job.__name__)
-        return topic, job(spark, data_dir, warehouse) if stored is None else stored
+        return topic, KPI_JOBS_BY_TOPIC[topic](spark, data_dir, tables.warehouse)
 
     return highlights.leaders(dict(concurrently(spark, kpi_table, KPI_JOBS_BY_TOPIC)))
 

@@ -27,6 +27,8 @@ FEED_START = datetime.datetime(2025, 6, 1, tzinfo=datetime.UTC)
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

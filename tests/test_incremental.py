@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.definitions import definition, self_contained
-from larder.incremental import order_files, orders, products
+from larder.incremental import jobs, order_files, orders, products
 from larder.layers import jobs as layers
-from larder.layers.tables import ORDER_FILES, Tables
+from larder.layers.tables import Tables
+from larder.plans import jobs as plans
+from larder.plans import refresh
+from larder.validation.jobs import report_highlights
 from tests.support import (
     assert_matches_sql,
     at,
@@ -92,7 +95,7 @@ def test_a_version_ends_only_when_something_changes(spark):
 
 def test_loading_order_files_again_adds_only_what_is_new(spark, odd_tables, warehouse):
     lines = Tables(spark, odd_tables).source("order_csv_lines")
-    for load in (lines.where("file_name != 'quoted' AND line_no < 5"), lines, lines):
+    for load in (lines.where("file_name != 'quoted' AND line_no IN (1, 5)"), lines, lines):
         order_files.ingest(warehouse, load)
     sound = "SELECT * EXCLUDE (status) FROM orders_csv_ingest WHERE status = 'ok'"
     damaged = """
@@ -100,13 +103,74 @@ def test_loading_order_files_again_adds_only_what_is_new(spark, odd_tables, ware
         FROM orders_csv_ingest JOIN order_csv_lines USING (file_name, line_no)
         WHERE status = 'malformed'
     """
-    assert bag(warehouse.read(ORDER_FILES)) == bag(fetch(odd_tables, sound))
+    assert bag(warehouse.read(order_files.ORDER_FILES)) == bag(fetch(odd_tables, sound))
     assert bag(warehouse.read(order_files.QUARANTINE_TABLE)) == bag(fetch(odd_tables, damaged))
 
 
-def test_orders_from_further_files_reach_silver_with_its_next_rebuild(spark, tmp_path, warehouse):
-    sources = write_sources(tmp_path / "sources", raw_orders=[order(1, "ann")])
-    text = [("more.csv", 1, "EVAL_SET,user_id,order_id"), ("more.csv", 2, "prior,bob,2")]
-    order_files.ingest(warehouse, frame(spark, "order_csv_lines", text))
-    stored = layers.silver_orders(spark, sources, warehouse)
-    assert dict(stored.select("order_id", "user_id").collect()) == {"1": "ann", "2": "bob"}
+@pytest.fixture
+def shop(tmp_path):
+    return write_sources(
+        tmp_path / "sources",
+        raw_orders=[order(1, "ann"), order(2, "ann")],
+        raw_order_products_prior=[line(1, "tea"), line(5, "tea")],
+        raw_products=[product("tea", "Tea"), product("jam", "Jam")],
+        order_feed=[change(1, "insert", order(3, "ann"), 5)],
+    )
+
+
+def filed(tables, *order_ids):
+    """Ingest a file of Bob's orders."""
+    texts = ["EVAL_SET,user_id,order_id", *(f"prior,bob,{key}" for key in order_ids)]
+    lines = [("more.csv", number, text) for number, text in enumerate(texts, 1)]
+    return order_files.ingest(tables.warehouse, frame(tables.spark, "order_csv_lines", lines))
+
+
+@pytest.mark.parametrize("commits", [1, 2])
+def test_filed_orders_are_added_once_across_a_stop(spark, shop, warehouse, commits):
+    tables = with_star(spark, shop, warehouse)
+    with_repeat = filed(tables, 5, 5)
+    with stopped_after(commits):
+        orders.apply_load(tables, filed_orders=with_repeat)
+    orders.apply_load(tables, filed_orders=with_repeat)
+    assert bag(tables.fact.select("order_id")) == {("1",): 1, ("5",): 2}
+    assert dict(tables.dim_customers["user_id", "total_orders"].collect()) == {"ann": 2, "bob": 2}
+
+
+def test_a_refresh_after_loads_doubles_and_revives_nothing(spark, shop, tmp_path, warehouse):
+    refresh.run_stages(warehouse, shop, plans.STAGES, stop_after="star")
+    tables = Tables(spark, shop, warehouse)
+    changes = frame(spark, "order_feed", [change(9, "update", order(1, "bob"), 90)])
+    events = frame(spark, "line_feed", [event(1, line(5, "jam")), event(2, line(8, "jam"))])
+    orders.apply_load(tables, changes, events, filed(tables, 5))
+
+    with stopped_after(0):
+        layers.silver_order_products_prior(spark, shop, warehouse)
+    assert tables.lines.where("order_id = '8'").count() == 1
+
+    newer = write_sources(
+        tmp_path / "newer",
+        raw_orders=[order(1, "cy"), order(5, "bob")],
+        raw_order_products_prior=[line(1, "tea"), line(5, "jam")],
+    )
+    refresh.run_stages(warehouse, newer, plans.STAGES, stop_after="star")
+    assert bag(tables.fact["user_id", "product_id"]) == bag([("cy", "tea"), ("bob", "jam")])
+    orders.apply_load(tables, frame(spark, "order_feed", [change(2, "update", order(1, "di"), 20)]))
+    assert bag(tables.fact["user_id", "product_id"]) == bag([("di", "tea"), ("bob", "jam")])
+
+
+def test_segment_moves_are_listed_even_if_the_feed_was_applied_before(spark, shop, warehouse):
+    jobs.silver_orders_upsert(spark, shop, warehouse)
+    for _ in range(2):
+        moves = jobs.customer_segment_moves(spark, shop, warehouse)
+        assert bag(moves) == bag([("ann", 2, 3, "First-time (1–2)", "New (3–5)")])
+
+
+def test_the_highlights_follow_a_load(spark, shop, warehouse):
+    def top_product():
+        return report_highlights(spark, shop, warehouse).where("topic = 'product'").first().label
+
+    tables = with_star(spark, shop, warehouse)
+    assert top_product() == "Tea"
+    events = frame(spark, "line_feed", [event(key, line(2, "jam")) for key in range(3)])
+    orders.apply_load(tables, line_events=events)
+    assert top_product() == "Jam"

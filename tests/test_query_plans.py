@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.layers import kpis, star
 from larder.layers.tables import Tables
 from larder.operators.joins import lookup
+from larder.operators.pruning import near_keys
 from larder.session import JOB_SETTINGS, set_if_unset, shuffle_settings
 
 
@@ -57,7 +58,8 @@ def test_cleaning_orders_neither_shuffles_nor_leaves_the_jvm(spark, sample_table
 
 def test_the_top_products_need_no_broadcast_and_no_full_sort(as_if_large, sample_tables, plan_of):
     tables = Tables(as_if_large, sample_tables)
-    plan = plan_of(kpis.top(kpis.lines_by("product_name", tables.fact, tables.dim_products)))
+    counts = kpis.lines_by("product_name", tables.product_lines, tables.dim_products)
+    plan = plan_of(kpis.top(counts))
     assert "TakeOrderedAndProject" in plan
     assert not re.search("Broadcast|Cartesian|rangepartitioning", plan)
 
@@ -77,6 +79,15 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_whole(as_if_large,
     assert "skew=true" in plan_of(lookup(rows, totals, "key").agg(check))
 
 
+def test_a_small_load_reads_a_fraction_of_the_stored_orders(spark, empty_tables):
+    ids = spark.range(1_000_000, numPartitions=2).selectExpr("string(hash(id)) AS order_id")
+    stored = Tables(spark, empty_tables).store("silver_orders", ids)
+    found = stored.where(near_keys(ids.limit(2), "order_id"))
+    assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_jobs_leave_the_settings_that_a_session_has_chosen(spark, empty_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")

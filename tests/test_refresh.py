@@ -7,7 +7,9 @@ import pytest
 from larder.definitions import definition
 from larder.errors import InputError
 from larder.layers import bronze, jobs
+from larder.layers.tables import Tables
 from larder.plans import refresh
+from larder.plans.jobs import SILVER_AND_GOLD, warehouse_catalog_publish
 from larder.sources.csv import write_csv
 from larder.sources.parquet import read_source, source_path
 from larder.storage.warehouse import Warehouse
@@ -56,11 +58,18 @@ def test_every_table_is_listed_with_its_size(sizes, sample_tables):
 
 
 @pytest.mark.usefixtures("sizes")
-@pytest.mark.parametrize("name", refresh.SILVER | refresh.CHECKS | refresh.STAR | refresh.KPIS)
+@pytest.mark.parametrize("name", [*SILVER_AND_GOLD, *refresh.CHECKS, *refresh.FINDINGS])
 def test_sql_users_find_the_defined_rows(spark, database, sample_tables, name):
     assert_matches_sql(spark.table(f"{database}.{name}"), sample_tables, definition(name))
 
 
+@pytest.mark.usefixtures("sizes")
+def test_the_kpis_read_two_summaries_instead_of_the_fact(spark, database, sample_tables):
+    tables = Tables(spark, sample_tables, Warehouse.open(spark, database))
+    for rows in (tables.sales, tables.product_lines):
+        assert all("/summary_" in file for file in rows.inputFiles())
+
+
 def test_a_second_refresh_leaves_no_old_or_doubled_rows(spark, run_refresh, database, sizes):
     old_files = spark.table(f"{database}.gold_fact_order_lines").inputFiles()
     assert run_refresh(database, lines_path=None) == sizes
@@ -107,3 +116,20 @@ def test_a_refresh_is_not_resumed_on_other_input(warehouse, sample_tables, odd_t
     refresh.run_stages(warehouse, sample_tables, SHORT_REFRESH, stop_after="silver")
     with pytest.raises(InputError, match="resume it from there"):
         refresh.run_stages(warehouse, odd_tables, SHORT_REFRESH, resume=True)
+    with pytest.raises(InputError, match="resume it from there"):
+        refresh.run_stages(warehouse, sample_tables, SHORT_REFRESH, lines_path="/new", resume=True)
+
+
+def test_publishing_replaces_tables_and_views_and_describes_them(spark, warehouse, odd_tables):
+    for name in ("silver_orders", "unrelated"):
+        spark.range(3).write.saveAsTable(f"{warehouse.database}.{name}")
+    spark.sql(f"CREATE VIEW {warehouse.database}.gold_dim_products AS SELECT 1 AS outdated")
+    columns = warehouse_catalog_publish(spark, odd_tables, warehouse).collect()
+
+    assert len(columns) == 66 and {column.object_type for column in columns} == {"table"}
+    sizes = "SELECT count(*), count(*) - count(order_number) FROM silver_orders"
+    [counts] = fetch(odd_tables, sizes)
+    assert ("silver_orders", "order_number", 3, "int", "table", *counts) in columns
+    details = spark.sql(f"DESCRIBE EXTENDED {warehouse.database}.silver_orders")
+    assert f"{counts[0]} rows" in details.where("col_name = 'Statistics'").first().data_type
+    assert spark.table(f"{warehouse.database}.unrelated").count() == 3

@@ -27,7 +27,7 @@ def table(warehouse, rows):
 
 @pytest.fixture
 def assert_holds(spark, warehouse, table):
-    """Check the table's rows, both as a DataFrame and through its view."""
+    """Check the table's rows, both as a DataFrame and by its name in SQL."""
 
     def check(*expected):
         assert bag(table.read()) == bag(expected)
@@ -91,6 +91,33 @@ def test_many_loads_are_compacted_and_their_folders_only_listed(table, rows, ass
     assert not retired & {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
 
 
+def test_small_loads_are_merged_without_rewriting_a_large_table(spark, warehouse, rows):
+    table = warehouse.table("stock")
+    large = table.replace(spark.range(100_000).selectExpr("md5(string(id)) AS id", "0 AS amount"))
+    with mock.patch("larder.storage.table.COMPACT_AFTER", 3):
+        for amount in range(1, 8):
+            table.append(rows(("a", amount)))
+            if amount == 3:
+                table.upsert(rows(("a", 99)), ["id"])
+            assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert {*large.inputFiles()} < {*table.read().inputFiles()}
+    assert bag(table.read().where("amount > 0")) == bag(("a", n) for n in (99, 4, 5, 6, 7))
+
+
+def test_a_managed_table_is_replaced_by_a_real_one_and_its_files_are_kept(spark, warehouse, rows):
+    name = f"{warehouse.database}.stock"
+    rows(("a", 1), ("b", 2)).write.saveAsTable(name)
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.table("stock").replace(spark.range(1).select(F.raise_error("disk full") > 1))
+    assert bag(spark.table(name)) == bag(warehouse.read("stock")) == bag([("a", 1), ("b", 2)])
+
+    warehouse.table("stock").replace(warehouse.read("stock").agg(F.sum("amount").alias("total")))
+    assert bag(spark.table(name)) == bag(warehouse.read("stock")) == bag([(3,)])
+    new, old = sorted(spark.catalog.listTables(warehouse.database))
+    assert new.tableType == "EXTERNAL"
+    assert spark.table(f"{warehouse.database}.{old.name}").count() == 2
+
+
 def test_notes_tell_which_writes_were_completed(warehouse, table, rows):
     first, second = (warehouse.with_notes({"batch": number}).table("stock") for number in (1, 2))
     first.append(rows(("c", 4)))

@@ -46,8 +46,8 @@ def tables(spark, tmp_path, warehouse):
 def land(tmp_path):
     """Put each batch of each feed into a file of its own, dated in the order given."""
 
-    def write(arrival_slack=None, **feeds):
-        landing = Landing(str(tmp_path / "landing"), 1, arrival_slack=arrival_slack)
+    def write(**feeds):
+        landing = Landing(str(tmp_path / "landing"), 1)
         for name, batches in feeds.items():
             for number, rows in enumerate(batches, 1):
                 path = Path(source_path(landing.folder, name), f"{number}.parquet")
@@ -138,12 +138,20 @@ def test_a_redelivery_counts_as_a_row_but_not_as_an_event(tables, land):
     )
 
 
-def test_an_arrival_slack_lets_old_event_ids_be_forgotten(tables, land):
-    batches = [[event(day, line(1, "tea"), seconds=day * DAY)] * 2 for day in (0, 5, 10)]
-    stream = lines.stream_fact_order_lines(tables, land("1 day", line_feed=batches))
-    stream.awaitTermination()
-    assert tables.warehouse.read(lines.FACT_TABLE).count() == 3
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_an_old_file_that_lands_late_is_read_and_waiting_lines_are_tried_again(spark, tables, land):
+    landing = land(line_feed=[[event(1, line(9, "tea"), seconds=30 * DAY)]])
+    os.utime(Path(source_path(landing.folder, "line_feed"), "1.parquet"))
+    lines.stream_fact_order_lines(tables, landing).awaitTermination()
+
+    backfill = Path(source_path(landing.folder, "line_feed"), "backfill.parquet")
+    write_table(backfill, "line_feed", [event(2, line(1, "tea"))])
+    os.utime(backfill, (DAY, DAY))
+    apply_load(tables, frame(spark, "order_feed", [change(1, "insert", order(9, "cy"), 0)]))
+    lines.stream_fact_order_lines(tables, landing).awaitTermination()
+
+    fact = tables.warehouse.read(lines.FACT_TABLE).select("event_id", "user_id")
+    assert bag(fact) == bag([(1, "cy"), (2, "ann")])
+    assert tables.warehouse.read(lines.SET_ASIDE_TABLE).isEmpty()
 
 
 def test_additions_meet_their_checkouts_whichever_arrives_first(tables, land):
