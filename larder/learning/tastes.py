@@ -5,13 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.errors import InputError
 from larder.layers import star
 from larder.operators.similarity import similar_sets
 from larder.storage.scratch import materialize
 
 CLUSTERS = 8
-MAX_DEPARTMENTS = 1000
 LOOK_ALIKE_MIN_PRODUCTS = 10
 
 
@@ -37,9 +35,7 @@ def look_alikes(fact: DataFrame, min_products: int = LOOK_ALIKE_MIN_PRODUCTS) ->
 def _profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's line_count, and its shares by department in the order of their names."""
     placed = materialize(star.product_departments(products))
-    departments = placed.select("department_name").distinct().take(MAX_DEPARTMENTS + 1)
-    if len(departments) > MAX_DEPARTMENTS:
-        raise InputError(f"a taste profile has room for {MAX_DEPARTMENTS} departments")
+    departments = placed.select("department_name").distinct().collect()
     names = F.lit(sorted(row.department_name for row in departments)).cast("array<string>")
     place = F.array_position(names, F.col("department_name")) - 1
     shares = [

@@ -23,9 +23,11 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
     `key` must be unique, and `rows` is read twice.
     """
-    ticket = _ticket(key, seed)
-    shortlist = rows.where(ticket < _cutoff(F.lit(size), F.lit(rows.count())))
-    return shortlist.orderBy(ticket, key).limit(size)
+    ticket, members = _ticket(key, seed), rows.count()
+    shortlist = rows.where(ticket < _cutoff(F.lit(size), F.lit(members)))
+    drawn = shortlist.orderBy(ticket, key).limit(size)
+    counted = drawn.withColumn("_listed", F.count("*").over(Window.partitionBy()))
+    return counted.where(_enough_for(F.lit(min(size, members)))).drop("_listed")
 
 
 def draw_stratified(rows: DataFrame, key: str, stratum: str, size: int, seed: int) -> DataFrame:
@@ -46,11 +48,17 @@ def draw_stratified(rows: DataFrame, key: str, stratum: str, size: int, seed: in
         rows.join(strata, stratum)
         .where(ticket < F.col("_cutoff"))
         .withColumn("_turn", F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, key)))
-        .where(F.col("_turn") <= places)
+        .withColumn("_listed", F.count("*").over(Window.partitionBy(stratum)))
+        .where(_enough_for(places) & (F.col("_turn") <= places))
         .select(*rows.columns, (members / places).alias("weight"))
     )
 
 
+def _enough_for(places: Column) -> Column:
+    complaint = F.raise_error("too few tickets lay below the cutoff; draw with another seed")
+    return F.when(F.col("_listed") >= places, True).otherwise(complaint)
+
+
 def _ticket(key: str, seed: int) -> Column:
     return F.md5(F.concat(key, F.lit(str(seed))))
 

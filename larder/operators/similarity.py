@@ -4,7 +4,7 @@ Equal sets are each other's partners, and one of them stands for all in the sear
 then put similar sets into a common bucket. Popular items also fill some buckets with unrelated
 sets, and more so the more sets there are. Such a crowded bucket is not paired out: its sets are
 compared with one of them, which settles any group of near copies, and the bucket is then split by
-further hashes until it is small. Whatever is left at the end is compared in full.
+further hashes. Whatever is still crowded after three splits is compared in full, in tiles.
 """
 
 from functools import reduce
@@ -19,12 +19,15 @@ from larder.storage.scratch import Scratch, materialize
 
 MIN_SIMILARITY = 0.5
 
-# Sets with a similarity of 0.5 share one of 42 bands of 3 hashes with a chance of 99.6%.
+# Sets with a similarity of 0.5 share one of 42 bands of 3 hashes with a chance of 99.6%. A pair
+# stays together through three splits of a bucket with a chance of 52%, so even if every bucket is
+# crowded to the end, 94% of such pairs are compared, and 99.9% of those at 0.6.
 HASHES = 128
 BAND_SIZE = 3
 CROWDED_ABOVE = 300
-MAX_SPLITS = 8
+MAX_SPLITS = 3
 MEMBERS_PER_TILE = 10_000
+SEEKERS_PER_TILE = 300
 
 # The sketch is the two lowest bits of every hash. At a similarity of 0.5 they differ for 48 hashes
 # on average, and for more than 67 in one pair of 4,000.
@@ -50,14 +53,14 @@ def similar_sets(
         placed = _in_band_buckets(signatures)
         found = []
         for splits in range(MAX_SPLITS + 1):
-            crowds, level = scratch.write_measured(
-                _crowds(placed, crowded_above).where(F.lit(splits < MAX_SPLITS)),
-                crowds=F.count("*"),
-            )
-            candidates = _candidates(placed, crowds, signatures)
+            crowds, level = scratch.write_measured(_crowds(placed, crowded_above), n=F.count("*"))
+            if splits < MAX_SPLITS:
+                candidates = _candidates(placed, _mates_or_anchors(placed, crowds, signatures))
+            else:
+                candidates = _candidates(*_in_tiles(placed, crowds))
             candidates = scratch.write(candidates if splits else candidates.union(twins))
             found.append(scratch.write(_best_partners(candidates, members)))
-            if not level["crowds"]:
+            if splits == MAX_SPLITS or not level["n"]:
                 break
             crowded = placed.join(crowds, "bucket", "left_semi")
             placed = scratch.write(_split(crowded, signatures, found[-1]))
@@ -121,13 +124,27 @@ def _crowds(placed: DataFrame, crowded_above: int) -> DataFrame:
     """The buckets in which too many groups still seek a partner, each with a random one of them."""
     anchor = F.min_by("group", F.xxhash64("group", "bucket")).alias("group")
     seekers = placed.where("seeking").groupBy("bucket").agg(anchor, F.count("*").alias("seekers"))
-    return seekers.where(F.col("seekers") > crowded_above).drop("seekers")
+    return seekers.where(F.col("seekers") > crowded_above)
 
 
-def _candidates(placed: DataFrame, crowds: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Seekers with the bucket mates, or in a crowd the anchor, whose size and sketch are close."""
-    anchors = crowds.join(signatures.drop("hashes"), "group")
-    offered = placed.join(crowds, "bucket", "left_anti").unionByName(anchors)
+def _mates_or_anchors(placed: DataFrame, crowds: DataFrame, signatures: DataFrame) -> DataFrame:
+    """All groups of the small buckets, and of a crowded one only its anchor."""
+    anchors = crowds.drop("seekers").join(signatures.drop("hashes"), "group")
+    return placed.join(crowds, "bucket", "left_anti").unionByName(anchors)
+
+
+def _in_tiles(placed: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a crowd's seekers into tiles, and offer the whole crowd in each of them."""
+    tiles = F.coalesce(F.ceil(F.col("seekers") / SEEKERS_PER_TILE), F.lit(1))
+    sized = placed.join(crowds.drop("group"), "bucket", "left")
+    return tuple(
+        sized.withColumn("tile", tile).withColumn("bucket", F.xxhash64("bucket", "tile"))
+        for tile in (F.pmod(F.xxhash64("group"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1)))
+    )
+
+
+def _candidates(placed: DataFrame, offered: DataFrame) -> DataFrame:
+    """Seekers with those offered in their bucket whose size and sketch are close."""
     sizes = ("own.size", "other.size")
     close = (
         (F.col("own.bucket") == F.col("other.bucket"))

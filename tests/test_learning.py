@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from larder.copurchase.baskets import Baskets
 from larder.layers.tables import Tables
-from larder.learning import aisles, gaps, jobs, purchases, reorders, substitutes
+from larder.learning import aisles, demand, gaps, jobs, purchases, reorders, substitutes
+from larder.learning.recommendations import Recommender
 from larder.session import concurrently
 from tests.support import bag, fetch, frame, line, order, product, sample_dir, write_sources
 
@@ -194,33 +195,68 @@ def test_a_products_own_aisle_is_never_its_evidence(spark):
     assert alone.collect() == [("a", "1", None)]
 
 
-def test_products_that_share_company_but_not_baskets_come_before_best_sellers(spark):
-    meals = [
-        ["penne", "sauce", "cheese"],
-        ["fusilli", "sauce", "cheese"],
-        ["pizza base", "sauce", "cheese"],
-        ["noodles", "soy", "ginger"],
-        *[["soap"]] * 4,
-    ]
+def test_products_that_share_company_or_a_name_come_before_best_sellers(spark):
+    meals = [["penne", "sauce"], ["fusilli", "sauce"], *[["noodles", "soy"]] * 4]
     lines = [line(number, item) for number, meal in enumerate(meals * 3) for item in meal]
-    shelves = [(item, "pasta") for item in ("penne", "fusilli", "noodles")]
-    shelves += [("pizza base", "bakery"), ("sauce", "deli"), ("cheese", "deli")]
-    found = substitutes.suggest(
-        Baskets.of(frame(spark, "raw_order_products_prior", lines)),
-        frame(spark, "product_id string, aisle_id string", shelves),
-    )
-    assert bag(found.drop("shared_companions")) == bag(
-        [
-            ("penne", 1, "fusilli", 1),
-            ("penne", 2, "noodles", 0),
-            ("fusilli", 1, "penne", 1),
-            ("fusilli", 2, "noodles", 0),
-            ("noodles", 1, "fusilli", 0),
-            ("noodles", 2, "penne", 0),
-            ("sauce", 1, "cheese", 0),
-            ("cheese", 1, "sauce", 0),
-        ]
-    )
+    shelves = [product(item, item, "pasta") for item in ("penne", "fusilli", "noodles")]
+    shelves += [product("unsold", "Best Fusilli", "pasta"), product("lost", "Penne")]
+    shelves += [product("sauce", "Sauce", "deli"), product("soy", "Soy", "asian")]
+    baskets = Baskets.of(frame(spark, "raw_order_products_prior", lines))
+    lists = defaultdict(list)
+    found = substitutes.suggest(baskets, frame(spark, "raw_products", shelves))
+    for row in sorted(found.collect()):
+        lists[row.product_id].append(row.substitute_id)
+    assert lists == {
+        "penne": ["fusilli", "noodles", "unsold"],
+        "fusilli": ["unsold", "penne", "noodles"],
+        "noodles": ["fusilli", "penne", "unsold"],
+        "unsold": ["fusilli", "noodles", "penne"],
+    }
+
+
+def test_substitutes_name_more_accepted_replacements_than_best_sellers_do(spark, larger_tables):
+    offers = f"'{larger_tables}/replacement_offers.parquet'"
+    accepted = f"SELECT product_id, substitute_id FROM {offers} WHERE accepted = 1"
+    best_sellers = """
+        WITH shelves AS (SELECT product_id, min(aisle_id) AS aisle FROM silver_products GROUP BY 1),
+        sales AS (SELECT product_id, count(*) AS sold FROM gold_fact_order_lines GROUP BY 1)
+        SELECT own.product_id, other.product_id
+        FROM shelves AS own JOIN (FROM shelves JOIN sales USING (product_id)) AS other USING (aisle)
+        WHERE own.product_id <> other.product_id
+        QUALIFY row_number() OVER (PARTITION BY own.product_id ORDER BY sold DESC) <= 5
+    """
+    accepted, plain = (set(fetch(larger_tables, query)) for query in (accepted, best_sellers))
+    learned = bag(jobs.product_substitutes(spark, larger_tables)["product_id", "substitute_id"])
+    assert len(accepted & learned.keys()) > 1.2 * len(accepted & plain)
+
+
+def test_huge_equal_baskets_are_not_paired_out(spark):
+    items = spark.range(20_000).selectExpr("string(id) AS product_id", "id % 20 AS aisle_id")
+    fact = items.withColumn("order_id", F.explode(F.lit(["a", "b", "c"])))
+    fact = fact.withColumn("user_id", F.col("order_id"))
+    named = items.withColumn("product_name", F.lit("tea"))
+    assert substitutes.suggest(Baskets.of(fact), named).count() == 100_000
+    assert Recommender.fit(fact).rules.count() < 20_000
+
+
+def test_the_forecast_beats_last_week_without_seeing_its_own(spark, larger_tables, warehouse):
+    days = jobs.product_demand_forecast(spark, larger_tables, warehouse)
+    errors = warehouse.read("gold_demand_forecast_errors").first()
+    assert errors.forecast_rmse < 0.9 * errors.last_week_rmse
+    actual = """
+        SELECT product_id, (added_at AT TIME ZONE 'UTC')::DATE AS day, count(*)
+        FROM line_events SEMI JOIN silver_products USING (product_id)
+        WHERE day BETWEEN '2025-06-08' AND '2025-06-14' GROUP BY ALL
+    """
+    sold = days.where("actual_lines > 0")["product_id", "forecast_date", "actual_lines"]
+    assert bag(sold) == bag(fetch(larger_tables, actual))
+
+    tables = Tables(spark, larger_tables)
+    earlier = tables.source("line_feed").where("added_at < '2025-06-08'")
+    blind = demand.forecast(tables.products, tables.fact, earlier)
+    seen, unseen = ([row[-2:] for row in sorted(rows.collect())] for rows in (days, blind))
+    np.testing.assert_allclose(seen, unseen, atol=1e-9)
+    assert len(seen) == 7 * tables.products.select("product_id").distinct().count()
 
 
 @pytest.mark.parametrize("customers", [0, 1])
@@ -238,6 +274,7 @@ def test_too_little_to_learn_from_fails_no_job(spark, tmp_path, customers):
         jobs.unknown_aisle_prediction: customers,
         jobs.similar_customers: 0,
         jobs.product_substitutes: 0,
+        jobs.product_demand_forecast: 7 * customers,
         jobs.recommendation_hits: 1,
     }
     counts = concurrently(spark, lambda job: len(job(spark, shop).collect()), expected_rows)
