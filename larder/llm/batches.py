@@ -101,11 +101,43 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, ddl)
 
 
+def map_small_groups(
+    rows: DataFrame, key: str, compute: Callable, ddl: str, **settings: object
+) -> DataFrame:
+    """`compute(batch, offsets, **settings)` on batches of whole groups of an integer key.
+
+    For groups that are mostly too small to be worth a call of their own.
+    """
+    schema = arrow_schema(ddl)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, offsets in _whole_groups(batches, key):
+            yield batch_of(compute(batch, offsets, **settings), schema)
+
+    apply.__name__ = compute.__name__
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, ddl)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package, which the caller has bounded, along with its class."""
     return spark.sparkContext.broadcast(_WithClasses(value))
 
 
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Hold the last group of each sorted batch back, as the next batch may continue it."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        starts = np.flatnonzero(arrays.run_starts(batch[key].to_numpy()))
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts
+        held = [batch[starts[-1] :]]
+    for batch in held:
+        yield batch, np.array([0, batch.num_rows])
+
+
 class _WithClasses:
     def __init__(self, value: object):
         self._value = value

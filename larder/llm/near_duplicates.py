@@ -9,6 +9,9 @@ which joins up even a huge group in linear time. Then every pair that shares a b
 connected yet gets its turn, in tiles of bounded size that report only the links joining two groups.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +27,14 @@ from larder.storage.scratch import Scratch, materialize
 
 LEADERS_TRIED = 3
 
-# A tile compares two blocks of a bucket, each of about so many documents or so many shingles.
+# A tile compares two blocks of a bucket. A document with many shingles counts as several.
 BLOCK_DOCUMENTS = 256
 SHINGLES_PER_DOCUMENT = 8192
+PAIRS_PER_STEP = 2**15
 
 SKETCH_SCHEMA = "size long, digest long, signature binary, bands array<long>"
-MATES_SCHEMA = """tile struct<bucket long, low long, high long>, key long, label long,
-    mates array<long>"""
+LINK_SCHEMA = "left long, right long"
+MATES_SCHEMA = "tile long, key long, label long, mates array<long>"
 
 
 def find_groups(
@@ -128,7 +132,7 @@ def _leader_links(
 def _tiles(
     candidates: DataFrame, members: DataFrame, block_documents: int, scratch: Scratch
 ) -> DataFrame:
-    """The candidates, once for every tile that they take part in.
+    """The candidates, once for each of their tiles. side is 0 where a block meets itself.
 
     A bucket's largest group needs no comparing with itself. So the others fill the first blocks of
     a large bucket and that group the rest, and a tile pairs one of the first with itself or a later
@@ -151,13 +155,13 @@ def _tiles(
     in_main = (F.col("label") == F.col("main_label")) & (main_blocks > 0)
     own = F.when(in_main, other_blocks + _dealt(main_blocks)).otherwise(_dealt(other_blocks))
     partner_count = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    low, high = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
+    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
         unsettled.join(candidates, "key")
         .withColumn("block", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partner_count - 1)))
-        .withColumn("tile", F.struct("bucket", low, high))
-        .select("tile", "block", "key", "label", "size", "signature", "bands")
+        .withColumns({"tile": tile, "side": F.signum(block - F.col("partner")).cast("int")})
+        .select("tile", "side", "bucket", "key", "label", "size", "signature", "bands")
     )
 
 
@@ -167,9 +171,11 @@ def _dealt(block_count: Column) -> Column:
 
 def _tile_links(tiles: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     """Links between labels. Full sets travel only to the tiles whose signatures call for them."""
-    plausible = batches.map_groups(tiles, "tile", _plausible_mates, MATES_SCHEMA, scheme=scheme)
+    plausible = batches.map_small_groups(
+        tiles, "tile", _plausible_mates, MATES_SCHEMA, scheme=scheme
+    )
     with_sets = plausible.join(sets, "key")
-    return batches.map_groups(with_sets, "tile", _confirm, "left long, right long", scheme=scheme)
+    return batches.map_small_groups(with_sets, "tile", _confirm, LINK_SCHEMA, scheme=scheme)
 
 
 def _sketches(texts: pa.Array, scheme: MinHash) -> tuple:
@@ -193,47 +199,65 @@ def _estimates(left: pa.Array, right: pa.Array, scheme: MinHash) -> tuple:
     return (scheme.estimate(matrix_of(left, np.uint64), matrix_of(right, np.uint64)),)
 
 
-def _plausible_mates(tile: pa.RecordBatch, scheme: MinHash) -> tuple:
+def _plausible_mates(tiles: pa.RecordBatch, offsets: np.ndarray, scheme: MinHash) -> tuple:
     """The documents in a pair that signatures allow, each pair listed with one of its two.
 
     A pair that shares several buckets is left to the first of them.
     """
-    bucket, low, high = tile["tile"][0].as_py().values()
-    block, key, label, size = (tile[name].to_numpy() for name in ("block", "key", "label", "size"))
-    paired = key[:, None] < key if low == high else block[:, None] < block
-    one, other = np.nonzero(paired & (label[:, None] != label))
-
-    signatures = matrix_of(tile["signature"], np.uint64)
-    allowed = scheme.estimate(signatures[one], signatures[other]) >= scheme.min_estimate()
-    allowed &= scheme.is_similar(np.minimum(size[one], size[other]), size[one], size[other])
-    one, other = one[allowed], other[allowed]
-
-    bands = tile["bands"].flatten().to_numpy().reshape(len(key), -1)
-    earlier = bands[:, : np.argmax(bands[0] == bucket)]
-    first_here = (earlier[one] != earlier[other]).all(axis=1)
-    one, other = one[first_here], other[first_here]
-
+    names = ("tile", "side", "bucket", "key", "label", "size")
+    tile, side, bucket, key, label, size = (tiles[name].to_numpy() for name in names)
+    signatures = matrix_of(tiles["signature"], np.uint64)
+    bands = tiles["bands"].flatten().to_numpy().reshape(len(key), -1)
+
+    def is_open(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        fits = scheme.is_similar(np.minimum(size[one], size[other]), size[one], size[other])
+        return fits & (side[one] == -side[other]) & (label[one] != label[other])
+
+    def is_plausible(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return scheme.estimate(signatures[one], signatures[other]) >= scheme.min_estimate()
+
+    def meets_here_first(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return bands[one, (bands[one] == bands[other]).argmax(axis=1)] == bucket[one]
+
+    rows = np.arange(len(key))
+    later = np.repeat(offsets[1:], np.diff(offsets)) - rows - 1
+    found = []
+    for part in arrays.slices(later, PAIRS_PER_STEP):
+        counts = later[part]
+        pairs = np.stack([np.repeat(rows[part], counts), arrays.ranges(rows[part] + 1, counts)])
+        for test in (is_open, is_plausible, meets_here_first):
+            pairs = pairs[:, test(*pairs)]
+        found.append(pairs)
+
+    one, other = np.hstack(found)
     rows = np.union1d(one, other)
     mates = batches.lists(key[other], np.append(np.searchsorted(one, rows), len(one)))
-    return tile["tile"].take(rows), key[rows], label[rows], mates
+    return tile[rows], key[rows], label[rows], mates
+
+
+def _confirm(tiles: pa.RecordBatch, offsets: np.ndarray, scheme: MinHash) -> tuple:
+    values, set_offsets = batches.flat_values(tiles["shingles"])
+    sets = np.split(values.to_numpy().view(np.uint64), set_offsets[1:-1])
+    rows = list(zip(*(tiles[name].to_pylist() for name in ("key", "label", "mates")), sets))
+    links = [link for a, b in pairwise(offsets) for link in _joining_links(rows[a:b], scheme)]
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
-def _confirm(tile: pa.RecordBatch, scheme: MinHash) -> tuple:
+def _joining_links(tile: Sequence[tuple], scheme: MinHash) -> list[tuple[int, int]]:
     """Test listed pairs on their full sets, unless this tile has connected them already."""
-    values, offsets = batches.flat_values(tile["shingles"])
-    keys, labels = tile["key"].to_pylist(), tile["label"].to_pylist()
-    sets = dict(zip(keys, np.split(values.to_numpy().view(np.uint64), offsets[1:-1])))
-    label_of, joined_to = dict(zip(keys, labels)), {}
+    label_of = {key: label for key, label, _, _ in tile}
+    set_of = {key: shingles for key, _, _, shingles in tile}
+    joined_to = {}
 
     def root(key: int) -> int:
         while label_of[key] in joined_to:
             label_of[key] = joined_to[label_of[key]]
         return label_of[key]
 
-    for key, mates in zip(keys, tile["mates"].to_pylist()):
+    for key, _, mates, shingles in tile:
         for mate in mates:
             if root(key) != root(mate):
-                shared = np.count_nonzero(arrays.find(sets[key], sets[mate]) >= 0)
-                if scheme.is_similar(shared, len(sets[key]), len(sets[mate])):
+                shared = np.count_nonzero(arrays.find(shingles, set_of[mate]) >= 0)
+                if scheme.is_similar(shared, len(shingles), len(set_of[mate])):
                     joined_to[root(mate)] = root(key)
-    return list(joined_to.values()), list(joined_to)
+    return list(joined_to.items())
