@@ -28,7 +28,7 @@ TOKENS_PER_FILE = 2**25
 
 # Tasks and batches are large, because a word has to be encoded only once in each task.
 DOCUMENTS_PER_TASK = 50_000
-ENCODER_BATCH_BYTES = 2**23
+ENCODER_BATCH_BYTES = 2**22
 
 FILE_SCHEMA = "file string, n_documents long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
@@ -66,6 +66,9 @@ def write(
             contents = (part for _, part in group)
             counts = write_file(f"{folder}/sequences/{name}", contents, sequence_length, dtype)
             yield batches.batch_of([[value] for value in (name, *counts)], schema)
+        # The worker lives on, and Arrow would keep the memory of the remembered words for it.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     keys = [*order, F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     by_size = min(docs.count() // DOCUMENTS_PER_TASK, MAX_PARTITIONS)
