@@ -77,11 +77,17 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return flags
 
 
-def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each row in ascending order, and their offsets."""
+def sorted_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The values of each row in ascending order."""
     values = values.copy()
     for start, end in pairwise(offsets.tolist()):
         values[start:end].sort()
+    return values
+
+
+def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row in ascending order, and their offsets."""
+    values = sorted_per_row(values, offsets)
     first = run_starts(values, row_numbers(offsets))
     return values[first], offsets_of(first)[offsets]
 

@@ -1,5 +1,7 @@
 """The cumulative-link model of ordered grades: P(grade > k) = sigmoid(w.x - threshold k)."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 STEPS = 400
@@ -29,29 +31,37 @@ def fit(
     weight. Thresholds are fitted as the first one and the logarithms of the gaps, to stay in order.
 
     Each step hides a `dropout` share of the entries, so that features which mostly come in company
-    learn to count on their own.
+    learn to count on their own. Whole examples score higher than those thinned ones, so the
+    thresholds are then fitted again on them.
     """
     feature_count, threshold_count = len(lasso), int(grades.max(initial=0))
-    parameters = np.zeros(feature_count + threshold_count)
-    weights, spacing = parameters[:feature_count], parameters[feature_count:]
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     random = np.random.default_rng(0)
 
-    for step in range(1, STEPS + 1):
+    def by_all(parameters: np.ndarray) -> np.ndarray:
+        weights, spacing = np.split(parameters, [feature_count])
         shown = random.random(len(rows)) >= dropout
         scores = np.bincount(rows, weights[features] * shown, len(grades))
-        by_score, by_threshold = _gradients(scores, _thresholds(spacing), grades, counts)
+        by_score, by_spacing = _gradients(scores, spacing, grades, counts)
         by_weight = np.bincount(features, by_score[rows] * shown, feature_count)
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1]
-        by_spacing[1:] *= np.exp(spacing[1:])
+        return np.concatenate([by_weight + lasso + ridge * weights, by_spacing])
+
+    floor = np.repeat([0, -np.inf], [feature_count, threshold_count])
+    weights, spacing = np.split(_descend(by_all, np.zeros(len(floor)), floor), [feature_count])
+    whole = np.bincount(rows, weights[features], len(grades))
+    spacing = _descend(lambda x: _gradients(whole, x, grades, counts)[1], spacing, -np.inf)
+    return weights, _thresholds(spacing)
 
-        gradient = np.concatenate([by_weight + lasso + ridge * weights, by_spacing])
+
+def _descend(slope_at: Callable, parameters: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
+    """Adam with a falling step size, keeping every parameter at or above its floor."""
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(1, STEPS + 1):
+        gradient = slope_at(parameters)
         mean += (1 - DECAY) * (gradient - mean)
         square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-        scale = np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-9
-        parameters -= STEP_SIZE * (1 - step / STEPS) * mean / (1 - DECAY**step) / scale
-        np.maximum(weights, 0, out=weights)
-    return weights, _thresholds(spacing)
+        direction = mean / (1 - DECAY**step) / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-9)
+        parameters = np.maximum(parameters - STEP_SIZE * (1 - step / STEPS) * direction, floor)
+    return parameters
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
@@ -59,13 +69,15 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
 
 
 def _gradients(
-    scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray, counts: np.ndarray
+    scores: np.ndarray, spacing: np.ndarray, grades: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Of the negative log-likelihood, by each example's score and by each threshold."""
-    bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    """Of the negative log-likelihood, by each example's score and by the spacing."""
+    bounds = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
     lower, upper = bounds[grades], bounds[grades + 1]
     reaches, exceeds = (0.5 + 0.5 * np.tanh((scores - bound) / 2) for bound in (lower, upper))
     narrowness = 1 / np.expm1(upper - lower)
     by_lower = np.bincount(grades, counts * (1 - reaches + narrowness), len(bounds))
     by_upper = np.bincount(grades + 1, counts * (exceeds + narrowness), len(bounds))
-    return counts * (reaches + exceeds - 1), (by_lower - by_upper)[1:-1].astype(float)
+    by_spacing = np.cumsum((by_lower - by_upper)[-2:0:-1], dtype=float)[::-1]
+    by_spacing[1:] *= np.exp(spacing[1:])
+    return counts * (reaches + exceeds - 1), by_spacing

@@ -1,8 +1,8 @@
 """The severity of toxic text, by ordinal regression on the words and word stems that it holds.
 
 One set of weights scores a text, and ordered thresholds turn the score into the chance of each
-grade. Features count by presence and weigh nothing or more, so no amount of harmless text around
-an insult can hide it. Stems carry what was learned over to forms that no example holds.
+grade. A feature says that a word or stem occurs, or recurs, and weighs nothing or more, so no
+amount of harmless text can hide an insult. Stems carry what was learned over to unseen forms.
 """
 
 from collections.abc import Iterator
@@ -140,16 +140,26 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _sets(parts: list[tuple[np.ndarray, np.ndarray]], row_count: int) -> tuple[np.ndarray, ...]:
-    """The distinct values of each row, from lists of rows and values."""
-    rows, values = (np.concatenate(column) for column in zip(*parts))
+    """Each row's features and their offsets, from lists of rows and hashes.
+
+    A hash is a feature, and its complement is the feature of occurring more than once.
+    """
+    rows, hashes = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(rows, kind="stable")
-    return arrays.distinct_per_row(values[order], arrays.row_offsets(rows[order], row_count))
+    offsets = arrays.row_offsets(rows[order], row_count)
+    hashes = arrays.sorted_per_row(hashes[order], offsets)
+    first = arrays.run_starts(hashes, rows[order])
+    counted = first | np.roll(first, 1)
+    return np.where(first, hashes, ~hashes)[counted], arrays.offsets_of(counted)[offsets]
 
 
 def _present(texts: pa.Array, features: arrays.HashIndex) -> tuple[np.ndarray, ...]:
     """The indexes of the known features that each text holds, and their offsets."""
-    found = ((rows, features.find(hashes)) for rows, hashes in _features(texts))
-    return _sets([(rows[ids >= 0], ids[ids >= 0]) for rows, ids in found], len(texts))
+    relevant = arrays.HashIndex(np.concatenate([features.hashes, ~features.hashes]))
+    found = ((rows, hashes, relevant.find(hashes) >= 0) for rows, hashes in _features(texts))
+    held, offsets = _sets([(rows[hit], hashes[hit]) for rows, hashes, hit in found], len(texts))
+    ids = features.find(held)
+    return ids[ids >= 0], arrays.offsets_of(ids >= 0)[offsets]
 
 
 def _feature_counts(grades: pa.Array, texts: pa.Array) -> Iterator[tuple]:
