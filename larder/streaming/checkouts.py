@@ -59,12 +59,10 @@ def _start_of(hour: int) -> Column:
 def _store(batch: DataFrame, warehouse: Warehouse) -> None:
     checkouts, matches = warehouse.table(CHECKOUTS_TABLE), warehouse.table(MATCHES_TABLE)
     hour = time.period_number(F.coalesce("added_at", "changed_at"), MAX_WAIT)
-    stretches = [
-        (_start_of(low - 1), _start_of(high + 2)) for low, high in key_ranges(batch, hour)
-    ]
+    stretches = [(_start_of(low - 1), _start_of(high + 2)) for low, high in key_ranges(batch, hour)]
 
-    new_checkouts = batch.dropna(subset="change_id").select(*CHECKOUT).distinct()
-    new_checkouts = checkouts.upsert(new_checkouts.sortWithinPartitions("changed_at"), ["change_id"])
+    arrived = batch.dropna(subset="change_id").select(*CHECKOUT).distinct()
+    new_checkouts = checkouts.upsert(arrived.sortWithinPartitions("changed_at"), ["change_id"])
     affected = batch.dropna(subset="event_id").select(*ADDITION)
     if matches.exists():
         earlier = matches.read().where(within("added_at", stretches)).select(*ADDITION)
