@@ -8,6 +8,9 @@ from larder.layers import silver
 from larder.operators import checks
 from larder.sources.schemas import ORDER_COLUMNS
 
+INT_BITS = 32
+INT_MAX = 2**31 - 1
+
 
 def dropped_orders(bronze_orders: DataFrame) -> DataFrame:
     """The bronze order rows that silver leaves out, each with the first reason that applies."""
@@ -34,12 +37,12 @@ def one_line_per_product(lines: DataFrame) -> DataFrame:
     Missing values lose.
     """
     position, flag = F.col("add_to_cart_order"), F.col("reordered")
-    preference = F.struct(position.isNull(), position, flag.isNull(), -flag.cast("long"))
-    return (
-        lines.groupBy("order_id", "product_id")
-        .agg(
-            F.min_by(F.struct(position, flag), preference).alias("kept"),
-            F.count("*").alias("copies"),
-        )
-        .select("order_id", "product_id", "kept.*", "copies")
+    # Spark sorts all rows to aggregate a struct. Packed into one number, both fit a hash table.
+    packed = F.shiftleft(position.cast("long"), INT_BITS) + (INT_MAX - flag.cast("long"))
+    best_position = F.shiftright(F.min(packed), INT_BITS)
+    best_flag = (INT_MAX - F.min(packed).bitwiseAND(2**INT_BITS - 1)).cast("int")
+    first = F.min(position)
+    kept_flag = F.when(first.isNull(), F.max(flag)).when(first == best_position, best_flag)
+    return lines.groupBy("order_id", "product_id").agg(
+        first.alias("add_to_cart_order"), kept_flag.alias("reordered"), F.count("*").alias("copies")
     )

@@ -9,6 +9,7 @@ from larder.layers import kpis, star
 from larder.layers.tables import Tables
 from larder.operators.joins import lookup
 from larder.operators.pruning import near_keys
+from larder.quality import repairs
 from larder.session import JOB_SETTINGS, set_if_unset, shuffle_settings
 
 
@@ -56,6 +57,11 @@ def test_cleaning_orders_neither_shuffles_nor_leaves_the_jvm(spark, sample_table
     assert not re.search("Exchange|Python", plan_of(Tables(spark, sample_tables).orders))
 
 
+def test_repeated_lines_are_merged_without_sorting(spark, sample_tables, plan_of):
+    plan = plan_of(repairs.one_line_per_product(Tables(spark, sample_tables).lines))
+    assert "HashAggregate" in plan and not re.search("Sort|ObjectHashAggregate", plan)
+
+
 def test_the_top_products_need_no_broadcast_and_no_full_sort(as_if_large, sample_tables, plan_of):
     tables = Tables(as_if_large, sample_tables)
     counts = kpis.lines_by("product_name", tables.product_lines, tables.dim_products)
