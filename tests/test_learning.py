@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.copurchase.baskets import Baskets
 from larder.layers.tables import Tables
 from larder.learning import aisles, demand, gaps, jobs, purchases, reorders, substitutes
-from larder.learning.recommendations import Recommender
+from larder.learning.recommendations import Balance, Recommender, choose_balance
 from larder.session import concurrently
 from tests.support import bag, fetch, frame, line, order, product, sample_dir, write_sources
 
@@ -160,6 +160,25 @@ def test_a_strong_rule_finds_what_best_sellers_miss(spark, tmp_path):
     assert report == {"tested_customers": 1, "hits": 1, "best_seller_hits": 0}
 
 
+def test_the_balance_is_chosen_without_the_customers_that_it_is_reported_on(spark):
+    staples = [f"staple {number}" for number in range(10)]
+    baskets = [staples] * 60 + [["tea", "jam"]] * 8 + [["tea"]] * 12
+    lines = [(str(key), str(key), item) for key, basket in enumerate(baskets) for item in basket]
+    fact = frame(spark, "order_id string, user_id string, product_id string", lines)
+    tea_only = fact.where("int(user_id) >= 68").select("user_id")
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(2)) == 1
+    # The rule from tea to jam pushes the last staple off the list.
+    wanted = F.when(held_out, staples[-1]).otherwise("jam")
+    with_rule, without_rule = Balance(min_lift=2, best_seller_vote=0.1), Balance(min_lift=100)
+
+    chosen, report = choose_balance(
+        fact, tea_only.withColumn("product_id", wanted), [without_rule, with_rule]
+    )
+    reported = tea_only.where(held_out).count()
+    assert chosen == with_rule and 0 < reported < 12
+    assert report.collect() == [(reported, 0, reported)]
+
+
 def test_lists_are_shorter_only_when_new_products_run_out(spark, tmp_path):
     shop = write_sources(
         tmp_path,
