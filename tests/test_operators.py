@@ -140,3 +140,15 @@ def test_similar_sets_reports_exact_overlaps_and_misses_few(spark, crowded_above
     assert len({row.group for row in found}) == len(found) >= 0.95 * len(findable) > 80
     for group, partner, shared, similar in found:
         assert group != partner and similar >= 0.5 and (shared, similar) == overlap(group, partner)
+
+
+def test_sets_at_the_threshold_are_found_when_every_bucket_is_split_to_the_end(spark, monkeypatch):
+    # The worst case: every bucket counts as crowded, and no anchor is anyone's partner.
+    monkeypatch.setattr(similarity, "_mates_or_anchors", lambda placed, *_: placed.limit(0))
+    groups = {
+        group: [f"pair {group // 2} {n}" for n in range(10)] + [f"{group} {n}" for n in range(5)]
+        for group in range(2000)
+    }
+    found = similarity.similar_sets(as_members(spark, groups), 10, crowded_above=0).collect()
+    assert all((row.partner, row.similarity) == (row.group ^ 1, 0.5) for row in found)
+    assert len({row.group for row in found}) >= 0.9 * len(groups)
