@@ -21,7 +21,7 @@ MIN_SIMILARITY = 0.5
 
 # Sets with a similarity of 0.5 share one of 42 bands of 3 hashes with a chance of 99.6%. A pair
 # stays together through three splits of a bucket with a chance of 52%, so even if every bucket is
-# crowded to the end, 94% of such pairs are compared, and 99.9% of those at 0.6.
+# crowded to the end, about 92% of such pairs are found, and more of the closer ones.
 HASHES = 128
 BAND_SIZE = 3
 CROWDED_ABOVE = 300
