@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from larder.storage import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -88,6 +90,11 @@ def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     }
 
 
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Give a session the `shuffle_settings` for the input in `path`, for all its later jobs."""
+    set_if_unset(spark, shuffle_settings(spark, files.size_in_bytes(spark, path)))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,7 +10,7 @@ from larder.layers.tables import Tables
 from larder.operators.joins import lookup
 from larder.operators.pruning import near_keys
 from larder.quality import repairs
-from larder.session import JOB_SETTINGS, set_if_unset, shuffle_settings
+from larder.session import JOB_SETTINGS, set_if_unset, shuffle_settings, size_shuffles
 
 
 @pytest.fixture
@@ -111,3 +111,13 @@ def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark):
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         }
+
+
+def test_a_session_is_sized_by_the_files_of_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("larder.session.INPUT_BYTES_PER_PARTITION", 10)
+    for name in ("orders", "lines"):
+        (tmp_path / name).write_bytes(bytes(25_000))
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "5000"
