@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import jobs
 from larder.llm.corpus import read_table, workspace
-from larder.session import build_session
+from larder.session import build_session, size_shuffles
+from larder.sources.parquet import source_path
 from larder.storage import scratch
 
 STAGES = [
@@ -44,9 +45,12 @@ def main() -> None:
     parser.add_argument("output_dir", help="a new folder for the token store")
     arguments = parser.parse_args()
     with build_session("corpus-pipeline") as spark:
-        index = run(spark, arguments.data_dir, arguments.output_dir)
-        index.write.parquet(f"{arguments.output_dir}/index")
-        scratch.release(spark)
+        size_shuffles(spark, source_path(arguments.data_dir, "documents"))
+        try:
+            index = run(spark, arguments.data_dir, arguments.output_dir)
+            index.write.parquet(f"{arguments.output_dir}/index")
+        finally:
+            scratch.release(spark)
 
 
 if __name__ == "__main__":
