@@ -1,6 +1,13 @@
-"""The cumulative-link model of ordered grades: P(grade > k) = sigmoid(w.x - threshold k)."""
+"""The cumulative-link model of ordered grades: P(grade > k) = sigmoid(w.x - threshold k).
+
+Raters agree more on whether a text is harmful than on how harmful it is. Taken at face value, a
+blatant text with a mild grade pulls the shared weights down, and subtle texts then go unnoticed.
+So the fit allows for guessing: a share of the grades above the lowest may be drawn at random among
+those grades. That share is estimated too, and falls to 0 where the grades follow the features.
+"""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -9,10 +16,23 @@ STEP_SIZE = 0.2
 # Adam's decay rates, for the mean gradient and the mean squared gradient.
 DECAY, SQUARE_DECAY = 0.9, 0.99
 
+# The share of guessed grades that a fit starts from.
+INITIAL_GUESSING = 0.5
+
+
+class Scale(NamedTuple):
+    """What turns a score into the chances of the grades 0, 1, ..."""
+
+    thresholds: np.ndarray
+    guesses: np.ndarray
+    """For each grade, the share of the examples above grade 0 that got it by a guess."""
 
-def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each score and threshold, the chance of a grade above that threshold."""
-    return 0.5 + 0.5 * np.tanh((scores[:, None] - thresholds) / 2)
+    def chances(self, scores: np.ndarray) -> np.ndarray:
+        """For each score and grade, the chance of being given that grade."""
+        above = _sigmoid(scores[:, None] - self.thresholds)
+        earned = -np.diff(above, prepend=1, append=0)
+        earned[:, 1:] *= 1 - self.guesses.sum()
+        return earned + (1 - earned[:, :1]) * self.guesses
 
 
 def fit(
@@ -23,7 +43,7 @@ def fit(
     lasso: np.ndarray,
     ridge: float,
     dropout: float = 0.0,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, Scale]:
     """Non-negative weights and ascending thresholds, by penalised maximum likelihood.
 
     Example `rows[i]` has feature `features[i]`. Each example stands for `counts` equal ones, and
@@ -36,20 +56,45 @@ def fit(
     """
     feature_count, threshold_count = len(lasso), int(grades.max(initial=0))
     random = np.random.default_rng(0)
+    thinned, whole = _Likelihood(grades, counts), _Likelihood(grades, counts)
 
     def by_all(parameters: np.ndarray) -> np.ndarray:
         weights, spacing = np.split(parameters, [feature_count])
         shown = random.random(len(rows)) >= dropout
         scores = np.bincount(rows, weights[features] * shown, len(grades))
-        by_score, by_spacing = _gradients(scores, spacing, grades, counts)
+        by_score, by_spacing = thinned.step(scores, spacing)
         by_weight = np.bincount(features, by_score[rows] * shown, feature_count)
         return np.concatenate([by_weight + lasso + ridge * weights, by_spacing])
 
     floor = np.repeat([0, -np.inf], [feature_count, threshold_count])
     weights, spacing = np.split(_descend(by_all, np.zeros(len(floor)), floor), [feature_count])
-    whole = np.bincount(rows, weights[features], len(grades))
-    spacing = _descend(lambda x: _gradients(whole, x, grades, counts)[1], spacing, -np.inf)
-    return weights, _thresholds(spacing)
+    whole_scores = np.bincount(rows, weights[features], len(grades))
+    spacing = _descend(lambda x: whole.step(whole_scores, x)[1], spacing, -np.inf)
+    return weights, Scale(_thresholds(spacing), whole.guesses)
+
+
+class _Likelihood:
+    """Of the given grades, with the guesses estimated by expectation-maximisation."""
+
+    def __init__(self, grades: np.ndarray, counts: np.ndarray):
+        self._grades, self._counts = grades, counts
+        raised = counts * (grades > 0)
+        self._shares = raised / max(raised.sum(), 1)
+        self.guesses = INITIAL_GUESSING * np.bincount(grades, self._shares, 1)
+
+    def step(self, scores: np.ndarray, spacing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Update the guesses, and give the `_gradients` with each grade taken as far as it is
+        likely to be earned. A guessed one says only that the example lies above grade 0."""
+        grades, bounds = self._grades, _bounds(spacing)
+        inside = _sigmoid(scores - bounds[grades]) - _sigmoid(scores - bounds[grades + 1])
+        by_guess = self.guesses[grades] * _sigmoid(scores - bounds[1])
+        guessed = by_guess / (by_guess + (1 - self.guesses.sum()) * inside + 1e-12)
+        self.guesses = np.bincount(grades, self._shares * guessed, 1)
+
+        exact = _gradients(scores, spacing, grades, grades, self._counts * (1 - guessed))
+        span = np.minimum(grades, 1), np.minimum(grades, 1) * len(spacing)
+        vague = _gradients(scores, spacing, *span, self._counts * guessed)
+        return exact[0] + vague[0], exact[1] + vague[1]
 
 
 def _descend(slope_at: Callable, parameters: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
@@ -68,16 +113,24 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([spacing[:1], np.exp(spacing[1:])]))
 
 
+def _bounds(spacing: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
 def _gradients(
-    scores: np.ndarray, spacing: np.ndarray, grades: np.ndarray, counts: np.ndarray
+    scores: np.ndarray, spacing: np.ndarray, low: np.ndarray, high: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Of the negative log-likelihood, by each example's score and by the spacing."""
-    bounds = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
-    lower, upper = bounds[grades], bounds[grades + 1]
-    reaches, exceeds = (0.5 + 0.5 * np.tanh((scores - bound) / 2) for bound in (lower, upper))
-    narrowness = 1 / np.expm1(upper - lower)
-    by_lower = np.bincount(grades, counts * (1 - reaches + narrowness), len(bounds))
-    by_upper = np.bincount(grades + 1, counts * (exceeds + narrowness), len(bounds))
+    """Of the negative log-chance of a grade from `low` to `high`, by score and by the spacing."""
+    bounds = _bounds(spacing)
+    lower, upper = bounds[low], bounds[high + 1]
+    reaches, exceeds = _sigmoid(scores - lower), _sigmoid(scores - upper)
+    narrowness = -np.exp(lower - upper) / np.expm1(lower - upper)
+    by_lower = np.bincount(low, counts * (1 - reaches + narrowness), len(bounds))
+    by_upper = np.bincount(high + 1, counts * (exceeds + narrowness), len(bounds))
     by_spacing = np.cumsum((by_lower - by_upper)[-2:0:-1], dtype=float)[::-1]
     by_spacing[1:] *= np.exp(spacing[1:])
     return counts * (reaches + exceeds - 1), by_spacing

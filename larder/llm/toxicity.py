@@ -33,11 +33,11 @@ SCORE_SCHEMA = "severity double, grade int, toxic_probability double, toxic bool
 
 
 class ToxicityModel(NamedTuple):
-    """Weights for hashed features, and the thresholds between ascending `grades`."""
+    """Weights for hashed features, and the scale that divides scores among ascending `grades`."""
 
     features: arrays.HashIndex
     weights: np.ndarray
-    thresholds: np.ndarray
+    scale: ordinal.Scale
     grades: np.ndarray
 
     def score(self, text: Column, cutoff: float = 0.5) -> Column:
@@ -86,10 +86,10 @@ def fit(
     values, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     lasso = LASSO_AT_MIN_EVIDENCE * MIN_EVIDENCE / evidence[np.argsort(hashes)]
     counts = matrix["count"].to_numpy()
-    weights, thresholds = ordinal.fit(*entries, ranks, counts, lasso, RIDGE, DROPOUT)
+    weights, scale = ordinal.fit(*entries, ranks, counts, lasso, RIDGE, DROPOUT)
     used = arrays.HashIndex(candidates.hashes[weights > 0])
     values = values if len(values) else np.zeros(1, int)
-    return ToxicityModel(used, weights[weights > 0], thresholds, values)
+    return ToxicityModel(used, weights[weights > 0], scale, values)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -177,7 +177,7 @@ def _feature_lists(texts: pa.Array, features: arrays.HashIndex) -> tuple:
 def _severities(texts: pa.Array, model: ToxicityModel, cutoff: float) -> tuple:
     ids, offsets = _present(texts, model.features)
     scores = np.bincount(arrays.row_numbers(offsets), model.weights[ids], len(texts))
-    above = ordinal.chances_above(scores, model.thresholds)
-    chances = -np.diff(above, prepend=1, append=0)
+    chances = model.scale.chances(scores)
+    median = model.grades[(chances.cumsum(axis=1) <= 0.5).sum(axis=1)]
     toxic = chances @ (model.grades > 0)
-    return chances @ model.grades, model.grades[(above >= 0.5).sum(axis=1)], toxic, toxic >= cutoff
+    return chances @ model.grades, median, toxic, toxic >= cutoff

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import ordinal, toxicity
+from larder.llm import jobs, ordinal, toxicity
 from larder.llm.corpus import read_table
+from larder.sources.parquet import source_path
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tests.support import bag, frame, sample_dir
 
@@ -30,14 +31,20 @@ def model(spark):
     return toxicity.fit(documents(spark, [*texts, None]), labels)
 
 
-def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
+@pytest.mark.parametrize("guessing", [0, 0.4])
+def test_the_fit_recovers_the_weights_thresholds_and_guessing_that_made_the_grades(guessing):
     rng = np.random.default_rng(0)
     weights, thresholds = np.array([0, 0.5, 1.5, 3]), np.array([1, 2.5, 4])
-    present = rng.random((20_000, 4)) < 0.4
-    grades = ((present @ weights + rng.logistic(size=20_000))[:, None] > thresholds).sum(axis=1)
+    present = rng.random((200_000, 4)) < 0.4
+    grades = ((present @ weights + rng.logistic(size=200_000))[:, None] > thresholds).sum(axis=1)
+    guessed = (grades > 0) & (rng.random(len(grades)) < guessing)
+    grades[guessed] = rng.integers(1, 4, guessed.sum())
     examples, counts = np.unique(np.column_stack([grades, present]), axis=0, return_counts=True)
-    found = ordinal.fit(*np.nonzero(examples[:, 1:]), examples[:, 0], counts, np.zeros(4), 0)
-    np.testing.assert_allclose(np.concatenate(found), [*weights, *thresholds], atol=0.1)
+    found, scale = ordinal.fit(*np.nonzero(examples[:, 1:]), examples[:, 0], counts, np.zeros(4), 0)
+    np.testing.assert_allclose([*found, *scale.thresholds], [*weights, *thresholds], atol=0.1)
+    assert scale.guesses.sum() == pytest.approx(guessing, abs=0.05)
+    expected_shares = scale.chances(present @ found).mean(axis=0)
+    np.testing.assert_allclose(expected_shares, np.bincount(grades) / len(grades), atol=0.005)
 
 
 def test_held_out_texts_get_their_grades(spark, model):
@@ -76,3 +83,14 @@ def test_a_bounded_sample_of_the_labels_predicts_the_held_out_ones(spark):
     outcomes = bag(unseen.select("toxic", fitted.score(F.col("text"))["toxic"]))
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
+
+
+def test_the_stage_finds_held_out_toxic_documents_with_its_own_three_grades(spark, tmp_path):
+    docs, labels = (read_table(spark, sample_dir("sf0.1"), x) for x in ("documents", "labels"))
+    docs.write.parquet(source_path(tmp_path, "documents"))
+    labels.where("doc_id % 4 > 0").write.parquet(source_path(tmp_path, "labels"))
+    unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    before = bag(unseen.select("toxic"))
+    after = bag(jobs.drop_toxic(spark, unseen, str(tmp_path)).select("toxic"))
+    assert after[1,] <= 0.08 * before[1,]
+    assert after[0,] >= 0.99 * before[0,]
