@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.errors import InputError
 from larder.llm import batches
 from larder.llm.corpus import workspace
 from larder.llm.encoding import Encoder
@@ -27,7 +28,7 @@ SEQUENCE_LENGTH = 2048
 TOKENS_PER_FILE = 2**25
 
 # Tasks and batches are large, because a word has to be encoded only once in each task.
-DOCUMENTS_PER_TASK = 50_000
+TEXT_BYTES_PER_TASK = 2**27
 ENCODER_BATCH_BYTES = 2**22
 
 FILE_SCHEMA = "file string, n_documents long, n_tokens long"
@@ -42,15 +43,21 @@ def write(
     order: Sequence[Column] = (),
     sequence_length: int = SEQUENCE_LENGTH,
     tokens_per_file: int = TOKENS_PER_FILE,
+    bytes_per_task: int = TEXT_BYTES_PER_TASK,
 ) -> DataFrame:
     """Store every row of `docs` (doc_id, text) in a new `folder`, and return the manifest.
 
     Each document is followed by `end_id`, which is all that a null or empty text gives. Documents
     come in `order`, then by doc_id with nulls last, then by a hash of their text; a repeated row is
     stored each time. A file ends with the first document that takes it to `tokens_per_file`.
+
+    There is a task for each `bytes_per_task` of text, and one for each core at least. A folder that
+    already holds a store is refused before anything is read or written.
     """
     spark = docs.sparkSession
     folder = files.absolute(spark, folder)
+    if files.exists(spark, f"{folder}/manifest"):
+        raise InputError(f"{folder} already holds a token store")
     definition = spark.sparkContext.broadcast(tokenizer_json)
     schema = batches.arrow_schema(FILE_SCHEMA)
 
@@ -71,8 +78,7 @@ def write(
         pa.default_memory_pool().release_unused()
 
     keys = [*order, F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    by_size = min(docs.count() // DOCUMENTS_PER_TASK, MAX_PARTITIONS)
-    ranges = docs.repartitionByRange(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    ranges = docs.repartitionByRange(_task_count(docs, bytes_per_task), *keys)
     texts = ranges.sortWithinPartitions(*keys).select(F.col("doc_id").cast("long"), "text")
     with workspace(spark, "token-store") as scratch:
         written = scratch.write(texts.mapInArrow(write_range, FILE_SCHEMA))
@@ -99,6 +105,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return batches.map_batches(spread, _stored_documents, DOCUMENT_SCHEMA)
 
 
+def _task_count(docs: DataFrame, bytes_per_task: int) -> int:
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + batches.ROW_BYTES
+    by_size = -(-(docs.agg(F.sum(row_bytes)).first()[0] or 0) // bytes_per_task)
+    return max(min(by_size, MAX_PARTITIONS), docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _encoded(rows: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Documents]:
     for batch in batches.bounded(rows, ENCODER_BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])

@@ -8,10 +8,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from larder.errors import InputError
 from larder.llm import jobs, token_store
 from larder.llm.encoding import Encoder, read_tokenizer
 from larder.llm.sequence_files import SequenceFile
@@ -85,8 +85,16 @@ def test_sequences_and_masks_are_views_of_the_mapped_file(spark, tmp_path, defin
 def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, tmp_path, definition):
     assert token_store.write(documents(spark, []), str(tmp_path), definition, 1).isEmpty()
     assert token_store.read_documents(spark, str(tmp_path)).isEmpty()
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        token_store.write(documents(spark, []), str(tmp_path), definition, 1)
+    with pytest.raises(InputError, match="already holds"):
+        token_store.write(documents(spark, ["more"]), str(tmp_path), definition, 1)
+    assert not list(tmp_path.rglob("*.arrows"))
+
+
+def test_few_long_documents_get_as_many_tasks_as_their_bytes_call_for(spark, tmp_path, definition):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    books = documents(spark, ["word " * 20_000] * tasks)
+    files = token_store.write(books, str(tmp_path), definition, 1, bytes_per_task=101_000)
+    assert bag(files["n_documents", "n_tokens"]) == {(1, 20_001): tasks}
 
 
 def test_the_index_of_the_sample_equals_plain_encoding(spark, sample_tables, definition):
