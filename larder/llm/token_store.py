@@ -51,7 +51,7 @@ def write(
     come in `order`, then by doc_id with nulls last, then by a hash of their text; a repeated row is
     stored each time. A file ends with the first document that takes it to `tokens_per_file`.
 
-    There is a task for each `bytes_per_task` of text, and one for each core at least. A folder that
+    A task takes about `bytes_per_task` of text, or less so that every core has one. A folder that
     already holds a store is refused before anything is read or written.
     """
     spark = docs.sparkSession
@@ -106,9 +106,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _task_count(docs: DataFrame, bytes_per_task: int) -> int:
+    """A multiple of the cores: tasks are long, so a few left over would keep the rest waiting."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + batches.ROW_BYTES
-    by_size = -(-(docs.agg(F.sum(row_bytes)).first()[0] or 0) // bytes_per_task)
-    return max(min(by_size, MAX_PARTITIONS), docs.sparkSession.sparkContext.defaultParallelism)
+    waves = round((docs.agg(F.sum(row_bytes)).first()[0] or 0) / bytes_per_task / cores)
+    return min(max(waves, 1) * cores, MAX_PARTITIONS)
 
 
 def _encoded(rows: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Documents]:

@@ -91,7 +91,7 @@ def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, tmp
 
 
 def test_few_long_documents_get_as_many_tasks_as_their_bytes_call_for(spark, tmp_path, definition):
-    tasks = spark.sparkContext.defaultParallelism + 4
+    tasks = spark.sparkContext.defaultParallelism * 2
     books = documents(spark, ["word " * 20_000] * tasks)
     files = token_store.write(books, str(tmp_path), definition, 1, bytes_per_task=101_000)
     assert bag(files["n_documents", "n_tokens"]) == {(1, 20_001): tasks}
