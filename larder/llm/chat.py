@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import batches
-from larder.llm.template_syntax import TemplateError
+from larder.llm.template_syntax import RefusedInput, TemplateError
 from larder.llm.templates import compile_template
 from larder.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ SAMPLE_TURNS = 10_000
 SAMPLE_CHARS = 2**23
 
 SAMPLE_SCHEMA = """conv_id long, block long, part int, n_turns long, formatted string,
-    loss_spans array<struct<start long, end long>>"""
+    loss_spans array<struct<start long, end long>>, refusal string"""
 
 
 class ChatFormat(NamedTuple):
@@ -69,7 +69,7 @@ def format_conversations(
     sample_turns: int = SAMPLE_TURNS,
     sample_chars: int = SAMPLE_CHARS,
 ) -> DataFrame:
-    """conv_id, block, part, n_turns, formatted and loss_spans from (conv_id, turn, role, text).
+    """conv_id, block, part, n_turns, formatted, loss_spans, refusal of (conv_id, turn, role, text).
 
     loss_spans are the code points of the template's generation blocks, from 0 and without their
     end. Rows follow their turn, with nulls last, and then their role and text. A null role or text
@@ -78,6 +78,9 @@ def format_conversations(
     A conversation is one sample, with block and part 0, unless it exceeds `sample_turns` or
     `sample_chars`. Then it is cut between turns into samples that follow (block, part); its blocks
     go to different tasks, and no task holds more than one sample of it at a time.
+
+    Where the template calls raise_exception, refusal holds its reason, and formatted and loss_spans
+    are null. So one conversation with its roles out of order does not stop the job.
     """
     render = compile_template(chat_format.template, ["messages"], chat_format.constants)
     breaks = _escape_pattern(chat_format.control_strings)
@@ -87,9 +90,13 @@ def format_conversations(
         ready, size = [], 0
         for name, said in _samples(rows, sample_turns, sample_chars):
             escaped = ([breaks.sub(r"\g<0>\\", value) for value in turn] for turn in said)
-            text, spans = render({"messages": [{"role": x, "content": y} for x, y in escaped]})
-            ready.append((*name, len(said), text, spans))
-            size += len(text) + batches.ROW_BYTES
+            messages = [{"role": role, "content": text} for role, text in escaped]
+            try:
+                text, spans, refusal = *render({"messages": messages}), None
+            except RefusedInput as reason:
+                text, spans, refusal = None, None, str(reason)
+            ready.append((*name, len(said), text, spans, refusal))
+            size += len(text or "") + batches.ROW_BYTES
             if size >= batches.BATCH_BYTES:
                 yield batches.batch_of(list(zip(*ready)), schema)
                 ready, size = [], 0

@@ -3,19 +3,21 @@
     {{ expression }}                              output
     {% for name in expression %} {% endfor %}     with loop.index0, loop.first and loop.last
     {% if e %} {% elif e %} {% else %} {% endif %}
+    {% set name = expression %}                   inside a loop, for that turn of it only
     {% generation %} {% endgeneration %}          output that a model is trained to produce
     {# comment #}
 
 A minus sign inside a tag's braces strips the white space on that side. Expressions are a small
 part of Python's: literals, lists, names, fields, indexes and slices, comparisons, and, or, not,
-+, -, % on numbers, conditionals, and calls of `FUNCTIONS`. There is nothing else, so a template
-can reach neither an object's attributes nor anything that it was not given.
++, -, % on numbers, conditionals, `is none`, `is defined`, and `FUNCTIONS`, as in `trim(x)` or
+`x | trim`. There is nothing else, so a template can reach neither an object's attributes nor
+anything that it was not given.
 """
 
 import ast
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, NoReturn
 
 from larder.errors import InputError
 
@@ -25,7 +27,9 @@ TAG = re.compile(
     re.DOTALL,
 )
 
-FUNCTIONS = {"trim": str.strip, "lower": str.lower, "upper": str.upper, "length": len}
+STRING_OR_FILTER = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\|\s*(?P<filter>\w+)""")
+
+LITERALS = {"true": True, "false": False, "none": None}
 
 ALLOWED_SYNTAX = (
     *(ast.Constant, ast.List, ast.Name, ast.Attribute, ast.Subscript, ast.Slice, ast.Call),
@@ -39,6 +43,24 @@ class TemplateError(InputError):
     """A template is malformed, or asks for something that it may not have."""
 
 
+class RefusedInput(InputError):
+    """A template called raise_exception on what it was given to render."""
+
+
+def _refuse(reason: str) -> NoReturn:
+    raise RefusedInput(reason)
+
+
+FUNCTIONS = {
+    "trim": str.strip,
+    "lower": str.lower,
+    "upper": str.upper,
+    "capitalize": str.capitalize,
+    "length": len,
+    "raise_exception": _refuse,
+}
+
+
 class Output(NamedTuple):
     value: ast.expr
 
@@ -59,7 +81,12 @@ class Generation(NamedTuple):
     body: list
 
 
-Node = Output | Loop | Choice | Generation
+class Assignment(NamedTuple):
+    name: str
+    value: ast.expr
+
+
+Node = Output | Loop | Choice | Generation | Assignment
 
 
 def parse(source: str) -> list[Node]:
@@ -100,6 +127,8 @@ def _block(tokens: Iterator[tuple[str, str]], *endings: str) -> tuple[list[Node]
             nodes.append(Generation(_block(tokens, "endgeneration")[0]))
         elif keyword == "for" and (head := re.fullmatch(r"(\w+)\s+in\s(.+)", code, re.DOTALL)):
             nodes.append(Loop(head[1], _expression(head[2]), _block(tokens, "endfor")[0]))
+        elif keyword == "set" and (head := re.fullmatch(r"(\w+)\s*=(.+)", code, re.DOTALL)):
+            nodes.append(Assignment(head[1], _expression(head[2])))
         else:
             raise TemplateError(f"unexpected tag: {keyword} {code}")
     if endings:
@@ -116,7 +145,8 @@ def _choice(test: str, tokens: Iterator[tuple[str, str]]) -> Choice:
 
 def _expression(code: str) -> ast.expr:
     try:
-        tree = ast.parse(f"({code})", mode="eval").body
+        python = STRING_OR_FILTER.sub(_as_python, code)
+        tree = _Shorthands().visit(ast.parse(f"({python})", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"cannot read {code!r}") from error
     for node in ast.walk(tree):
@@ -125,3 +155,25 @@ def _expression(code: str) -> ast.expr:
         if isinstance(node, ast.Call) and getattr(node.func, "id", None) not in FUNCTIONS:
             raise TemplateError(f"only {', '.join(FUNCTIONS)} can be called, not {code!r}")
     return tree
+
+
+def _as_python(found: re.Match) -> str:
+    """A filter binds as tightly as a method call, and a string may run over several lines."""
+    return f" .{found['filter']}()" if found["filter"] else found[0].replace("\n", r"\n")
+
+
+class _Shorthands(ast.NodeTransformer):
+    """Spells filters, tests and lower-case literals out as calls, comparisons and constants."""
+
+    def visit(self, node: ast.AST) -> ast.AST:
+        match node:
+            case ast.Name(name) if name in LITERALS:
+                return ast.Constant(LITERALS[name])
+            case ast.Call(ast.Attribute(value, name), [], []):
+                return ast.Call(ast.Name(name, ast.Load()), [self.visit(value)], [])
+            case ast.Compare(value, [ast.Is() | ast.IsNot() as kind], [ast.Name(test)]):
+                if test in ("none", "defined"):
+                    is_none = (test == "none") == isinstance(kind, ast.Is)
+                    comparison = ast.Eq() if is_none else ast.NotEq()
+                    return ast.Compare(self.visit(value), [comparison], [ast.Constant(None)])
+        return self.generic_visit(node)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from larder.llm.template_syntax import (
     FUNCTIONS,
+    Assignment,
     Choice,
     Generation,
     Loop,
@@ -54,13 +55,17 @@ def compile_template(
     """A function that renders the template for values of `variables`.
 
     Malformed tags, forbidden syntax and unknown names are refused here, before any data is read.
-    A field that a value lacks is None, and None is rendered as nothing.
+    A field that a value lacks is None, as is a name that is not set yet, and None is rendered as
+    nothing. Rendering raises `RefusedInput` where the template calls raise_exception.
     """
-    run = _statements(fold(parse(source), constants), frozenset(variables))
+    nodes = parse(source)
+    initial = {name: constants.get(name) for name in _assigned_names(nodes)}
+    fixed = {name: value for name, value in constants.items() if name not in initial}
+    run = _statements(fold(nodes, fixed), frozenset([*variables, *initial]))
 
     def render(scope: Scope) -> Rendering:
         page = _Page()
-        run(scope, page)
+        run({**initial, **scope}, page)
         return Rendering("".join(page.parts), page.spans)
 
     return render
@@ -80,6 +85,17 @@ def fold(nodes: list[Node], constants: Scope) -> list[Node]:
     return folded
 
 
+def _assigned_names(nodes: list[Node]) -> Iterator[str]:
+    for node in nodes:
+        match node:
+            case Assignment(name):
+                yield name
+            case Generation(body) | Loop(body=body):
+                yield from _assigned_names(body)
+            case Choice(_, body, otherwise):
+                yield from _assigned_names(body + otherwise)
+
+
 def _fold_node(node: Node, constants: Scope) -> Iterator[Node]:
     def folded(expression: ast.expr) -> ast.expr:
         return _ConstantFolder(constants).visit(copy.deepcopy(expression))
@@ -87,6 +103,8 @@ def _fold_node(node: Node, constants: Scope) -> Iterator[Node]:
     match node:
         case Output(value):
             yield Output(folded(value))
+        case Assignment(name, value):
+            yield Assignment(name, folded(value))
         case Generation(body):
             yield Generation(fold(body, constants))
         case Loop(name, items, body):
@@ -107,7 +125,7 @@ class _ConstantFolder(ast.NodeTransformer):
         if isinstance(node, ast.expr):
             names = {part.id for part in ast.walk(node) if isinstance(part, ast.Name)}
             called = {part.func.id for part in ast.walk(node) if isinstance(part, ast.Call)}
-            if names - called <= self._constants.keys():
+            if names - called <= self._constants.keys() and "raise_exception" not in called:
                 return ast.Constant(_value(node, self._constants.keys())(self._constants))
         return self.generic_visit(node)
 
@@ -133,6 +151,9 @@ def _statement(node: Node, names: frozenset[str]) -> Callable[[Scope, _Page], No
     match node:
         case Output(expression):
             return _output(_value(expression, names))
+        case Assignment(name, expression):
+            value = _value(expression, names)
+            return lambda scope, page: scope.update({name: value(scope)})
         case Generation(body):
             return _generation(_statements(body, names))
         case Loop(name, items, body):

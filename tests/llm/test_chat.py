@@ -40,6 +40,11 @@ def read_back(samples):
         ("{% for n in [5, 7, 9] %}{{ n - loop.index0 % 2 }}{% endfor %}", "569"),
         ("{% if not messages %}a{% elif 'x' in ['x'] and messages %}b{% else %}c{% endif %}", "b"),
         ("{{ messages[0].name or 'nobody' }}", "nobody"),
+        ("{{ 'a | b' + messages[0].content | trim | upper + ' c\nd' }}", "a | bHI c\nd"),
+        ("{{ messages[0].name is defined }} {{ messages is not none and true }}", "False True"),
+        ("{% if messages %}{% set rest = messages[1:] %}{% endif %}{{ rest | length }}", "1"),
+        ("{% set n = 1 %}{% for m in 'ab' %}{% set n = n + 1 %}{{ n }}{% endfor %}{{ n }}", "221"),
+        ("{% if sign is not defined %}{% set sign = '>' %}{% endif %}{{ sign }}", ">"),
         ("{{ messages.__class__ }}{{ messages[0].role.__len__ }}{{ messages[0].keys }}", ""),
     ],
 )
@@ -57,6 +62,10 @@ def test_the_language(source, text):
         "{{ 'a' * 10 ** 10 }}",
         "{{ f'{messages}' }}",
         "{{ unknown }}",
+        "{{ messages | __class__ }}",
+        "{{ messages.clear() }}",
+        "{{ messages is callable }}",
+        "{% set messages[0].role = 'x' %}",
         "{{ 1 + }}",
         "{{ 1",
         "{% include 'x' %}",
@@ -78,6 +87,21 @@ def test_constants_are_folded_and_settled_branches_vanish():
     assert render("{% for x in [1] %}{{ x }}{% endfor %}{{ x }}", x=2).text == "12"
 
 
+def test_a_constant_that_the_template_sets_starts_afresh_in_every_rendering():
+    source = "{% if messages %}{% set sign = sign + '!' %}{% endif %}{{ sign }}"
+    compiled = compile_template(source, ["messages"], {"sign": ">"})
+    texts = [compiled({"messages": messages}).text for messages in (MESSAGES, [], MESSAGES)]
+    assert texts == [">!", ">", ">!"]
+
+
+def test_a_conversation_that_the_template_refuses_is_kept_with_the_reason(spark):
+    check = "{% if messages[0].role != 'user' %}{{ raise_exception('user first') }}{% endif %}"
+    strict = chat.TAGGED_TURNS._replace(template=check + "{{ messages[0].content }}")
+    turns = frame(spark, TURNS, [(1, 0, "user", "hi"), (2, 0, "assistant", "hello")])
+    samples = chat.format_conversations(turns, strict).select("conv_id", "formatted", "refusal")
+    assert sorted(samples.collect()) == [(1, "hi", None), (2, None, "user first")]
+
+
 def test_generation_blocks_are_marked_in_code_points():
     inner = "{% generation %}{{ messages[1].content }}{% endgeneration %}"
     outer = "{% generation %}a" + inner + "{% endgeneration %}"
