@@ -6,9 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions import time
 from larder.functions.measures import summed
+from larder.incremental.orders import apply_load
 from larder.layers import kpis, silver, star
 from larder.layers.tables import Tables
 from larder.operators.pruning import near_keys
+from larder.sources.parquet import source_path
+from larder.storage import files
 from larder.storage.warehouse import Warehouse
 from larder.streaming import batches
 from larder.streaming.batches import Landing
@@ -24,8 +27,8 @@ QUALITY_TABLE = "live_line_quality"
 def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
     """Turn line events into fact rows, each event once.
 
-    Events with a null id or without an order are set aside with the reason. Those without an order
-    are tried again whenever the job is started.
+    Events with a null id or without an order are set aside with the reason. Each start first merges
+    the order feed of the source folder, if there is one, and tries those without an order again.
     """
     reason = F.when(silver.filled("order_id", "product_id"), "no_order").otherwise("null_id")
 
@@ -38,6 +41,7 @@ def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
             unplaced = events.join(placed, "event_id", "left_anti").withColumn("reason", reason)
             batches.append_once(warehouse.table(SET_ASIDE_TABLE), unplaced)
 
+    _merge_order_feed(tables)
     _place_waiting_lines(tables)
     events = batches.first_deliveries(landing.read(tables.spark, "line_feed"))
     return batches.start(FACT_TABLE, events, store, tables.warehouse, landing)
@@ -110,6 +114,13 @@ def _fact_rows(tables: Tables, lines: DataFrame, *extra_columns: str) -> DataFra
     return star.fact_order_lines(lines, orders, *extra_columns)
 
 
+def _merge_order_feed(tables: Tables) -> None:
+    if files.exists(tables.spark, source_path(tables.data_dir, "order_feed")):
+        changes = tables.source("order_feed")
+        if not changes.isEmpty():
+            apply_load(tables, changes)
+
+
 def _place_waiting_lines(tables: Tables) -> None:
     """Move the lines whose order has arrived since to the fact. This is safe to repeat."""
     fact, set_aside = map(tables.warehouse.table, (FACT_TABLE, SET_ASIDE_TABLE))

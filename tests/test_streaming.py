@@ -93,6 +93,20 @@ def test_each_event_becomes_fact_rows_or_is_set_aside_once(tables, land):
     assert bag(set_aside) == bag([(4, "no_order"), (5, "null_id")])
 
 
+def test_the_line_stream_merges_the_order_feed_of_its_sources(spark, tmp_path, warehouse, land):
+    data_dir = write_sources(
+        tmp_path / "sources",
+        raw_orders=[order(1, "ann"), order(2, "bob")],
+        order_feed=[change(1, "insert", order(9, "cy"), 0), change(2, "delete", order(2), 0)],
+    )
+    landing = land(line_feed=[[event(number, line(number, "tea")) for number in (1, 2, 9)]])
+    for _ in range(2):
+        stream = lines.stream_fact_order_lines(Tables(spark, data_dir, warehouse), landing)
+        stream.awaitTermination()
+        fact = warehouse.read(lines.FACT_TABLE).select("event_id", "user_id")
+        assert bag(fact) == bag([(1, "ann"), (9, "cy")])
+
+
 def test_a_running_stream_sees_orders_that_are_merged_later(spark, tables, land):
     landing = replace(land(line_feed=[[event(1, line(1, "tea"))]]), every="1 second")
     stream = lines.stream_fact_order_lines(tables, landing)
