@@ -16,6 +16,13 @@ from larder.llm import arrays, batches
 ENCODED_BYTES_PER_CALL = 2**16
 MAX_REMEMBERED_WORDS = 2_000_000
 
+# The library has a fixed cost for each text, so new words go in together, with a rare one between.
+WORDS_PER_TEXT = 256
+SEPARATOR = "\x01"
+
+ID_LIST = pa.list_(pa.uint32())
+KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": ID_LIST})
+
 # Steps that never let one word affect another, and steps that cut at white space and drop it.
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -60,48 +67,54 @@ class Encoder:
         self._tokenizer.no_padding()
         self.by_words = _treats_words_alone(json.loads(tokenizer_json))
         self.highest_id = max(self._tokenizer.get_vocab().values())
+        self._separator = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self._max_words = max_words
-        self._forget()
+        self._known = KNOWN_WORDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text has none."""
         if not self.by_words:
-            return self._encode_each(texts.fill_null(""))
-        words, offsets = batches.flat_values(pc.ascii_split_whitespace(texts))
+            ids, offsets = batches.flat_values(self._encode_each(texts.fill_null("")))
+            return ids.to_numpy(), offsets
+        words, word_offsets = batches.flat_values(pc.ascii_split_whitespace(texts))
         words = words.dictionary_encode()
-        known = self._remember(words.dictionary.cast(pa.large_string()))
-        starts, sizes = self._offsets[known], self._offsets[known + 1] - self._offsets[known]
-        starts, sizes = (column[words.indices.to_numpy()] for column in (starts, sizes))
-        return self._ids[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)[offsets]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The index of each distinct word among the remembered ones, after adding the new."""
-        if len(self._words) > self._max_words:
-            self._forget()
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        index = np.full(len(words), -1)
-        index[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(index < 0)
-        index[index < 0] = len(self._words) + np.arange(len(new))
-
-        ids, offsets = self._encode_each(new)
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        self._words = pa.concat_arrays([self._words, new])
-        return index
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        ids = self._ids_of(words.dictionary.cast(pa.string())).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets].astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New words become a chunk of their own, so none is copied."""
+        if self._known.num_rows > self._max_words:
+            self._known = KNOWN_WORDS.empty_table()
+        places = pc.index_in(self._known["word"], words)
+        recalled = self._known["ids"].filter(places.is_valid())
+        source = np.full(len(words), -1)
+        source[places.drop_null().to_numpy()] = np.arange(len(recalled))
+
+        new_words = words.filter(source < 0)
+        starts = range(0, len(new_words), WORDS_PER_TEXT)
+        parts = (self._encode_together(new_words[at : at + WORDS_PER_TEXT]) for at in starts)
+        new_ids = pa.concat_arrays([pa.array([], ID_LIST), *parts])
+        source[source < 0] = len(recalled) + np.arange(len(new_words))
+        self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], KNOWN_WORDS)])
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(source)
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """`_encode_each` as one text, unless the separator's id fails to tell the words apart."""
+        text = f" {SEPARATOR} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else ()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return batches.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], ID_LIST)]
         for rows in arrays.slices(pc.binary_length(texts).to_numpy(), ENCODED_BYTES_PER_CALL):
-            some = texts[rows].tolist()
+            some = texts[rows].to_numpy(zero_copy_only=False).tolist()
             found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], parts[0].type))
-        ids, offsets = batches.flat_values(pa.concat_arrays(parts))
-        return ids.to_numpy(), offsets
+            parts.append(pa.array([encoding.ids for encoding in found], ID_LIST))
+        return pa.concat_arrays(parts)
 
 
 def _treats_words_alone(tokenizer: dict) -> bool:

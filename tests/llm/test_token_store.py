@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from larder.errors import InputError
 from larder.llm import jobs, token_store
-from larder.llm.encoding import Encoder, read_tokenizer
+from larder.llm.encoding import SEPARATOR, Encoder, read_tokenizer
 from larder.llm.sequence_files import SequenceFile
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import bag
@@ -35,6 +35,7 @@ def plain_ids(definition: str, texts: list) -> list[list[int]]:
 def test_the_encoder_gives_the_ids_of_whole_texts_whatever_it_remembers(name):
     rng = random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices(PIECES, k=rng.randint(1, 30))) for _ in range(3000)]
+    texts += [f"a {SEPARATOR} b{SEPARATOR} {SEPARATOR * 2}c"] * 400
     encoder, found = Encoder(read_tokenizer(name), max_words=1500), []
     for start in range(0, len(texts), 200):
         ids, offsets = encoder.encode(pa.array(texts[start : start + 200], pa.string()))
