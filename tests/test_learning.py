@@ -1,6 +1,8 @@
 """The learned jobs beat simple baselines on held-out answers, and never see a row's own answer."""
 
-from collections import defaultdict
+import math
+import random
+from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
@@ -233,6 +235,63 @@ def test_products_that_share_company_or_a_name_come_before_best_sellers(spark):
     }
 
 
+def plain_substitutes(names, aisle, baskets, size):
+    """(product, place, substitute): score, from scoring every pair of every aisle."""
+    anywhere = Counter(word for words in names.values() for word in words)
+    here = Counter((word, aisle[item]) for item, words in names.items() for word in words)
+    sales = Counter(item for basket in baskets for item in basket)
+    visits, met = Counter(), defaultdict(Counter)
+    for basket in baskets:
+        visited = {aisle[item] for item in basket}
+        visits.update(visited)
+        for item in basket:
+            met[item].update(visited - {aisle[item]})
+
+    def name(item):
+        return {word: (here[word, aisle[item]] - 1) / anywhere[word] for word in names[item]}
+
+    def context(item):
+        return {other: times / math.sqrt(visits[other]) for other, times in met[item].items()}
+
+    def cosine(one, other):
+        lengths = math.hypot(*one.values()) * math.hypot(*other.values())
+        return sum(one[key] * other.get(key, 0) for key in one) / (lengths or 1)
+
+    def score(*pair):
+        trust = math.prod(sales[x] / (sales[x] + substitutes.CONTEXT_DAMPING) for x in pair) ** 0.5
+        matches = cosine(*map(name, pair)), trust * cosine(*map(context, pair))
+        return sum(round(match, 6) for match in matches) / 2
+
+    lists = {}
+    for item in names:
+        others = (other for other in names if other != item and aisle[other] == aisle[item])
+        best = sorted((-score(item, other), -sales[other], other) for other in others)[:size]
+        lists |= {(item, place, row[2]): -row[0] for place, row in enumerate(best, 1)}
+    return lists
+
+
+@pytest.mark.parametrize("size", [5, 12])
+def test_substitutes_are_the_best_of_the_whole_aisle(spark, size):
+    rng = random.Random(1)
+    shelves = ["pasta"] * 230 + ["deli"] * 40 + ["tea", "jam", "soap"] * 4
+    aisle = {f"item {number}": shelf for number, shelf in enumerate(shelves)}
+    words = ["penne", "fusilli", "whole", "organic", "large"]
+    names = {item: rng.sample(words, rng.randrange(4)) for item in aisle}
+    chances = [10 if shelf != "pasta" else 1 for shelf in shelves]
+    baskets = [set(rng.choices(list(aisle), chances, k=5)) for _ in range(400)]
+    lines = [line(number, item) for number, basket in enumerate(baskets) for item in basket]
+    catalogue = [product(item, " ".join(names[item]), aisle[item]) for item in aisle]
+
+    found = substitutes.suggest(
+        Baskets.of(frame(spark, "raw_order_products_prior", lines)),
+        frame(spark, "raw_products", catalogue),
+        size,
+    ).collect()
+    expected = plain_substitutes(names, aisle, baskets, size)
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert {row[:3]: row.score for row in found} == pytest.approx(expected)
+
+
 def test_substitutes_name_more_accepted_replacements_than_best_sellers_do(spark, larger_tables):
     offers = f"'{larger_tables}/replacement_offers.parquet'"
     accepted = f"SELECT product_id, substitute_id FROM {offers} WHERE accepted = 1"
