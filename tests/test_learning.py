@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -162,6 +162,26 @@ def test_a_strong_rule_finds_what_best_sellers_miss(spark, tmp_path):
     assert report == {"tested_customers": 1, "hits": 1, "best_seller_hits": 0}
 
 
+@pytest.mark.parametrize("bulk_lines", [250, 600])
+def test_rules_count_every_pair_of_a_bulk_order(spark, bulk_lines):
+    shared = [f"shared {number}" for number in range(30)]
+    baskets = [[*shared, *(f"{key} {n}" for n in range(bulk_lines - 30))] for key in "abc"]
+    # Tea and jam have a lift of exactly 2, whatever lines repeat. Milk is too common for any rule.
+    baskets += [["tea", "tea", "jam", "milk"]] * 6 + [["milk", *shared[:2]]] * 3
+    lines = [(str(key), str(key), item) for key, basket in enumerate(baskets) for item in basket]
+    fact = frame(spark, "order_id string, user_id string, product_id string", lines)
+    model = Recommender.fit(fact)
+
+    orders = sets_by_key((item, key) for key, _, item in lines)
+    rank = dict(model.products["product_id", "rank"].collect())
+    expected = []
+    for one, other in [*permutations(shared, 2), *permutations(["tea", "jam"])]:
+        together = len(orders[one] & orders[other])
+        lift = together * len(baskets) / (len(orders[one]) * len(orders[other]))
+        expected.append((rank[one], rank[other], together / (len(orders[one]) + 10), lift))
+    assert bag(model.rules) == bag(expected)
+
+
 def test_the_balance_is_chosen_without_the_customers_that_it_is_reported_on(spark):
     staples = [f"staple {number}" for number in range(10)]
     baskets = [staples] * 60 + [["tea", "jam"]] * 8 + [["tea"]] * 12
