@@ -4,7 +4,8 @@ Each is a variable-order Markov model: a context is kept only if it was seen oft
 character's chance after a context is smoothed towards its chance after the next shorter one, the
 more so the more kinds of characters have followed that context (Witten and Bell, 1991).
 
-Strings must be printable ASCII. That bounds the model by the alphabet, whatever the data.
+Strings may hold any character but BEFORE and AFTER, which mark their ends. The counts are
+distributed tables, so the alphabet needs no bound.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from larder.operators.joins import lookup
 from larder.storage.scratch import materialize
 
 BEFORE, AFTER = "\x02", "\x03"
+# Before any counts, both models give every character a chance of one in this many.
 SYMBOLS = 96
 SIDES = ("rejected", "accepted")
 
@@ -78,7 +80,9 @@ def train(examples: DataFrame, order: int, min_context_count: int) -> ModelPair:
 def _grams(order: int) -> Column:
     """Every character of the column `string`, and its end, with the `order` before it."""
     padded = F.concat(F.lit(BEFORE * order), "string", F.lit(AFTER))
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))"))).alias("gram")
+    # The last dot steps over a whole character; an empty match would split a surrogate pair.
+    pattern = f"(?s)(?=(.{{{order + 1}}}))."
+    return F.explode(F.regexp_extract_all(padded, F.lit(pattern))).alias("gram")
 
 
 def _suffixes(grams: DataFrame, order: int) -> DataFrame:

@@ -113,6 +113,8 @@ def _lower_case(text: Column) -> Column:
 
 
 def _spelling(url: Column) -> Column:
-    """A URL in lower case, with 0 for each digit and a space for all but printable ASCII."""
-    printable = F.regexp_replace(F.coalesce(url, F.lit("")), "[^ -~]", " ")
-    return F.translate(_lower_case(printable), "123456789", "0" * 9)
+    """A URL with A to Z in lower case, and the models' two end marks percent-encoded."""
+    spelling = _lower_case(F.coalesce(url, F.lit("")))
+    for mark in (markov.BEFORE, markov.AFTER):
+        spelling = F.replace(spelling, F.lit(mark), F.lit(f"%{ord(mark):02x}"))
+    return spelling

@@ -68,6 +68,32 @@ def test_scores_equal_a_plain_smoothed_markov_model(spark):
         assert found[string] == pytest.approx((rejected - accepted) / (len(string) + 1), abs=1e-5)
 
 
+def test_line_breaks_and_characters_of_any_script_are_one_symbol_each(spark):
+    examples = [("жук\n𠮷a", True), ("𠮷𠮷ж\u2028", True), ("猫a\r🍵", False), ("🍵猫к", False)]
+    strings = ["𠮷", "ж🍵\n猫", *(text for text, _ in examples)]
+    models = markov.train(frame(spark, "string string, rejected boolean", examples), 3, 2)
+    found = dict(models.score(frame(spark, "string string", zip(strings))).collect())
+    for string in strings:
+        rejected, accepted = (log_likelihood(string, examples, side, 3) for side in (True, False))
+        assert found[string] == pytest.approx((rejected - accepted) / (len(string) + 1), abs=1e-5)
+
+
+# Made-up sites, which differ only in letters beyond ASCII or in digits.
+@pytest.mark.parametrize(
+    ("bad", "good"),
+    [("жук.test", "кот.test"), ("192.0.2.77", "192.0.2.15"), ("a.test/18", "a.test/42")],
+    ids=["letters", "host digits", "path digits"],
+)
+def test_urls_are_told_apart_by_any_letter_or_digit(spark, bad, good):
+    sites = {bad: "block", good: "allow"}
+    paths = [first + second for first in "abcd" for second in "efgh"]
+    known = [(f"http://{site}/{path}", sites[site]) for site in sites for path in paths]
+    model = urls.fit(frame(spark, "url string, verdict string", known))
+    pages = frame(spark, PAGES, enumerate(f"http://{site}/ha" for site in sites))
+    judged = urls.judge(pages, [], model)
+    assert dict(judged["page_id", "verdict"].collect()) == {0: "block", 1: "allow"}
+
+
 def test_unseen_hosts_are_judged_by_their_likeness_but_rules_come_first(spark):
     rng = random.Random(2)
 
