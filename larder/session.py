@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An order line compresses to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
 }
 
 # Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.

@@ -39,12 +39,13 @@ def stream_cart_checkout_match(tables: Tables, landing: Landing) -> StreamingQue
 def _match(additions: DataFrame, checkouts: DataFrame, how: str = "left") -> DataFrame:
     """Join additions to the checkouts of their order from 0 to 3,600 seconds later.
 
-    The hour is part of the join key, so a busy order meets only its checkouts of that time.
+    The hour is part of the join key, so a busy order meets only its checkouts of that time. Both
+    sides grow with the feeds, so they are merged and neither is broadcast.
     """
     hour = time.period_number("changed_at", MAX_WAIT)
     reach = checkouts.withColumn("hour", F.explode(F.array(hour - 1, hour)))
     return additions.join(
-        reach.withColumnRenamed("order_id", "checked_out"),
+        reach.withColumnRenamed("order_id", "checked_out").hint("merge"),
         (F.col("order_id") == F.col("checked_out"))
         & (time.period_number("added_at", MAX_WAIT) == F.col("hour"))
         & time.micros_between("added_at", "changed_at").between(0, MAX_WAIT),
