@@ -51,7 +51,10 @@ def report_highlights(
     def kpi_table(topic: str) -> tuple[str, DataFrame]:
         return topic, KPI_JOBS_BY_TOPIC[topic](spark, data_dir, tables.warehouse)
 
-    return highlights.leaders(dict(concurrently(spark, kpi_table, KPI_JOBS_BY_TOPIC)))
+    if tables.warehouse.table("gold_fact_order_lines").exists():
+        return highlights.leaders(dict(concurrently(spark, kpi_table, KPI_JOBS_BY_TOPIC)))
+    # Without summaries each table joins all orders, and side by side their broadcasts would add up.
+    return highlights.leaders(dict(map(kpi_table, KPI_JOBS_BY_TOPIC)))
 
 
 def sample_customers(

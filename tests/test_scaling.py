@@ -1,6 +1,9 @@
 """What the jobs may broadcast, shuffle and hold in one task. All rows are made up."""
 
+import threading
+
 from larder.streaming import checkouts
+from larder.validation import jobs as validation
 from tests.support import at, frame
 
 
@@ -14,3 +17,15 @@ def test_checkouts_are_never_broadcast(spark):
     matched = checkouts._match(additions, paid)
     assert "Broadcast" not in plan_of(matched)
     assert matched.dropna().count() == 1
+
+
+def test_highlights_join_the_sources_for_one_table_at_a_time(spark, empty_tables, monkeypatch):
+    threads = set()
+
+    def job(*_):
+        threads.add(threading.get_ident())
+        return frame(spark, "label string, total long", [("tea", 1)])
+
+    monkeypatch.setattr(validation, "KPI_JOBS_BY_TOPIC", {"product": job, "department": job})
+    assert validation.report_highlights(spark, empty_tables).count() == 2
+    assert threads == {threading.get_ident()}
