@@ -2,6 +2,7 @@
 
 import threading
 
+from larder.layers.tables import Tables
 from larder.streaming import checkouts
 from larder.validation import jobs as validation
 from tests.support import at, frame
@@ -29,3 +30,13 @@ def test_highlights_join_the_sources_for_one_table_at_a_time(spark, empty_tables
     monkeypatch.setattr(validation, "KPI_JOBS_BY_TOPIC", {"product": job, "department": job})
     assert validation.report_highlights(spark, empty_tables).count() == 2
     assert threads == {threading.get_ident()}
+
+
+def test_the_keys_of_a_large_load_are_not_broadcast(spark, empty_tables):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    table = Tables(session, empty_tables).warehouse.table("orders")
+    orders = session.range(1_000_000).selectExpr("string(id) AS order_id")
+    table.replace(orders)
+    table.upsert(orders, ["order_id"])
+    assert "Broadcast" not in plan_of(table.read())
