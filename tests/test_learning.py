@@ -312,6 +312,12 @@ def test_substitutes_are_the_best_of_the_whole_aisle(spark, size):
     assert {row[:3]: row.score for row in found} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("part_size", [3, 100])
+def test_substitutes_do_not_depend_on_how_an_aisle_is_dealt(spark, monkeypatch, part_size):
+    monkeypatch.setattr(substitutes, "PART_SIZE", part_size)
+    test_substitutes_are_the_best_of_the_whole_aisle(spark, 5)
+
+
 def test_substitutes_name_more_accepted_replacements_than_best_sellers_do(spark, larger_tables):
     offers = f"'{larger_tables}/replacement_offers.parquet'"
     accepted = f"SELECT product_id, substitute_id FROM {offers} WHERE accepted = 1"
