@@ -1,11 +1,17 @@
 """What the jobs may broadcast, shuffle and hold in one task. All rows are made up."""
 
+import random
 import threading
+from collections import Counter
+from itertools import combinations
+
+import pytest
 
 from larder.layers.tables import Tables
+from larder.operators import pairs
 from larder.streaming import checkouts
 from larder.validation import jobs as validation
-from tests.support import at, frame
+from tests.support import at, bag, frame
 
 
 def plan_of(rows):
@@ -40,3 +46,17 @@ def test_the_keys_of_a_large_load_are_not_broadcast(spark, empty_tables):
     table.replace(orders)
     table.upsert(orders, ["order_id"])
     assert "Broadcast" not in plan_of(table.read())
+
+
+@pytest.mark.parametrize("hashes", [50, 2**31 - 1])
+def test_pairs_are_exact_with_popular_items_and_clashing_hashes(spark, monkeypatch, hashes):
+    monkeypatch.setattr(pairs, "HASHED_NUMBERS", hashes)
+    monkeypatch.setattr(pairs, "POPULAR_ABOVE", 40)
+    rng, items = random.Random(3), [str(number) for number in range(60)]
+    chances = [1 / (rank + 1) for rank in range(60)]
+    groups = [rng.choices(items, chances, k=6) for _ in range(200)] + [items, items[::2]]
+    rows = [(number, item) for number, group in enumerate(groups) for item in group]
+    alone = Counter(item for group in groups for item in set(group))
+    shared = Counter(pair for group in groups for pair in combinations(sorted(set(group)), 2))
+    found = pairs.frequent_pairs(frame(spark, "group int, item string", rows), 3, 20)
+    assert bag(found) == bag((a, b, n, alone[a], alone[b]) for (a, b), n in shared.items() if n > 2)
