@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import bronze, silver, star
-from larder.session import JOB_SETTINGS, set_if_unset
-from larder.sources.parquet import read_source
+from larder.session import JOB_SETTINGS, set_if_unset, widen_shuffles
+from larder.sources.parquet import read_source, source_path
 from larder.storage.scratch import materialize
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
@@ -19,6 +19,8 @@ CLEANERS = {
     bronze.LINE_SOURCE: silver.clean_lines,
 }
 
+LARGE_SOURCES = ("orders", bronze.LINE_SOURCE)
+
 FEED_LINES = "silver_feed_lines"
 FILED_ORDERS = "silver_filed_orders"
 ORDER_LEDGER = "silver_order_changes"
@@ -50,11 +52,13 @@ class Tables:
     and in the end from the Parquet sources in `data_dir`. Without a warehouse, what the job
     stores goes to a new one in the cluster's shared folder.
 
-    Since a job's result is computed only later, the session keeps any `JOB_SETTINGS` it lacked.
+    Since a job's result is computed only later, the session keeps any `JOB_SETTINGS` it lacked,
+    and as many shuffle partitions as the sources need.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
         set_if_unset(spark, JOB_SETTINGS)
+        widen_shuffles(spark, _large_paths(data_dir))
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = warehouse or Warehouse.scratch(spark)
@@ -171,3 +175,11 @@ class Tables:
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         stored = self.warehouse.find(name)
         return derive() if stored is None else stored
+
+
+def _large_paths(data_dir: str) -> list[str]:
+    return [
+        source_path(data_dir, "line_feed"),
+        *(source_path(data_dir, f"raw_{source}") for source in LARGE_SOURCES),
+        *(bronze.csv_path(data_dir, source) for source in LARGE_SOURCES),
+    ]

@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An order line compresses to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Some million shuffled lines, which a task can sort or aggregate without spilling.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
 }
@@ -33,6 +35,8 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# Orders and lines pack far tighter: this much Parquet holds over a million lines.
+LINE_BYTES_PER_PARTITION = 8 * 2**20
 MIN_CLUSTER_PARTITIONS = 200
 # Beyond this, keeping track of the shuffle blocks costs more than spilling larger partitions.
 MAX_PARTITIONS = 200_000
@@ -100,6 +104,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widen_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Let shuffles start from enough partitions for the orders and lines in `paths`, if any.
+
+    The number is only ever raised, since adaptive execution merges what turns out small.
+    """
+    size = sum(files.size_in_bytes(spark, path) for path in paths if files.exists(spark, path))
+    needed = min(size // LINE_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS, str(needed))
+
+
 def size_shuffles(spark: SparkSession, path: str) -> None:
     """Give a session the `shuffle_settings` for the input in `path`, for all its later jobs."""
     set_if_unset(spark, shuffle_settings(spark, files.size_in_bytes(spark, path)))

@@ -9,9 +9,10 @@ import pytest
 
 from larder.layers.tables import Tables
 from larder.operators import pairs
+from larder.session import shuffle_partitions
 from larder.streaming import checkouts
 from larder.validation import jobs as validation
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, write_sources
 
 
 def plan_of(rows):
@@ -60,3 +61,13 @@ def test_pairs_are_exact_with_popular_items_and_clashing_hashes(spark, monkeypat
     shared = Counter(pair for group in groups for pair in combinations(sorted(set(group)), 2))
     found = pairs.frequent_pairs(frame(spark, "group int, item string", rows), 3, 20)
     assert bag(found) == bag((a, b, n, alone[a], alone[b]) for (a, b), n in shared.items() if n > 2)
+
+
+def test_shuffles_widen_with_the_lines_and_never_narrow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("larder.session.LINE_BYTES_PER_PARTITION", 1000)
+    session, widths = spark.newSession(), []
+    for count in (5000, 50_000, 10):
+        lines = [(str(number), "tea", 1, 0) for number in range(count)]
+        Tables(session, write_sources(tmp_path / str(count), raw_order_products_prior=lines))
+        widths.append(shuffle_partitions(session))
+    assert 5 * widths[0] < widths[1] == widths[2]
