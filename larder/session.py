@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An order line compresses to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Spark's 128 MB would be thirty million lines, whose partial aggregates a task has to spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Some million shuffled lines, which a task can sort or aggregate without spilling.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.

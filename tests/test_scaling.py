@@ -71,3 +71,12 @@ def test_shuffles_widen_with_the_lines_and_never_narrow(spark, tmp_path, monkeyp
         Tables(session, write_sources(tmp_path / str(count), raw_order_products_prior=lines))
         widths.append(shuffle_partitions(session))
     assert 5 * widths[0] < widths[1] == widths[2]
+
+
+def test_a_task_reads_a_bounded_share_of_the_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = session.range(700_000).selectExpr("sha2(string(id), 256) AS order_id")
+    lines.write.parquet(str(tmp_path / "raw_order_products_prior.parquet"))
+    assert Tables(session, str(tmp_path)).lines.rdd.getNumPartitions() > 2
