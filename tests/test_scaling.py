@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from larder.analytics import habits
 from larder.layers.tables import Tables
 from larder.operators import pairs
 from larder.session import shuffle_partitions
@@ -14,6 +15,19 @@ from larder.streaming import checkouts
 from larder.validation import jobs as validation
 from tests.support import at, bag, frame, write_sources
 
+FACT = """
+    order_id string, user_id string, order_number int, product_id string,
+    add_to_cart_order int, reordered int
+"""
+
+
+@pytest.fixture
+def fact(spark):
+    """Three visits of one customer, across the end of a block of order numbers."""
+    visits = {4095: ["tea", "jam"], 4096: ["tea", "honey", "soap"], 4097: ["tea"]}
+    rows = [(str(n), "ann", n, item, 1, 0) for n, items in visits.items() for item in items]
+    return frame(spark, FACT, rows)
+
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -80,3 +94,17 @@ def test_a_task_reads_a_bounded_share_of_the_lines(spark, tmp_path):
     lines = session.range(700_000).selectExpr("sha2(string(id), 256) AS order_id")
     lines.write.parquet(str(tmp_path / "raw_order_products_prior.parquet"))
     assert Tables(session, str(tmp_path)).lines.rdd.getNumPartitions() > 2
+
+
+def test_only_aisles_with_a_drop_and_an_addition_are_paired(spark, fact, monkeypatch):
+    paired, pair = [], pairs.directed_pairs
+
+    def noting(members, *rest):
+        paired.extend(row.item for row in members.collect())
+        return pair(members, *rest)
+
+    monkeypatch.setattr(pairs, "directed_pairs", noting)
+    aisles = [("tea", "1"), ("jam", "2"), ("honey", "2"), ("soap", "3")]
+    found = habits.switches(fact, frame(spark, "product_id string, aisle_id string", aisles), 1)
+    assert found.collect() == [("jam", "honey", "2", 1, 1)]
+    assert sorted(paired) == ["honey", "jam"]
