@@ -33,6 +33,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows):
+    return plan_of(rows).count("Exchange hashpartitioning")
+
+
 def test_checkouts_are_never_broadcast(spark):
     additions = frame(spark, "order_id string, added_at timestamp", [("1", at(0))])
     paid = frame(spark, "order_id string, changed_at timestamp", [("1", at(60))])
@@ -108,3 +112,9 @@ def test_only_aisles_with_a_drop_and_an_addition_are_paired(spark, fact, monkeyp
     found = habits.switches(fact, frame(spark, "product_id string, aisle_id string", aisles), 1)
     assert found.collect() == [("jam", "honey", "2", 1, 1)]
     assert sorted(paired) == ["honey", "jam"]
+
+
+def test_basket_overlap_shuffles_the_lines_once_and_then_the_customers(fact):
+    overlap = habits.basket_overlap(fact)
+    assert shuffles(overlap) == 2
+    assert overlap.collect() == [("ann", 2, 2, 2, 3, pytest.approx((1 / 4 + 1 / 3) / 2))]
