@@ -138,12 +138,14 @@ def streaks(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
 
     A stretch of positions is summed up by its ends and by the streaks at its head, at its tail and
     inside it. Such summaries can be joined: first the positions of a block, then the blocks.
+    One shuffle by key serves both steps; a task holds one block's positions at a time.
     """
     one = F.lit(1).cast("long")
     singles = F.transform(
         F.sort_array(F.collect_set(position)), lambda at: _stretch(at, at, one, one, one, one)
     )
-    blocks = rows.groupBy(*keys, block_of(F.col(position))).agg(singles.alias("_stretches"))
+    by_key = rows.repartition(*keys)
+    blocks = by_key.groupBy(*keys, block_of(F.col(position))).agg(singles.alias("_stretches"))
     joined = _join_all(F.col("_stretches"))
     whole = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(joined)).alias("_stretches"))
     return whole.select(*keys, F.inline(F.array(joined))).drop("head", "tail")

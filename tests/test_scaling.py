@@ -9,7 +9,7 @@ import pytest
 
 from larder.analytics import habits
 from larder.layers.tables import Tables
-from larder.operators import pairs
+from larder.operators import ordered, pairs
 from larder.session import shuffle_partitions
 from larder.streaming import checkouts
 from larder.validation import jobs as validation
@@ -118,3 +118,9 @@ def test_basket_overlap_shuffles_the_lines_once_and_then_the_customers(fact):
     overlap = habits.basket_overlap(fact)
     assert shuffles(overlap) == 2
     assert overlap.collect() == [("ann", 2, 2, 2, 3, pytest.approx((1 / 4 + 1 / 3) / 2))]
+
+
+def test_streaks_take_one_shuffle(fact):
+    found = ordered.streaks(fact, ["user_id", "product_id"], "order_number")
+    assert shuffles(found) == 1
+    assert found.where("size > 1").collect() == [("ann", "tea", 4095, 4097, 3, 3)]
