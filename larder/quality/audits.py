@@ -1,6 +1,6 @@
 """Audits that look for wrong values and lost rows which the standing checks cannot see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import labels
@@ -9,7 +9,6 @@ from larder.layers import silver
 from larder.operators import checks
 from larder.operators.joins import lookup
 from larder.operators.reshape import stack_named
-from larder.storage.scratch import materialize
 
 # The values that make sense in each numeric order column, ends included.
 VALID_RANGES = {
@@ -76,24 +75,13 @@ def fact_losses(
 def wrong_reordered_flags(fact: DataFrame) -> DataFrame:
     """The distinct lines whose flag is null or disagrees with the customer's earlier orders.
 
-    One aggregation finds the few customers and products with any such line. Only their lines are
-    looked at again.
+    The lines are shuffled once, by customer and product, to meet their first purchase.
     """
-    number, flag, first = F.col("order_number"), F.col("reordered"), F.min("order_number")
-    lines = fact.where(number.isNotNull())
-    any_wrong = (
-        F.bool_or(flag.isNull() | ~flag.isin(0, 1))
-        | (F.min(F.when(flag == 1, number)) == first)
-        | (F.max(F.when(flag == 0, number)) > first)
-    )
-    suspects = materialize(
-        lines.groupBy("user_id", "product_id")
-        .agg(first.alias("first_number"), any_wrong.alias("any_wrong"))
-        .where("any_wrong")
-    )
+    number, flag = F.col("order_number"), F.col("reordered")
+    first = F.min(number).over(Window.partitionBy("user_id", "product_id"))
     return (
-        lines.join(suspects, ["user_id", "product_id"])
-        .withColumn("expected", (number > F.col("first_number")).cast("int"))
+        fact.where(number.isNotNull())
+        .withColumn("expected", (number > first).cast("int"))
         .where(~flag.eqNullSafe(F.col("expected")))
         .select("user_id", "order_id", number, "product_id", flag, "expected")
         .distinct()

@@ -10,6 +10,7 @@ import pytest
 from larder.analytics import habits
 from larder.layers.tables import Tables
 from larder.operators import ordered, pairs
+from larder.quality import audits
 from larder.session import shuffle_partitions
 from larder.streaming import checkouts
 from larder.validation import jobs as validation
@@ -124,3 +125,9 @@ def test_streaks_take_one_shuffle(fact):
     found = ordered.streaks(fact, ["user_id", "product_id"], "order_number")
     assert shuffles(found) == 1
     assert found.where("size > 1").collect() == [("ann", "tea", 4095, 4097, 3, 3)]
+
+
+def test_the_flag_audit_takes_one_pass_over_the_fact(fact):
+    wrong = audits.wrong_reordered_flags(fact)
+    assert shuffles(wrong) == 1 and "Join" not in plan_of(wrong)
+    assert bag(wrong) == bag(("ann", str(n), n, "tea", 0, 1) for n in (4096, 4097))
