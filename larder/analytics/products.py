@@ -66,25 +66,31 @@ def top_per_department(fact: DataFrame, products: DataFrame, size: int = 10) ->
 
 
 def reorder_stats(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, orders, buyers and repeat buyers of every catalogue product, unsold ones included."""
-    sums = (*LINE_TOTALS, "position_sum", "position_count")
-    purchases = fact.groupBy("product_id", "user_id", "order_id").agg(
-        *line_totals(),
-        F.sum("add_to_cart_order").alias("position_sum"),
-        F.count("add_to_cart_order").alias("position_count"),
+    """Lines, orders, buyers and repeat buyers of every catalogue product, unsold ones included.
+
+    Where the lines lie by order, the first of each product and of each of its buyers is marked.
+    Distinct orders are then counts of marks, and no task keeps a table of order ids.
+    """
+    buyer_before = F.lag("user_id").over(
+        Window.partitionBy("order_id", "product_id").orderBy("user_id")
     )
-    # A row per product and buyer, which carries the sums, and a row per product and order.
-    of_buyer = F.grouping("user_id") == 0
-    parts = purchases.groupingSets(
-        [["product_id", "user_id"], ["product_id", "order_id"]], "product_id", "user_id", "order_id"
-    ).agg(
-        (of_buyer & (F.count("*") > 1)).alias("repeats"),
-        *(F.when(of_buyer, F.sum(name)).alias(name) for name in sums),
+    # Null on the first line of an order and product, so that one column holds both marks.
+    same_buyer = F.col("same_buyer")
+    per_buyer = (
+        fact.withColumn("same_buyer", buyer_before == F.col("user_id"))
+        .repartition("product_id", "user_id")
+        .groupBy("product_id", "user_id")
+        .agg(
+            *line_totals(),
+            F.sum("add_to_cart_order").alias("position_sum"),
+            F.count("add_to_cart_order").alias("position_count"),
+            F.count_if(same_buyer.isNull()).alias("total_orders"),
+            (F.count("*") - F.count_if(same_buyer) > 1).alias("repeats"),
+        )
     )
-    sold = parts.groupBy("product_id").agg(
-        *summed("line_count"),
-        F.count("order_id").alias("total_orders"),
-        F.count("user_id").alias("buyers"),
+    sold = per_buyer.groupBy("product_id").agg(
+        *summed("line_count", "total_orders"),
+        F.count("*").alias("buyers"),
         F.count_if("repeats").alias("repeat_buyers"),
         reorder_rate_of_totals(),
         F.try_divide(F.sum("position_sum"), F.sum("position_count")).alias("avg_cart_position"),

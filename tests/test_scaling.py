@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from larder.analytics import habits
+from larder.analytics import habits, products
 from larder.layers.tables import Tables
 from larder.operators import ordered, pairs
 from larder.quality import audits
@@ -131,3 +131,11 @@ def test_the_flag_audit_takes_one_pass_over_the_fact(fact):
     wrong = audits.wrong_reordered_flags(fact)
     assert shuffles(wrong) == 1 and "Join" not in plan_of(wrong)
     assert bag(wrong) == bag(("ann", str(n), n, "tea", 0, 1) for n in (4096, 4097))
+
+
+def test_reorder_stats_count_shared_orders_without_doubling_the_lines(spark):
+    bought = [("1", "ann"), ("1", "ann"), ("1", "bo"), ("1", "bo"), ("2", "bo")]
+    fact = frame(spark, FACT, [(order, user, 1, "tea", 2, 1) for order, user in bought])
+    stats = products.reorder_stats(fact, fact)
+    assert "Expand" not in plan_of(stats)
+    assert stats.collect() == [("tea", 5, 2, 2, 1, 100.0, 2.0)]
