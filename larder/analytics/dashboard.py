@@ -3,10 +3,10 @@
 Exact distinct counts cannot be added up from finer cells, and a plain CUBE shuffles every line
 once per level and distinct count, 24 times in all. But segment and weekday, each with its 'all',
 make only 54 slots. So one long records, bit by bit, the slots that an order or a customer counts
-in, and ids are shuffled once per department and once for all departments.
+in. An order's slots are put together where its lines meet it, so only customers are shuffled again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import labels
@@ -22,28 +22,41 @@ SLOTS_PER_SEGMENT = len(DAYS) + 1
 SLOT_COUNT = (len(SEGMENTS) + 1) * SLOTS_PER_SEGMENT
 
 
-def cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines, orders, customers and reorder rate per cell; null in a dimension means all."""
+def cube(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Lines, orders, customers and reorder rate per cell; null in a dimension means all.
+
+    Lines get their department and orders their segment before the two are joined.
+    """
     if SLOT_COUNT > 64:
         raise ValueError("the segments and weekdays no longer fit into the bits of one long")
-    per_order = (
-        star.as_sales(fact)
-        .join(star.product_departments(products), "product_id")
-        .groupBy("order_id", "user_id", "order_day", "department_name")
-        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in LINE_TOTALS))
+    slotted = lookup(orders, customers.select("user_id", "segment_sort"), "user_id").select(
+        "order_id", "user_id", _slots(F.col("segment_sort"), F.col("order_day")).alias("slots")
     )
+    placed = lines.join(star.product_departments(products), "product_id").join(slotted, "order_id")
+    both_levels = F.explode(F.array("department_name", F.lit(None)))
+    in_order = Window.partitionBy("order_id", "department_name").orderBy("user_id", "slots")
+    all_slots = F.bit_or("slots").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    is_last = F.lead("slots").over(in_order).isNull()
     grain = materialize(
-        lookup(per_order, customers.select("user_id", "segment_sort"), "user_id")
-        .withColumn("slots", _slots(F.col("segment_sort"), F.col("order_day")))
-        .drop("segment_sort", "order_day")
+        star.as_sales(placed)
+        .withColumn("department_name", both_levels)
+        .groupBy("order_id", "department_name", "user_id", "slots")
+        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in LINE_TOTALS))
+        .withColumn("order_slots", F.when(is_last, all_slots))
+        .drop("order_id")
     )
-    both_levels = F.explode(F.array("department_name", F.lit(None)))
-    grain = grain.withColumn("department_name", both_levels)
+    counted = {
+        "total_orders": grain.select("department_name", F.col("order_slots").alias("slots")),
+        "total_customers": grain.groupBy("department_name", "user_id").agg(
+            F.bit_or("slots").alias("slots")
+        ),
+    }
 
     figures = grain.groupBy("department_name", "slots").agg(*summed(*LINE_TOTALS))
-    for key, name in (("order_id", "total_orders"), ("user_id", "total_customers")):
-        per_id = grain.groupBy("department_name", key).agg(F.bit_or("slots").alias("slots"))
-        counts = per_id.groupBy("department_name", "slots").agg(F.count("*").alias(name))
+    for name, per_id in counted.items():
+        counts = per_id.groupBy("department_name", "slots").agg(F.count("slots").alias(name))
         figures = figures.unionByName(counts, allowMissingColumns=True)
 
     slot = F.col("slot")

@@ -12,7 +12,7 @@ def dashboard_cube(
 ) -> DataFrame:
     """Store the dashboard's figures for every filter on department, segment and weekday."""
     tables = Tables(spark, data_dir, warehouse)
-    cube = dashboard.cube(tables.fact, tables.dim_products, tables.dim_customers)
+    cube = dashboard.cube(tables.lines, tables.orders, tables.dim_products, tables.dim_customers)
     return tables.store("gold_dashboard_cube", cube)
 
 

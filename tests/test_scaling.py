@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from larder.analytics import habits, products
+from larder.analytics import dashboard, habits, products
 from larder.layers.tables import Tables
 from larder.operators import ordered, pairs
 from larder.quality import audits
@@ -139,3 +139,17 @@ def test_reorder_stats_count_shared_orders_without_doubling_the_lines(spark):
     stats = products.reorder_stats(fact, fact)
     assert "Expand" not in plan_of(stats)
     assert stats.collect() == [("tea", 5, 2, 2, 1, 100.0, 2.0)]
+
+
+def test_the_cube_counts_an_order_with_two_rows_once_per_cell(spark):
+    rows = [("1", "ann", "Monday"), ("1", "bo", "Friday")]
+    cube = dashboard.cube(
+        frame(spark, "raw_order_products_prior", [("1", "tea", 1, 1), ("1", "jam", 2, 0)]),
+        frame(spark, "order_id string, user_id string, order_day string", rows),
+        frame(spark, "product_id string, department_name string", [("tea", "a"), ("jam", "b")]),
+        frame(spark, "user_id string, segment_sort int", [("ann", 1), ("bo", 1)]),
+    )
+    cells = {row[:3]: row[3:] for row in cube.collect()}
+    assert cells[None, None, None] == (4, 1, 2, 50.0)
+    assert cells["a", None, None] == (2, 1, 2, 100.0)
+    assert cells[None, None, "Friday"] == cells[None, None, "Monday"] == (2, 1, 1, 50.0)
