@@ -30,7 +30,7 @@ JOB_SETTINGS = {
     # Some million shuffled lines, which a task can sort or aggregate without spilling.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
 }
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
