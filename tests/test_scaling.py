@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from larder.analytics import dashboard, habits, products
+from larder.copurchase import baskets
 from larder.layers.tables import Tables
 from larder.operators import ordered, pairs
 from larder.quality import audits
@@ -153,3 +154,12 @@ def test_the_cube_counts_an_order_with_two_rows_once_per_cell(spark):
     assert cells[None, None, None] == (4, 1, 2, 50.0)
     assert cells["a", None, None] == (2, 1, 2, 100.0)
     assert cells[None, None, "Friday"] == cells[None, None, "Monday"] == (2, 1, 1, 50.0)
+
+
+def test_distinct_baskets_are_counted_only_for_products_with_many_rows(spark, monkeypatch):
+    plans, write = [], baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df: plans.append(plan_of(df)) or write(df))
+    rows = [(0, "tea")] * 9 + [(0, "jam")] + [(number, "bag") for number in range(4)]
+    found = baskets.Baskets(frame(spark, "group int, item string", rows)).strong_affinity(2, 1)
+    assert found.select("product_a", "product_b", "lift").collect() == [("jam", "tea", 4.0)]
+    assert ["LeftSemi" in plan for plan in plans if "count(distinct" in plan] == [True]
