@@ -44,9 +44,9 @@ def release(spark: SparkSession) -> None:
     _remove_own(spark, "")
 
 
-def write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def write_new(spark: SparkSession, rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows as Parquet to a path that does not exist yet, and read them back."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -24,6 +24,9 @@ from larder.storage.scratch import materialize, write_new
 
 Notes = Mapping[str, object]
 
+# Ids are text with few different characters, which Snappy hardly shrinks.
+CODEC = "zstd"
+
 # At this many folders, the small loads are merged. The whole table is rewritten only once all its
 # loads have grown to this share of it, so a row is rewritten a logarithmic number of times.
 COMPACT_AFTER = 50
@@ -131,7 +134,7 @@ class Table:
             rows = materialize(rows)
             catalog.set_aside(self._spark, self._sql_name)
         path = self._path(uuid.uuid4().hex)
-        stored = write_new(self._spark, rows, path)
+        stored = write_new(self._spark, rows, path, compression=CODEC)
         self.link(path, stored.schema)
         return stored
 
@@ -163,7 +166,7 @@ class Table:
         if latest.key:
             rows = rows.orderBy(*latest.key, F.xxhash64(*rows.columns))
         base = files.absolute(self._spark, self._path(uuid.uuid4().hex))
-        rows.write.parquet(base)
+        rows.write.parquet(base, compression=CODEC)
         self._commit(latest.followed_by(base=base, added=(), replaced=(), key=()))
 
     def retired_folders(self) -> list[str]:
@@ -191,7 +194,7 @@ class Table:
         def write(part: DataFrame) -> tuple[str, DataFrame]:
             name = uuid.uuid4().hex
             numbered = part.withColumn("_version", F.lit(number).cast("long"))
-            return name, write_new(self._spark, numbered, self._path(name))
+            return name, write_new(self._spark, numbered, self._path(name), compression=CODEC)
 
         fields = StructType.fromJson(latest.schema)
         added, stored = write(rows.select([rows[one.name].cast(one.dataType) for one in fields]))
@@ -224,7 +227,7 @@ class Table:
             if small:
                 kept.append(uuid.uuid4().hex)
                 rows = loads.parquet(*map(self._path, small))
-                rows.hint("rebalance").write.parquet(self._path(kept[-1]))
+                rows.hint("rebalance").write.parquet(self._path(kept[-1]), compression=CODEC)
             return kept
 
         added, replaced = merged(version.added), merged(version.replaced)

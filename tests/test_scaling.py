@@ -163,3 +163,11 @@ def test_distinct_baskets_are_counted_only_for_products_with_many_rows(spark, mo
     found = baskets.Baskets(frame(spark, "group int, item string", rows)).strong_affinity(2, 1)
     assert found.select("product_a", "product_b", "lift").collect() == [("jam", "tea", 4.0)]
     assert ["LeftSemi" in plan for plan in plans if "count(distinct" in plan] == [True]
+
+
+def test_tables_and_their_loads_are_stored_with_zstd(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(3))
+    table.append(spark.range(3, 5))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
+    assert bag(table.read()) == bag(spark.range(5))
