@@ -27,8 +27,8 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Spark's 128 MB would be thirty million lines, whose partial aggregates a task has to spill.
     "spark.sql.files.maxPartitionBytes": "16m",
-    # Some million shuffled lines, which a task can sort or aggregate without spilling.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Half a million shuffled lines, which a task can sort or aggregate without spilling.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.
     "spark.sql.autoBroadcastJoinThreshold": "512k",
 }
@@ -37,8 +37,8 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Parquet grows about fourfold when it is shuffled, so this gives partitions of some 128 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
-# Orders and lines pack far tighter: this much Parquet holds over a million lines.
-LINE_BYTES_PER_PARTITION = 8 * 2**20
+# Orders and lines pack far tighter: this much Parquet holds over half a million lines.
+LINE_BYTES_PER_PARTITION = 4 * 2**20
 MIN_CLUSTER_PARTITIONS = 200
 # Beyond this, keeping track of the shuffle blocks costs more than spilling larger partitions.
 MAX_PARTITIONS = 200_000
