@@ -10,6 +10,7 @@ import pytest
 from larder.analytics import dashboard, habits, products
 from larder.copurchase import baskets
 from larder.layers.tables import Tables
+from larder.learning import recommendations
 from larder.operators import ordered, pairs
 from larder.quality import audits
 from larder.session import shuffle_partitions
@@ -171,3 +172,33 @@ def test_tables_and_their_loads_are_stored_with_zstd(spark, warehouse):
     table.append(spark.range(3, 5))
     assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
     assert bag(table.read()) == bag(spark.range(5))
+
+
+@pytest.fixture
+def recommender(spark):
+    """Tea leads to honey. Customer a owns tea, and b, who counts as large, tea and jam."""
+    ranked = [("tea", 1, 1.0), ("jam", 2, 0.5), ("honey", 3, 0.25), ("soap", 4, 0.125)]
+    buyers, owned = [("a", 1, 0), ("b", 2, -1)], [(0, 1, 4), (-1, 1, 1), (-1, 2, 1)]
+    rules = [(1, 3, 0.5, 3.0)]
+    return recommendations.Recommender(
+        frame(spark, "user_id string, owned_count long, customer long", buyers),
+        frame(spark, "product_id string, rank long, popularity double", ranked),
+        frame(spark, "customer long, rank long, line_count long", owned),
+        frame(spark, "rank long, leads_to long, confidence double, lift double", rules),
+        recommendations.Balance(),
+    )
+
+
+def test_votes_add_up_alike_for_small_and_large_customers(recommender, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_ROW", 2)
+    added, elect = [], recommendations._elected
+
+    def noting(ballots, size):
+        added.append(shuffles(elect(ballots, size)) - shuffles(ballots))
+        return elect(ballots, size)
+
+    monkeypatch.setattr(recommendations, "_elected", noting)
+    small = [("a", 1, "honey", 1.1), ("a", 2, "jam", 0.2)]
+    large = [("b", 1, "honey", 0.6), ("b", 2, "soap", 0.05)]
+    assert bag(recommender.recommend(2)) == bag(small + large)
+    assert added == [2, 0]
