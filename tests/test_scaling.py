@@ -202,3 +202,10 @@ def test_votes_add_up_alike_for_small_and_large_customers(recommender, monkeypat
     large = [("b", 1, "honey", 0.6), ("b", 2, "soap", 0.05)]
     assert bag(recommender.recommend(2)) == bag(small + large)
     assert added == [2, 0]
+
+
+def test_the_hit_report_picks_the_tested_purchases_once(spark, recommender):
+    next_baskets = frame(spark, "user_id string, product_id string", [("a", "honey")])
+    report = recommender.hit_report(next_baskets)
+    assert "LeftSemi" not in plan_of(report)
+    assert report.collect() == [(1, 1, 1)]
