@@ -9,9 +9,11 @@ import pytest
 
 from larder.analytics import dashboard, habits, products
 from larder.copurchase import baskets
+from larder.incremental.orders import apply_load
+from larder.layers import star
 from larder.layers.tables import Tables
 from larder.learning import recommendations
-from larder.operators import ordered, pairs
+from larder.operators import ordered, pairs, pruning
 from larder.quality import audits
 from larder.session import shuffle_partitions
 from larder.streaming import checkouts
@@ -209,3 +211,30 @@ def test_the_hit_report_picks_the_tested_purchases_once(spark, recommender):
     report = recommender.hit_report(next_baskets)
     assert "LeftSemi" not in plan_of(report)
     assert report.collect() == [(1, 1, 1)]
+
+
+@pytest.fixture
+def scattered(spark, tmp_path, warehouse):
+    """Nine hundred orders, and feed lines for the first and the last of them."""
+    orders = [(str(n), "ann", "prior", str(n), "1", "09", "3.0") for n in range(100, 1000)]
+    feed = [(n, str(n), "tea", 1, 0, at(0), at(1)) for n in (100, 999)]
+    folder = write_sources(tmp_path / "sources", raw_orders=orders, line_feed=feed)
+    return Tables(spark, folder, warehouse)
+
+
+@pytest.mark.parametrize(("words", "most"), [(2, 5001), (2**20, 400)])
+def test_a_sieve_loses_no_key_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(pruning, "MAX_SIEVE_WORDS", words)
+    ids = [(None,), *((str(number),) for number in range(5000))]
+    keys, table = frame(spark, "id string", ids[::50]), frame(spark, "id string", ids)
+    passed = {tuple(row) for row in table.where(pruning.sieve(keys, "id")).collect()}
+    assert passed >= set(ids[::50]) and len(passed) <= most
+
+
+def test_a_load_keeps_untouched_orders_out_of_its_joins(scattered, monkeypatch):
+    scattered.store("gold_fact_order_lines", scattered.fact)
+    sides, join = [], star.fact_order_lines
+    monkeypatch.setattr(star, "fact_order_lines", lambda *both: sides.extend(both) or join(*both))
+    apply_load(scattered, line_events=scattered.source("line_feed"))
+    assert ["bit_get" in plan_of(side) for side in sides] == [True, True]
+    assert bag(scattered.fact.select("order_id")) == bag([("100",), ("999",)])
