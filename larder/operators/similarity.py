@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
+from larder.operators.pruning import sieve
 from larder.operators.reshape import stack
 from larder.storage.scratch import Scratch, materialize
 
@@ -45,12 +46,12 @@ def similar_sets(
     part. The search can miss a partner, but what it reports is the exact Jaccard similarity.
     """
     with Scratch(members.sparkSession, "similar-sets") as scratch:
-        members = scratch.write(members.distinct())
-        groups = scratch.write(_with_twins(members, min_size))
+        lists = scratch.write(_in_lists(scratch.write(members), scratch))
+        groups = scratch.write(_with_twins(_members(lists), min_size))
         twins = groups.dropna(subset="twin").select("group", "twin", F.col("size") * 2)
         distinct_sets = groups.where(F.col("twin").isNull() | (F.col("group") < F.col("twin")))
-        signatures = scratch.write(_signatures(members.join(distinct_sets, "group")))
-        placed = _in_band_buckets(signatures)
+        signatures = scratch.write(_signatures(_members(lists.join(distinct_sets, "group"))))
+        placed = scratch.write(_in_shared_buckets(signatures))
         found = []
         for splits in range(MAX_SPLITS + 1):
             crowds, level = scratch.write_measured(_crowds(placed, crowded_above), n=F.count("*"))
@@ -59,7 +60,7 @@ def similar_sets(
             else:
                 candidates = _candidates(*_in_tiles(placed, crowds))
             candidates = scratch.write(candidates if splits else candidates.union(twins))
-            found.append(scratch.write(_best_partners(candidates, members)))
+            found.append(scratch.write(_best_partners(candidates, lists)))
             if splits == MAX_SPLITS or not level["n"]:
                 break
             crowded = placed.join(crowds, "bucket", "left_semi")
@@ -67,6 +68,23 @@ def similar_sets(
         return materialize(stack(found))
 
 
+def _in_lists(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """(group, items): each group's distinct items in one row, and a large group's in several."""
+    tiles = members.groupBy("group").agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
+    return (
+        members.join(scratch.write(tiles.where("tiles > 1")), "group", "left")
+        .withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
+        .repartition("group", "tile")
+        .groupBy("group", "tile")
+        .agg(F.collect_set("item").alias("items"))
+        .drop("tile")
+    )
+
+
+def _members(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("item", F.explode("items")).drop("items")
+
+
 def _with_twins(members: DataFrame, min_size: int) -> DataFrame:
     """(group, size, twin) of the large enough groups; a twin is another with the same items.
 
@@ -88,14 +106,12 @@ def _with_twins(members: DataFrame, min_size: int) -> DataFrame:
 def _signatures(members: DataFrame) -> DataFrame:
     """The size, hashes and sketch of each group, and whether it still seeks a partner.
 
-    A partial signature is far wider than a member. So the members are first brought together, a
-    large group's in tiles, rather than every partition sending a signature for every group.
+    A partial signature is far wider than a member. So a group's members should lie together,
+    or every partition sends a signature for every group.
     """
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / MEMBERS_PER_TILE))
     minima = ", ".join(f"min(hash(code, {number}))" for number in range(HASHES))
     signed = (
-        members.repartition("group", tile)
-        .withColumn("code", F.xxhash64("item"))
+        members.withColumn("code", F.xxhash64("item"))
         .groupBy("group", "size", F.col("twin").isNull().alias("seeking"))
         .agg(F.expr(f"array({minima})").alias("hashes"))
     )
@@ -110,14 +126,14 @@ def _signatures(members: DataFrame) -> DataFrame:
     return signed.withColumns(sketch)
 
 
-def _in_band_buckets(signatures: DataFrame) -> DataFrame:
+def _in_shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The groups in their bands' buckets. Most are alone in theirs, and are left out there."""
     starts = F.sequence(F.lit(1), F.lit(HASHES - BAND_SIZE + 1), F.lit(BAND_SIZE))
     bucket = F.xxhash64("start", F.slice("hashes", F.col("start"), BAND_SIZE))
-    return (
-        signatures.withColumn("start", F.explode(starts))
-        .withColumn("bucket", bucket)
-        .drop("hashes", "start")
-    )
+    banded = signatures.withColumn("start", F.explode(starts))
+    placed = banded.select("group", bucket.alias("bucket"))
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    return lookup(placed, shared, "bucket", "left_semi").join(signatures.drop("hashes"), "group")
 
 
 def _crowds(placed: DataFrame, crowded_above: int) -> DataFrame:
@@ -173,13 +189,14 @@ def _sketch_distance() -> Column:
     return reduce(add, map(F.bit_count, words))
 
 
-def _best_partners(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _best_partners(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """Each group's most similar candidate, by the exact overlap, if it is similar enough."""
     similarity = F.count("*") / (F.col("sizes") - F.count("*"))
     partners = candidates.select("partner").distinct()
-    offered = lookup(members.withColumnRenamed("group", "partner"), partners, "partner")
+    theirs = lists.withColumnRenamed("group", "partner").where(sieve(candidates, "partner"))
+    offered = _members(lookup(theirs, partners, "partner"))
     return (
-        candidates.join(members, "group")
+        _members(candidates.join(lists.where(sieve(candidates, "group")), "group"))
         .join(offered, ["partner", "item"])
         .groupBy("group", "partner", "sizes")
         .agg(F.count("*").alias("shared"), similarity.alias("similarity"))

@@ -13,7 +13,7 @@ from larder.incremental.orders import apply_load
 from larder.layers import star
 from larder.layers.tables import Tables
 from larder.learning import recommendations
-from larder.operators import ordered, pairs, pruning
+from larder.operators import ordered, pairs, pruning, similarity
 from larder.quality import audits
 from larder.session import shuffle_partitions
 from larder.streaming import checkouts
@@ -238,3 +238,19 @@ def test_a_load_keeps_untouched_orders_out_of_its_joins(scattered, monkeypatch):
     apply_load(scattered, line_events=scattered.source("line_feed"))
     assert ["bit_get" in plan_of(side) for side in sides] == [True, True]
     assert bag(scattered.fact.select("order_id")) == bag([("100",), ("999",)])
+
+
+def test_sketches_are_not_sent_to_buckets_that_hold_one_set(spark, monkeypatch):
+    compared, compare = set(), similarity._candidates
+
+    def noting(placed, offered):
+        compared.update(row.group for row in placed.collect())
+        return compare(placed, offered)
+
+    monkeypatch.setattr(similarity, "_candidates", noting)
+    monkeypatch.setattr(similarity, "MEMBERS_PER_TILE", 4)
+    sets = {"a": range(10), "b": range(1, 11), "lone": range(50, 60)}
+    rows = [(name, item) for name, items in sets.items() for item in items] * 2
+    found = similarity.similar_sets(frame(spark, "group string, item int", rows), 10)
+    assert bag(found) == bag([("a", "b", 9, 9 / 11), ("b", "a", 9, 9 / 11)])
+    assert compared == {"a", "b"}
