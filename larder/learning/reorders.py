@@ -7,7 +7,7 @@ from larder.learning.linear import fit_logistic
 from larder.learning.purchases import purchase_history
 from larder.operators.joins import lookup
 from larder.session import concurrently
-from larder.storage.scratch import materialize, materialize_all
+from larder.storage.scratch import materialize
 
 FOLDS = 2
 
@@ -20,7 +20,8 @@ def predict(fact: DataFrame, next_baskets: DataFrame) -> DataFrame:
     """
     features = _features()
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS))
-    history, next_baskets = materialize_all(purchase_history(fact), next_baskets)
+    next_baskets = materialize(next_baskets)
+    history = materialize(purchase_history(fact, next_baskets))
     examples = materialize(_with_context(history, next_baskets)).withColumns(features)
 
     def score_fold(number: int) -> Column:
@@ -44,8 +45,7 @@ def _with_context(history: DataFrame, next_baskets: DataFrame) -> DataFrame:
         F.count("*").alias("product_buyers"), F.sum("times_bought").alias("product_purchases")
     )
     labelled = next_baskets.select("user_id").distinct().withColumn("not_bought", F.lit(0))
-    bought = next_baskets.withColumn("bought", F.lit(1))
-    rows = lookup(history.join(bought, ["user_id", "product_id"], "left"), products, "product_id")
+    rows = lookup(history, products, "product_id")
     return (
         lookup(rows, customers.join(labelled, "user_id", "left"), "user_id")
         .withColumn("label", F.coalesce("bought", "not_bought"))

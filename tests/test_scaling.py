@@ -12,7 +12,7 @@ from larder.copurchase import baskets
 from larder.incremental.orders import apply_load
 from larder.layers import star
 from larder.layers.tables import Tables
-from larder.learning import recommendations
+from larder.learning import purchases, recommendations
 from larder.operators import ordered, pairs, pruning, similarity
 from larder.quality import audits
 from larder.session import shuffle_partitions
@@ -254,3 +254,12 @@ def test_sketches_are_not_sent_to_buckets_that_hold_one_set(spark, monkeypatch):
     found = similarity.similar_sets(frame(spark, "group string, item int", rows), 10)
     assert bag(found) == bag([("a", "b", 9, 9 / 11), ("b", "a", 9, 9 / 11)])
     assert compared == {"a", "b"}
+
+
+def test_the_purchase_history_and_its_labels_take_one_shuffle(spark, fact):
+    bought = frame(spark, "user_id string, product_id string", [("ann", "tea"), ("ann", "rice")])
+    history = purchases.purchase_history(fact.union(fact), bought)
+    assert shuffles(history) == 1
+    once = [("ann", item, 1, n, n, None) for item, n in [("jam", 4095), ("honey", 4096)]]
+    once.append(("ann", "soap", 1, 4096, 4096, None))
+    assert bag(history) == bag([("ann", "tea", 3, 4095, 4097, 1), *once])
