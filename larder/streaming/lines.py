@@ -9,7 +9,7 @@ from larder.functions.measures import summed
 from larder.incremental.orders import apply_load
 from larder.layers import kpis, silver, star
 from larder.layers.tables import Tables
-from larder.operators.pruning import near_keys
+from larder.operators.pruning import near_keys, sieve
 from larder.sources.parquet import source_path
 from larder.storage import files
 from larder.storage.warehouse import Warehouse
@@ -36,7 +36,7 @@ def stream_fact_order_lines(tables: Tables, landing: Landing) -> StreamingQuery:
         fact = warehouse.table(FACT_TABLE)
         with batches.staged(batch, warehouse) as events:
             lines = silver.clean_lines(events, "event_id")
-            rows = _fact_rows(tables, lines, "event_id")
+            rows = _fact_rows(tables.orders.where(sieve(lines, "order_id")), lines, "event_id")
             placed = fact.read() if fact.already_written() else fact.append(rows)
             unplaced = events.join(placed, "event_id", "left_anti").withColumn("reason", reason)
             batches.append_once(warehouse.table(SET_ASIDE_TABLE), unplaced)
@@ -52,7 +52,7 @@ def stream_top_products(tables: Tables, landing: Landing) -> StreamingQuery:
 
     def store(lines: DataFrame, warehouse: Warehouse) -> None:
         counts = warehouse.table(PRODUCT_COUNTS_TABLE)
-        per_product = star.lines_per_product(_fact_rows(tables, lines))
+        per_product = star.lines_per_product(_fact_rows(tables.orders, lines))
         sold = kpis.lines_by("product_name", per_product, tables.dim_products)
         batches.add_counts_once(counts, sold, ["product_name"])
         warehouse.table(TOP_PRODUCTS_TABLE).replace(kpis.top(counts.read()))
@@ -109,9 +109,8 @@ def stream_line_quality_monitor(tables: Tables, landing: Landing) -> StreamingQu
     return batches.start(QUALITY_TABLE, report, store, tables.warehouse, landing, "update")
 
 
-def _fact_rows(tables: Tables, lines: DataFrame, *extra_columns: str) -> DataFrame:
-    orders = tables.orders.where(near_keys(lines, "order_id"))
-    return star.fact_order_lines(lines, orders, *extra_columns)
+def _fact_rows(orders: DataFrame, lines: DataFrame, *extra_columns: str) -> DataFrame:
+    return star.fact_order_lines(lines, orders.where(near_keys(lines, "order_id")), *extra_columns)
 
 
 def _merge_order_feed(tables: Tables) -> None:
@@ -126,7 +125,7 @@ def _place_waiting_lines(tables: Tables) -> None:
     fact, set_aside = map(tables.warehouse.table, (FACT_TABLE, SET_ASIDE_TABLE))
     if set_aside.exists():
         waiting = silver.clean_lines(set_aside.read(), "event_id")
-        rows = _fact_rows(tables, waiting, "event_id")
+        rows = _fact_rows(tables.orders, waiting, "event_id")
         if not rows.isEmpty():
             placed = fact.upsert(rows, ["event_id"])
             set_aside.replace_keys(placed.select("event_id").distinct(), set_aside.read().limit(0))

@@ -17,6 +17,8 @@ from larder.operators import ordered, pairs, pruning, similarity
 from larder.quality import audits
 from larder.session import shuffle_partitions
 from larder.streaming import checkouts
+from larder.streaming.batches import Landing
+from larder.streaming.lines import FACT_TABLE, stream_fact_order_lines
 from larder.validation import jobs as validation
 from tests.support import at, bag, frame, write_sources
 
@@ -263,3 +265,18 @@ def test_the_purchase_history_and_its_labels_take_one_shuffle(spark, fact):
     once = [("ann", item, 1, n, n, None) for item, n in [("jam", 4095), ("honey", 4096)]]
     once.append(("ann", "soap", 1, 4096, 4096, None))
     assert bag(history) == bag([("ann", "tea", 3, 4095, 4097, 1), *once])
+
+
+def test_a_batch_of_lines_meets_few_of_the_stored_orders(scattered, tmp_path, monkeypatch):
+    joined, join = [], star.fact_order_lines
+
+    def noting(lines, orders, *rest):
+        joined.append(orders.count())
+        return join(lines, orders, *rest)
+
+    monkeypatch.setattr(pruning, "MAX_RANGES", 1)
+    monkeypatch.setattr(star, "fact_order_lines", noting)
+    scattered.source("line_feed").write.parquet(str(tmp_path / "line_feed.parquet"))
+    stream_fact_order_lines(scattered, Landing(str(tmp_path))).awaitTermination()
+    assert len(joined) == 1 and joined[0] < 90
+    assert bag(scattered.warehouse.read(FACT_TABLE).select("event_id")) == bag([(100,), (999,)])
