@@ -148,7 +148,7 @@ def test_reorder_stats_count_shared_orders_without_doubling_the_lines(spark):
 
 
 def test_the_cube_counts_an_order_with_two_rows_once_per_cell(spark):
-    rows = [("1", "ann", "Monday"), ("1", "bo", "Friday")]
+    rows = [("1", "ann", "Mon"), ("1", "bo", "Fri")]
     cube = dashboard.cube(
         frame(spark, "raw_order_products_prior", [("1", "tea", 1, 1), ("1", "jam", 2, 0)]),
         frame(spark, "order_id string, user_id string, order_day string", rows),
@@ -158,7 +158,7 @@ def test_the_cube_counts_an_order_with_two_rows_once_per_cell(spark):
     cells = {row[:3]: row[3:] for row in cube.collect()}
     assert cells[None, None, None] == (4, 1, 2, 50.0)
     assert cells["a", None, None] == (2, 1, 2, 100.0)
-    assert cells[None, None, "Friday"] == cells[None, None, "Monday"] == (2, 1, 1, 50.0)
+    assert cells[None, None, "Fri"] == cells[None, None, "Mon"] == (2, 1, 1, 50.0)
 
 
 def test_distinct_baskets_are_counted_only_for_products_with_many_rows(spark, monkeypatch):
