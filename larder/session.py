@@ -20,13 +20,15 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 JOB_SETTINGS = {
     # Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An order line compresses to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Spark's 128 MB would be thirty million lines, whose partial aggregates a task has to spill.
-    "spark.sql.files.maxPartitionBytes": "16m",
+    SPLIT_BYTES: "16m",
     # Half a million shuffled lines, which a task can sort or aggregate without spilling.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Spark judges a table by its Parquet bytes, and ids take fifty times that as a hash table.
@@ -73,13 +75,19 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """`set_if_unset` for the length of a block."""
+    """`set_if_unset` for the length of a block. The jobs' own default split size gives way."""
+    own = {SPLIT_BYTES: JOB_SETTINGS[SPLIT_BYTES]}
+    gives_way = SPLIT_BYTES in settings and spark.conf.get(SPLIT_BYTES, None) == own[SPLIT_BYTES]
+    if gives_way:
+        spark.conf.unset(SPLIT_BYTES)
     applied = set_if_unset(spark, settings)
     try:
         yield
     finally:
         for name in applied:
             spark.conf.unset(name)
+        if gives_way:
+            set_if_unset(spark, own)
 
 
 def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
