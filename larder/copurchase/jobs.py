@@ -26,18 +26,18 @@ def copurchase_groups(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Group the products that chains of strong co-purchase tie together, for joint stocking."""
-    return network.stocking_groups(Baskets.of(Tables(spark, data_dir, warehouse).fact))
+    return network.stocking_groups(Baskets.of(Tables(spark, data_dir, warehouse).fact_keys()))
 
 
 def copurchase_rank(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Score products by how central they are among those bought together."""
-    return network.centrality(Baskets.of(Tables(spark, data_dir, warehouse).fact))
+    return network.centrality(Baskets.of(Tables(spark, data_dir, warehouse).fact_keys()))
 
 
 def copurchase_communities(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Divide the products that are bought together beyond chance into shopping themes."""
-    return network.themes(Baskets.of(Tables(spark, data_dir, warehouse).fact))
+    return network.themes(Baskets.of(Tables(spark, data_dir, warehouse).fact_keys()))

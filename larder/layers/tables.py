@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.functions.measures import summed
 from larder.layers import bronze, silver, star
-from larder.operators import parcels
+from larder.operators import parcels, pruning
 from larder.session import JOB_SETTINGS, set_if_unset, widen_shuffles
 from larder.sources.parquet import read_source, source_path
 from larder.storage import buckets
@@ -108,6 +110,24 @@ class Tables:
             "gold_fact_order_lines", lambda: star.fact_order_lines(self.lines, self.orders)
         )
 
+    def fact_keys(self) -> DataFrame:
+        """(order_id, product_id) of every fact row.
+
+        The join leaves a line as it is if its order has exactly one row. So unless the fact is
+        stored, only the lines that a sieve cannot tell from those of other orders are joined.
+        """
+        keys = ["order_id", "product_id"]
+        fact = self.warehouse.find("gold_fact_order_lines")
+        if fact is not None:
+            return fact.select(keys)
+        lines, orders = self.lines, self.orders
+        ids = lines.select("order_id", F.lit(0)).union(orders.select("order_id", F.lit(1)))
+        copies = ids.toDF("order_id", "rows").groupBy("order_id").agg(*summed("rows"))
+        irregular = materialize(copies.where(F.col("rows") != 1).select("order_id"))
+        doubtful = pruning.sieve(irregular, "order_id")
+        joined = star.fact_order_lines(lines.where(doubtful), orders.where(doubtful))
+        return lines.where(~doubtful).select(keys).union(joined.select(keys))
+
     def fact_of(self, customers: DataFrame) -> DataFrame:
         """The fact rows of a few customers. Unless it is stored, only their orders are joined."""
         fact = self.warehouse.find("gold_fact_order_lines")

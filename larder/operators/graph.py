@@ -1,16 +1,20 @@
 """Algorithms on undirected graphs, given as (left, right, weight) with each edge once.
 
-A step is a join along the edges and an aggregation, so a hub's neighbours are never gathered into
-one row or task. Steps are written to the shared folder, where a lost executor cannot take them.
+A step passes values along the edges and adds them up, with a hub's neighbours spread over several
+tasks. Steps are written to the shared folder, where a lost executor cannot take them.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.measures import summed
+from larder.operators import parcels
 from larder.operators.joins import lookup
 from larder.operators.reshape import both_ways
 from larder.storage.scratch import Scratch, materialize
@@ -23,6 +27,10 @@ MAX_RANK_STEPS = 600
 MOVING_PERCENT = 85
 MIN_MODULARITY_GAIN = 0.01
 
+ROUTES_PER_TASK = 2**19
+# A node with more neighbours than this is a hub, which counts as one part for every so many.
+HUB_ABOVE = 2**17
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label, size): the smallest node of each node's component, and its number of nodes.
@@ -163,38 +171,105 @@ def _rank_step(
 def _move_nodes(arcs: DataFrame, scratch: Scratch, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep until modularity stalls; give the best (node, label) and its gain over lone nodes."""
     inner = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
-    nodes = arcs.groupBy("src").agg(F.sum("weight").alias("strength"), F.sum(inner).alias("inner"))
+    nodes = arcs.groupBy("src").agg(
+        F.sum("weight").alias("strength"),
+        F.sum(inner).alias("inner"),
+        F.ceil(F.count("*") / HUB_ABOVE).cast("int").alias("parts"),
+    )
     state, graph = scratch.write_measured(
         nodes.withColumn("label", F.col("src")), weight=F.coalesce(F.sum("strength"), F.lit(1))
     )
-    routes = arcs.unionByName(_loops(state))
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(arcs.count() // ROUTES_PER_TASK + 1, cores)
     tried = []
-    for sweep in count():
-        moved, before = scratch.write_measured(
-            _sweep(routes, state, graph["weight"], sweep),
-            modularity=F.coalesce(F.sum("modularity"), F.lit(0.0)),
-        )
-        tried.append((before["modularity"], state))
-        if sweep and tried[-1][0] - tried[-2][0] < min_gain:
-            modularity, best = max(tried, key=lambda attempt: attempt[0])
-            return best.select("src", "label"), modularity - tried[0][0]
-        state = moved.drop("modularity")
+    with _resident_routes(arcs, state, tasks) as routes:
+        for sweep in count():
+            options = _options(routes, state, graph["weight"], tasks)
+            moved, before = scratch.write_measured(
+                _sweep(options, state, graph["weight"], sweep),
+                modularity=F.coalesce(F.sum("modularity"), F.lit(0.0)),
+            )
+            tried.append((before["modularity"], state))
+            if sweep and tried[-1][0] - tried[-2][0] < min_gain:
+                modularity, best = max(tried, key=lambda attempt: attempt[0])
+                return best.select("src", "label"), modularity - tried[0][0]
+            state = moved.drop("modularity")
 
 
-def _sweep(routes: DataFrame, state: DataFrame, total: float, seed: int) -> DataFrame:
-    """Let nodes move, and give each node's part in the modularity that held before they did."""
+@contextmanager
+def _resident_routes(arcs: DataFrame, nodes: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """Arcs and loops, cached in partitions by (dst, part), so that no sweep shuffles them."""
+    routes, hubs = arcs.unionByName(_loops(nodes)), materialize(nodes.where("parts > 1"))
+    for end in ("src", "dst"):
+        routes = routes.join(hubs.select("src", "parts").toDF(end, f"{end}_parts"), end, "left")
+    routes = (
+        routes.fillna(1, ["src_parts", "dst_parts"])
+        .withColumn("part", F.pmod(F.hash("src"), F.col("dst_parts")))
+        .drop("dst_parts")
+        .repartition(tasks, "dst", "part")
+        .persist()
+    )
+    try:
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        routes.count()
+        yield routes
+    finally:
+        routes.unpersist()
+
+
+def _options(routes: DataFrame, state: DataFrame, total: float, tasks: int) -> DataFrame:
+    """(src, target, volume, nodes, weight) of each node's own community and its best others.
+
+    A task that has only a part of a hub cannot tell which are best, and passes on all of them.
+    """
     sizes = state.groupBy("label").agg(
-        F.sum("strength").alias("volume"), F.count("*").alias("nodes")
+        F.sum("strength").cast("double").alias("volume"), F.count("*").alias("nodes")
     )
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     targets = lookup(state, sizes, "label").select(
-        F.col("src").alias("dst"), F.col("label").alias("target"), "volume", "nodes"
+        F.col("src").alias("dst"), part, F.col("label").alias("target"), "volume", "nodes"
     )
-    options = (
-        routes.join(targets, "dst")
-        .groupBy("src", "target", "volume", "nodes")
-        .agg(*summed("weight"))
-        .join(state, "src")
+    option = ["src", "target", "volume", "nodes"]
+    offers = routes.join(targets, ["dst", "part"]).select(
+        *option,
+        F.col("weight").cast("double"),
+        "src_parts",
+        (F.col("src") == F.col("dst")).alias("own"),
     )
+
+    def added_up(held: list[pa.RecordBatch]) -> pa.Table:
+        groups = pa.Table.from_batches(held).group_by([*option, "src_parts"], use_threads=False)
+        sums = groups.aggregate([("weight", "sum"), ("own", "any")])
+        return sums.rename_columns({"weight_sum": "weight", "own_any": "own"}).select(columns)
+
+    def shortlist(batches: parcels.Batches) -> parcels.Batches:
+        held, unmerged = [], 0
+        for batch in batches:
+            held.append(pa.record_batch(batch.columns, names=columns))
+            unmerged += batch.num_rows
+            if unmerged > 2 * ROUTES_PER_TASK:
+                held, unmerged = added_up(held).to_batches(), 0
+        if not held:
+            return
+        found = added_up(held)
+        node = found["src"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        weight, volume, own = (found[name].to_numpy() for name in ("weight", "volume", "own"))
+        pull = np.bincount(node, weight) / total
+        gain = np.where(own, -np.inf, weight - pull[node] * volume)
+        best = np.full(len(pull), -np.inf)
+        np.maximum.at(best, node, gain)
+        listed = own | (gain == best[node]) | (found["src_parts"].to_numpy() > 1)
+        yield from found.filter(listed).select([*option, "weight"]).to_batches(2**16)
+
+    columns, schema = offers.columns, offers.select(*option, "weight").schema.toNullable().toDDL()
+    key = F.struct("src", F.pmod(F.hash("target"), F.col("src_parts")))
+    # Side by side, the offers of one community compress to little more than their sources.
+    return parcels.map_by_key(offers.sortWithinPartitions("target"), tasks, key, shortlist, schema)
+
+
+def _sweep(options: DataFrame, state: DataFrame, total: float, seed: int) -> DataFrame:
+    """Let nodes move, and give each node's part in the modularity that held before they did."""
+    options = options.join(state, "src")
     stays = F.col("target") == F.col("label")
     pull = F.col("strength") / total
     surplus = F.col("weight") - pull * F.col("volume")
