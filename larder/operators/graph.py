@@ -6,7 +6,7 @@ tasks. Steps are written to the shared folder, where a lost executor cannot take
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from larder.functions.measures import summed
 from larder.operators import parcels
 from larder.operators.joins import lookup
 from larder.operators.reshape import both_ways
+from larder.operators.walks import Walk
 from larder.storage.scratch import Scratch, materialize
 
 HOPS_PER_CONTRACTION = 4
@@ -58,32 +59,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     most e(score + weight share).
     """
     with Scratch(edges.sparkSession, "page-rank") as scratch:
-        arcs = scratch.write(_arcs(edges))
-        links = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-        nodes, graph = scratch.write_measured(
-            arcs.groupBy("src").agg(*links),
-            nodes=F.greatest(F.count("*"), F.lit(1)),
-            weight=F.coalesce(F.sum("strength"), F.lit(1)),
-        )
-        teleport = (1 - damping) / graph["nodes"]
-        share = F.col("strength") / graph["weight"]
-        start = teleport + damping * share
-        state = nodes.withColumns({"score": start, "earlier": start})
-        routes = arcs.unionByName(_loops(nodes))
-        residual = F.abs(F.col("walked") - F.col("earlier")) / (teleport + (1 - damping) * share)
-
-        boosts = _chebyshev_boosts(damping)
+        walk = Walk.over(edges, damping, scratch)
+        share, change = F.col("share"), F.abs(F.col("walked") - F.col("earlier"))
+        residual = change / (walk.teleport + (1 - damping) * share)
+
+        # The first step only passes on the scores that the walk starts from.
+        messages, boosts = walk.start(), chain([1.0], _chebyshev_boosts(damping))
         for _ in range(0, MAX_RANK_STEPS, RANK_STEPS_PER_WRITE):
             for boost in islice(boosts, RANK_STEPS_PER_WRITE):
-                state = _rank_step(routes, state, teleport, damping, boost)
+                messages = walk.step(messages, boost)
+            messages = scratch.write(messages)
             state, worst = scratch.write_measured(
-                state,
+                walk.scores(messages),
                 residual=F.coalesce(F.max(residual), F.lit(0.0)),
                 share=F.coalesce(F.max(F.try_divide(share, F.abs("walked"))), F.lit(0.0)),
             )
             if worst["residual"] * (1 + worst["share"] * (1 + tolerance)) <= tolerance:
-                scores = state.select("src", "degree", "walked")
-                return materialize(scores.toDF("node", "degree", "score"))
+                return materialize(state.select("node", "degree", F.col("walked").alias("score")))
     raise ArithmeticError(f"PageRank did not reach {tolerance} in {MAX_RANK_STEPS} steps")
 
 
@@ -150,24 +142,6 @@ def _chebyshev_boosts(radius: float) -> Iterator[float]:
         yield boost
 
 
-def _rank_step(
-    routes: DataFrame, state: DataFrame, teleport: float, damping: float, boost: float
-) -> DataFrame:
-    """One step of the walk (walked), extrapolated from the score before last (earlier)."""
-    kept = {
-        name: F.max(F.when(F.col("src") == F.col("dst"), F.col(name)))
-        for name in ("degree", "strength", "score", "earlier")
-    }
-    walked = teleport + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    score = kept["earlier"] + boost * (walked - kept["earlier"])
-    return (
-        lookup(routes, state, "src")
-        .groupBy("dst")
-        .agg(kept["degree"], kept["strength"], score, kept["score"], walked)
-        .toDF("src", "degree", "strength", "score", "earlier", "walked")
-    )
-
-
 def _move_nodes(arcs: DataFrame, scratch: Scratch, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep until modularity stalls; give the best (node, label) and its gain over lone nodes."""
     inner = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
