@@ -20,7 +20,7 @@ def stocking_groups(baskets: Baskets) -> DataFrame:
     strong = baskets.pairs(STOCKING_MIN_TOGETHER).where(
         F.col("together") * 100 >= either * STOCKING_MIN_PERCENT
     )
-    sold = baskets.members.select(F.col("item").alias("node")).distinct()
+    sold = baskets.products.select(F.col("item").alias("node"))
     return sold.join(graph.connected_components(_edges(strong)), "node", "left").select(
         F.col("node").alias("product_id"),
         F.coalesce("label", "node").alias("group_id"),
