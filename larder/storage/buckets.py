@@ -40,6 +40,8 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
 
 def write(rows: DataFrame, path: str, buckets: Buckets, database: str, **options: str) -> None:
     """Write to a new folder. A task writes one file for each bucket that it has rows of."""
+    # Sorted keys compress far better as they are than as places in a dictionary.
+    options = {f"parquet.enable.dictionary#{buckets.key}": "false", **options}
     with _passing_name(rows.sparkSession, database) as name:
         writer = rows.write.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
         writer.saveAsTable(name, format="parquet", path=path, **options)
